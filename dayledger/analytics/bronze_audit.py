@@ -1,13 +1,23 @@
 """What Bronze's original text and arrival times reveal about the typed data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.execution import union_all
 from dayledger.functions.numbers import total
 from dayledger.functions.text import trimmed
 from dayledger.functions.times import at_minute, decimal_hour, parse_either_clock
 from dayledger.operators.gold import flags, is_late
-from dayledger.operators.silver import MEASURES, once_each, stage, with_silver_values
+from dayledger.operators.silver import (
+    MEASURES,
+    domain_rows,
+    once_each,
+    stage,
+    typed_events,
+    with_silver_values,
+)
 from dayledger.schemas import CELLS, DAY_KEY, DOMAINS, EVENT_KEY, SILVER
 
 
@@ -51,6 +61,30 @@ def silent_losses(bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_drift(bronze: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The Bronze events that Silver lacks or holds with other values: what an upsert would change."""
+    events = typed_events(bronze)
+
+    def drift(domain: str) -> DataFrame:
+        values = [column for column in SILVER[domain].columns if column not in EVENT_KEY]
+        differing = ", ".join(f"if(fresh.{c} <=> held.{c}, NULL, '{c}')" for c in values)
+        return (
+            domain_rows(events, domain)
+            .alias("fresh")
+            .join(silver[domain].alias("held"), list(EVENT_KEY), "left")
+            .selectExpr(
+                f"'{domain}' AS domain",
+                *EVENT_KEY,
+                "fresh.day",
+                "if(held.day IS NULL, 'missing', 'outdated') AS status",
+                f"if(held.day IS NULL, NULL, concat_ws(',', {differing})) AS outdated_columns",
+            )
+            .where("NOT outdated_columns <=> ''")
+        )
+
+    return union_all(drift(domain) for domain in silver)
+
+
 def edited_event_groups(bronze: DataFrame) -> DataFrame:
     """Entries that count twice because an edited note or a respelled date gave them a new id."""
     arrival = F.struct("received_at", "event_id")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dayledger.functions.numbers import total
+from dayledger.operators.gold import has_logged
 from dayledger.rules import THRESHOLDS
-from dayledger.schemas import DAY_KEY, FLAGS
+from dayledger.schemas import DAY_KEY, DOMAINS, FLAGS
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_SIGMA = 0.6745
@@ -58,13 +59,12 @@ def calendar_coverage(features: DataFrame) -> DataFrame:
 
     Each logged day fills the gap up to the next one, so the added days are never shuffled.
     """
-    entry_counts = ("sleep_entries", "caffeine_entries", "workouts", "nutrition_entries")
     night = F.when(F.col("sleep_minutes").isNotNull(), F.struct("day", "sleep_minutes"))
     gap = F.datediff(F.lead("day").over(_timeline()), "day") - 1
     logged = features.select(
         *DAY_KEY,
         F.coalesce(gap, F.lit(0)).alias("gap"),
-        sum((F.col(count) > 0).cast("int") for count in entry_counts).alias("domains"),
+        sum(has_logged(domain).cast("int") for domain in DOMAINS).alias("domains"),
         F.last(night, ignorenulls=True).over(_timeline()).alias("night"),
     )
     return (
@@ -145,8 +145,8 @@ def sleep_debt(features: DataFrame, need: float = THRESHOLDS.low_sleep_minutes)
 def nutrition_by_training_day(features: DataFrame) -> DataFrame:
     """Each person's mean calories and protein on days with and without a workout."""
     return (
-        features.where("nutrition_entries > 0")
-        .groupBy("person_id", (F.col("workouts") > 0).alias("trained"))
+        features.where(has_logged("nutrition"))
+        .groupBy("person_id", has_logged("workout").alias("trained"))
         .agg(
             F.count("*").alias("days"),
             F.avg("calories").alias("avg_calories"),

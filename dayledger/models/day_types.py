@@ -39,8 +39,8 @@ def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
 def cluster_days(features: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Plausible days with sleep data, each with its ``cluster_no``. Dimensions weigh the same."""
     days = materialize(plausible_nights(features).select(*DAY_KEY, *DIMENSIONS), "days")
-    scales = days.agg(F.count("*").alias("n"), *map(_scaling, DIMENSIONS)).first()
-    if not scales.n:
+    scales = days.agg(*map(_scaling, DIMENSIONS)).first()
+    if not any(scale.factor for scale in scales):
         return days.withColumn("cluster_no", F.lit(0))
     scaled = ((F.col(name) - scales[name].mean) * scales[name].factor for name in DIMENSIONS)
     placed = days.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -8,6 +8,19 @@ from dayledger.functions.times import decimal_hour
 from dayledger.rules import EXPECTED_RANGES, THRESHOLDS, ExpectedRange, Thresholds
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 
+# The Gold columns that each domain supplies, its entry count first.
+DOMAIN_FEATURES = {
+    "sleep": ("sleep_entries", "sleep_minutes"),
+    "caffeine": (
+        "caffeine_entries",
+        "caffeine_mg_total",
+        "caffeine_after_2pm_mg",
+        "last_caffeine_hour",
+    ),
+    "workout": ("workouts", "workout_minutes", "avg_rpe"),
+    "nutrition": ("nutrition_entries", "calories", "protein_g"),
+}
+
 
 def is_late(ts: Column | str, thresholds: Thresholds = THRESHOLDS) -> Column:
     """Whether caffeine taken at ``ts`` is late; null without a time."""
@@ -59,6 +72,16 @@ def daily_features(events: DataFrame, thresholds: Thresholds = THRESHOLDS) -> Da
     )
 
 
+def has_logged(domain: str) -> Column:
+    """Whether a Gold row's day has an entry of the domain."""
+    return F.col(DOMAIN_FEATURES[domain][0]) > 0
+
+
+def domain_rollup(features: DataFrame, domain: str) -> DataFrame:
+    """One domain's daily figures, for the days on which it was logged."""
+    return features.where(has_logged(domain)).select(*DAY_KEY, *DOMAIN_FEATURES[domain])
+
+
 def is_outside(value: Column, expected: ExpectedRange) -> Column:
     """Whether a daily value breaks its range. A null value does not."""
     return value.between(expected.low, expected.high).eqNullSafe(False)

@@ -13,8 +13,7 @@ from dayledger.operators.bronze import first_arrivals, unseen
 from dayledger.operators.joins import prefilter
 from dayledger.operators.screening import accepted, rejects, screen
 from dayledger.schemas import EVENT_KEY
-from dayledger.sources.csv_files import block_deliveries
-from dayledger.sources.deliveries import Exports, Logs, export_blocks, read_deliveries
+from dayledger.sources.deliveries import Exports, Logs, read_deliveries
 from dayledger.sources.layouts import IGNORED, renamed_layout_of
 from dayledger.storage.warehouse import Warehouse
 
@@ -62,21 +61,23 @@ def store_batch(
 
 def ingest(
     warehouse: Warehouse,
-    exports: Exports | None = None,
+    exports: Exports = (),
     logs: Logs | None = None,
+    *,
     run_id: str | None = None,
+    allow_empty: bool = False,
 ) -> IngestResult:
     """Load CSV ``exports`` (folders or tables of file texts) and ``logs`` (tables by layout).
 
-    Bad files and records go to the quarantine and never fail the run; exports without any CSV file
-    do, unless logs are given too. Loading the same input again adds no event. It does log the
-    rejects again, except under the same ``run_id``, which marks it as a retry of the same run.
+    Bad files and records go to the quarantine and never fail the run. Finding no CSV file does,
+    unless there are logs or ``allow_empty`` is set. Loading the same input again adds no event. It
+    does log the rejects again, except under the same ``run_id``, which marks it as a retry.
     """
     is_counted = F.col("layout") != IGNORED
     file = F.when(is_counted, F.struct("file_id", "person_id", "source_file", "layout"))
     with cached(screen(read_deliveries(warehouse.spark, exports, logs))) as batch:
         files, records = batch.agg(F.count_distinct(file), F.count_if("is_record")).first()
-        if files == 0 and not logs:
+        if not (files or logs or allow_empty):
             raise NoInputError("No CSV files found: exports must be named *.csv")
         new_events, new_rejects = store_batch(warehouse, batch, records, run_id)
     written = count_rows(
@@ -97,6 +98,6 @@ def replay_renamed_files(warehouse: Warehouse, exports: Exports) -> DataFrame:
 
     Run it after :func:`ingest`, so that properly named files keep supplying the events they share.
     """
-    deliveries = block_deliveries(export_blocks(warehouse.spark, exports), renamed_layout_of)
+    deliveries = read_deliveries(warehouse.spark, exports, router=renamed_layout_of)
     with cached(accepted(screen(deliveries))) as batch:
         return append_new_events(warehouse, batch, batch.count())

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 
 from dayledger.errors import RunStopped
 from dayledger.functions.times import parse_12_hour_clock
-from dayledger.operators.silver import Parser
+from dayledger.operators.silver import Parser, typed_events
 from dayledger.plans.gate import Verdict, check_quality
 from dayledger.plans.ingest import IngestCounts, ingest
-from dayledger.plans.publish import Publication, publish
+from dayledger.plans.publish import Publication, publish, rebuild_gold, refresh_gold
 from dayledger.plans.transform import UpsertCounts, transform
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import BRONZE, GOLD
 from dayledger.sources.deliveries import Exports, Logs
+from dayledger.storage.folder import Folder
 from dayledger.storage.warehouse import Warehouse
 
 
@@ -26,9 +27,23 @@ class RunReport:
     verdict: Verdict
 
 
+def _progress(warehouse: Warehouse) -> Folder:
+    """Holds an empty file for each Bronze version that has reached both Silver and Gold."""
+    return Folder(warehouse.spark, warehouse.path("carried_bronze_versions"))
+
+
+def _last_carried(warehouse: Warehouse) -> int | None:
+    return max((int(name) for name in _progress(warehouse).names() if name.isdigit()), default=None)
+
+
+def _mark_carried(warehouse: Warehouse, version: int) -> None:
+    if version != _last_carried(warehouse):
+        _progress(warehouse).create_file(str(version))
+
+
 def run_all(
     warehouse: Warehouse,
-    exports: Exports | None = None,
+    exports: Exports = (),
     logs: Logs | None = None,
     *,
     run_id: str | None = None,
@@ -51,8 +66,28 @@ def run_all(
             raise RunStopped(f"Stopped before writing {table}")
 
     before_write(BRONZE.name)
-    loaded = ingest(warehouse, exports, logs, run_id)
+    loaded = ingest(warehouse, exports, logs, run_id=run_id)
     typed = transform(warehouse, clock=clock, before_write=before_write)
     before_write(GOLD.name)
     published = publish(warehouse, thresholds)
+    _mark_carried(warehouse, warehouse.bronze.version())
     return RunReport(loaded.counts, typed, published, check_quality(warehouse))
+
+
+def catch_up(
+    warehouse: Warehouse, clock: Parser = parse_12_hour_clock, thresholds: Thresholds = THRESHOLDS
+) -> None:
+    """Bring Silver and Gold up to date with the events loaded since they last were.
+
+    This is the cheap companion of :func:`ingest` for frequent loads: it types only the new events
+    and writes only their days. The first call on a warehouse does the full work instead. A changed
+    ``clock`` or ``thresholds`` needs :func:`run_all`, which also renews the export.
+    """
+    carried, latest = _last_carried(warehouse), warehouse.bronze.version()
+    if carried is None:
+        transform(warehouse, clock)
+        rebuild_gold(warehouse, thresholds)
+    elif latest > carried:
+        events = typed_events(warehouse.bronze.appended(after=carried), clock)
+        refresh_gold(warehouse, events, thresholds)
+    _mark_carried(warehouse, latest)

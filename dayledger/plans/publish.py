@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dayledger.execution import cached, materialize, run_together
 from dayledger.operators.gold import daily_features, gold_changes, touched_days
 from dayledger.operators.joins import prefilter, upsert
-from dayledger.operators.silver import stack, typed_events
+from dayledger.operators.silver import stack
 from dayledger.plans.transform import merge_into_silver
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import EVENT_KEY
@@ -38,15 +38,15 @@ def publish(warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS) -> Public
 
 
 def refresh_gold(
-    warehouse: Warehouse, bronze_rows: DataFrame, thresholds: Thresholds = THRESHOLDS
+    warehouse: Warehouse, updates: DataFrame, thresholds: Thresholds = THRESHOLDS
 ) -> DataFrame:
-    """Carry new, late or corrected Bronze rows into Silver and Gold; return Gold's changes.
+    """Carry new, late or corrected typed events into Silver and Gold; return Gold's changes.
 
     Only the touched days are written. Provided Gold matched Silver before, the outcome is that of
     a full rebuild. The CSV export is not renewed.
     """
     stored = stack(warehouse.read_silver())
-    with cached(typed_events(bronze_rows)) as updates:
+    with cached(updates):
         with cached(touched_days(stored, updates)) as touched:
             day_count = touched.count()
             events = upsert(prefilter(stored, touched, day_count), updates, ["type", *EVENT_KEY])

@@ -39,7 +39,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine after loading the CSV exports."""
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, QUARANTINE)
-    ingest(warehouse, data.read(EXPORT_FILES))
+    ingest(warehouse, data.read(EXPORT_FILES), allow_empty=True)
     return warehouse.quarantine.read()
 
 
@@ -56,7 +56,7 @@ def quarantine_replay_renamed_files(spark: SparkSession, data_dir: str) -> DataF
     """The events recovered, after a regular load, from exports with a dated or numbered name."""
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, BRONZE)
-    ingest(warehouse, data.read(EXPORT_FILES))
+    ingest(warehouse, data.read(EXPORT_FILES), allow_empty=True)
     return replay_renamed_files(warehouse, data.read(EXPORT_FILES))
 
 

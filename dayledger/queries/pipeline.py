@@ -9,11 +9,13 @@ from dayledger.errors import RunStopped
 from dayledger.execution import summary_table
 from dayledger.functions.times import parse_either_clock
 from dayledger.operators import silver
-from dayledger.plans.pipeline import run_all
+from dayledger.operators.gold import domain_rollup
+from dayledger.plans.ingest import ingest
+from dayledger.plans.pipeline import catch_up, run_all
 from dayledger.plans.publish import publish, rebuild_gold, refresh_gold
 from dayledger.plans.transform import transform, upsert_domain
-from dayledger.queries.inputs import trial_warehouse
-from dayledger.schemas import BRONZE, DOMAINS, EVENT_KEY, EXPORT_FILES, QUARANTINE, SILVER
+from dayledger.queries.inputs import features, trial_warehouse
+from dayledger.schemas import BRONZE, DAY_KEY, DOMAINS, EVENT_KEY, EXPORT_FILES, QUARANTINE, SILVER
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.warehouse import Warehouse
 
@@ -46,6 +48,16 @@ def run_all_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.gold.read()
 
 
+def run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after an up-to-date warehouse takes all pending deliveries without a rebuild."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data, BRONZE, QUARANTINE, *SILVER.values())
+    catch_up(warehouse)
+    ingest(warehouse, data.read(EXPORT_FILES), data.logs())
+    catch_up(warehouse)
+    return warehouse.gold.read()
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze event with its folded type, calendar day and timestamp."""
     staged = silver.stage(Dataset(spark, data_dir).read(BRONZE))
@@ -95,6 +107,31 @@ def reprocess_24_hour_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return hidden_by_24_hour_times(bronze)
 
 
+def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each person logged anything."""
+    return features(spark, data_dir).select(*DAY_KEY)
+
+
+def sleep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sleep and number of entries, for the days with a sleep entry."""
+    return domain_rollup(features(spark, data_dir, "sleep"), "sleep")
+
+
+def caffeine_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, late and last caffeine, for the days with a caffeine entry."""
+    return domain_rollup(features(spark, data_dir, "caffeine"), "caffeine")
+
+
+def workout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes, number and mean exertion of workouts, for the days with one."""
+    return domain_rollup(features(spark, data_dir, "workout"), "workout")
+
+
+def nutrition_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean calories and protein, for the days with a nutrition entry."""
+    return domain_rollup(features(spark, data_dir, "nutrition"), "nutrition")
+
+
 def gold_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, rebuilt from the stored Silver tables, stored and exported."""
     warehouse = trial_warehouse(Dataset(spark, data_dir), *SILVER.values())
@@ -107,4 +144,4 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, *SILVER.values())
     rebuild_gold(warehouse)
-    return refresh_gold(warehouse, data.read(BRONZE))
+    return refresh_gold(warehouse, silver.typed_events(data.read(BRONZE)))

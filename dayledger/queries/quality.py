@@ -55,6 +55,12 @@ def silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_audit.silent_losses(Dataset(spark, data_dir).read(BRONZE))
 
 
+def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze events that Silver lacks, or holds with outdated values."""
+    data = Dataset(spark, data_dir)
+    return bronze_audit.silver_drift(data.read(BRONZE), data.silver())
+
+
 def edited_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that count more than once because an edit gave them a new id."""
     return bronze_audit.edited_event_groups(Dataset(spark, data_dir).read(BRONZE))

@@ -26,9 +26,8 @@ def stream_bronze_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that streaming the unified log appends to the stored Bronze."""
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, BRONZE)
-    adopted = warehouse.bronze.version()
     wait_for(layers.start_log_ingest(warehouse, {UNIFIED: data.stream(LOGS[UNIFIED])}))
-    appended = warehouse.bronze.appended_after(adopted)
+    appended = warehouse.bronze.appended()
     return appended.select(*EVENT_KEY, event_text().alias("event_text"), "source_file")
 
 

@@ -90,8 +90,8 @@ def _defect() -> Column:
     )
 
 
-def block_deliveries(blocks: DataFrame, router: Router = layout_of) -> DataFrame:
-    """Deliveries from blocks: one row for each file, and one for each record of a supported file."""
+def block_deliveries(blocks: DataFrame, router: Router) -> DataFrame:
+    """Deliveries from blocks: a row for each file, and one for each record of a supported file."""
     layout, names = F.col("layout"), F.col("names")
     records = (
         _route(_spread(blocks), router)
@@ -116,8 +116,3 @@ def block_deliveries(blocks: DataFrame, router: Router = layout_of) -> DataFrame
         _defect().alias("defect"),
         *(value.alias(cell) for cell, value in cells.items()),
     )
-
-
-def text_deliveries(files: DataFrame, router: Router = layout_of) -> DataFrame:
-    """Deliveries from a table of file texts."""
-    return block_deliveries(text_blocks(files), router)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.schemas import DOMAINS, LOGS, SILVER, TableSpec
+from dayledger.storage.folder import Folder
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,9 @@ class Dataset:
     def path(self, table: TableSpec) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def has(self, table: TableSpec) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: TableSpec) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.errors import NoInputError
 from dayledger.execution import union_all
-from dayledger.sources.csv_files import block_deliveries, text_blocks
+from dayledger.sources.csv_files import Router, block_deliveries, text_blocks
 from dayledger.sources.csv_folders import CsvFolder, folder_blocks
+from dayledger.sources.layouts import layout_of
 from dayledger.sources.logs import log_deliveries
 
 ExportSource = DataFrame | CsvFolder | str | os.PathLike
@@ -31,21 +32,19 @@ def _blocks(spark: SparkSession, source: ExportSource) -> DataFrame:
     return folder_blocks(spark, source if isinstance(source, CsvFolder) else CsvFolder(source))
 
 
-def export_blocks(spark: SparkSession, exports: Exports) -> DataFrame:
-    """Blocks of records from one or several CSV folders or tables of file texts."""
-    sources = [exports] if isinstance(exports, ExportSource) else exports
-    if not sources:
-        raise NoInputError("No CSV folder or table of file texts was given")
-    return union_all(_blocks(spark, source) for source in sources)
-
-
 def read_deliveries(
-    spark: SparkSession, exports: Exports | None = None, logs: Logs | None = None
+    spark: SparkSession, exports: Exports = (), logs: Logs | None = None, router: Router = layout_of
 ) -> DataFrame:
-    """Deliveries from CSV ``exports`` and from ``logs``, which are keyed by layout name."""
+    """Deliveries from ``exports`` and ``logs``.
+
+    Exports are one or several CSV folders or tables of file texts; ``router`` decides each file's
+    layout. Logs are tables, or streams of their rows, keyed by layout name.
+    """
+    sources = [exports] if isinstance(exports, ExportSource) else exports
     parts = [log_deliveries(log, layout) for layout, log in (logs or {}).items()]
-    if exports is not None:
-        parts.append(block_deliveries(export_blocks(spark, exports)))
+    if sources:
+        blocks = union_all(_blocks(spark, source) for source in sources)
+        parts.append(block_deliveries(blocks, router))
     if not parts:
-        raise NoInputError("Neither exports nor logs were given")
+        raise NoInputError("Neither CSV exports nor logs were given")
     return union_all(parts)

@@ -83,9 +83,9 @@ class LogTable(Table):
             self.versions.publish(number, Kind.PART, tag)
         return self._scan([self.versions.path(number)])
 
-    def appended_after(self, number: int) -> DataFrame:
-        """The rows appended since the table had that version, for incremental consumers."""
-        later = [version for version in self.versions.published() if version.number > number]
+    def appended(self, after: int = 0) -> DataFrame:
+        """The rows that appends have added since version ``after``, for incremental consumers."""
+        later = [version for version in self.versions.published() if version.number > after]
         return self._scan([self.versions.path(v.number) for v in later if v.kind is Kind.PART])
 
 

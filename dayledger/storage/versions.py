@@ -12,6 +12,7 @@ from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
+from dayledger.errors import DayledgerError
 from dayledger.storage.folder import Folder
 
 _TAG = re.compile(r"[\w-]*")
@@ -42,7 +43,7 @@ class Version:
 def check_tag(tag: str | None) -> None:
     """Tags become part of a file name, so only letters, digits, ``_`` and ``-`` will do."""
     if tag is not None and (tag in ("", _UNTAGGED) or not _TAG.fullmatch(tag)):
-        raise ValueError(f"Not usable as a tag: {tag!r}")
+        raise DayledgerError(f"Not usable as a tag or run id: {tag!r}")
 
 
 class Versions:

@@ -5,7 +5,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayledger.schemas import BRONZE, GOLD, QUARANTINE, SILVER, TableSpec
+from dayledger.operators.gold import domain_rollup
+from dayledger.schemas import BRONZE, DAY_KEY, GOLD, QUARANTINE, SILVER, TableSpec
 from dayledger.session import scratch_folder
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.export import GoldExport
@@ -59,9 +60,16 @@ class Warehouse:
         return {domain: table.read() for domain, table in self.silver.items()}
 
     def register_views(self) -> None:
-        """Make the main tables available to ``spark.sql`` by name, and Silver also by domain."""
-        for name, table in (self.layers | self.silver).items():
-            table.read().createOrReplaceTempView(name)
+        """Make the main tables, as they are now, available to ``spark.sql`` by name.
+
+        Silver tables also go by their domain. ``day_spine`` and ``<domain>_daily`` are cut from Gold.
+        """
+        views = {name: table.read() for name, table in (self.layers | self.silver).items()}
+        gold = views[GOLD.name]
+        views["day_spine"] = gold.select(*DAY_KEY)
+        views |= {f"{domain}_daily": domain_rollup(gold, domain) for domain in SILVER}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
     def superseded(self) -> list[str]:
         """Folders of replaced and abandoned versions, for a retention policy to remove."""

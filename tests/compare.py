@@ -3,13 +3,12 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from dayledger.schemas import BRONZE, EXPORT_FILES, LOGS, QUARANTINE, SILVER
-
-DATASET_TABLES = (EXPORT_FILES, *LOGS.values(), BRONZE, QUARANTINE, *SILVER.values())
+from tests.builders import DATASET_TABLES
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -45,6 +44,12 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
         return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[SimpleNamespace]:
+    """The rows of a DuckDB statement, with their columns as attributes."""
+    columns, rows = run_sql(statement, data_dir)
+    return [SimpleNamespace(**dict(zip(columns, row, strict=True))) for row in rows]
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
     columns, rows = run_sql(statement, data_dir)
     assert actual.columns == columns, f"got columns {actual.columns}, expected {columns}"
