@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dayledger.execution import materialize
 from dayledger.operators.components import connected_components
-from dayledger.operators.joins import salted_lookup
+from dayledger.operators.joins import salted_lookup, shuffled
 
 
 def linked_accounts(files: DataFrame, min_line_feeds: int = 5) -> DataFrame:
@@ -28,7 +28,7 @@ def linked_accounts(files: DataFrame, min_line_feeds: int = 5) -> DataFrame:
     people = (
         files.select("person_id")
         .distinct()
-        .join(members, "person_id", "left")
+        .join(shuffled(members), "person_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "person_id"))
     )
     return salted_lookup(people, sizes, ["group_id"], spread_by="person_id").selectExpr(

@@ -10,13 +10,15 @@ from dayledger.functions.numbers import total
 from dayledger.functions.text import trimmed
 from dayledger.functions.times import at_minute, decimal_hour, parse_either_clock
 from dayledger.operators.gold import flags, is_late
+from dayledger.operators.joins import shuffled
 from dayledger.operators.silver import (
     MEASURES,
     domain_rows,
     once_each,
     stage,
     typed_events,
-    with_silver_values,
+    typed_rows,
+    with_values,
 )
 from dayledger.schemas import CELLS, DAY_KEY, DOMAINS, EVENT_KEY, SILVER
 
@@ -43,9 +45,9 @@ def silent_losses(bronze: DataFrame) -> DataFrame:
 
     timed = [domain for domain, spec in SILVER.items() if "ts" in spec.types]
     unread = [("time_raw", kind.isin(timed) & F.col("ts").isNull())] + [
-        (cell, (kind == domain) & parse(cell).isNull())
+        (cell, (kind == domain) & F.col(measure).isNull())
         for domain, measures in MEASURES.items()
-        for cell, parse in measures.values()
+        for measure, cell in measures.items()
     ]
     lost_values = (F.when(null & (trimmed(cell) != ""), loss(cell, False)) for cell, null in unread)
     losses = (
@@ -54,7 +56,7 @@ def silent_losses(bronze: DataFrame) -> DataFrame:
         .otherwise(F.array(*lost_values))
     )
     return (
-        stage(bronze.withColumn("as_stored", F.struct(*CELLS)))
+        with_values(stage(bronze.withColumn("as_stored", F.struct(*CELLS))))
         .select(*EVENT_KEY, F.inline(losses), "source_file")
         .where("cell IS NOT NULL")
         .distinct()
@@ -62,16 +64,15 @@ def silent_losses(bronze: DataFrame) -> DataFrame:
 
 
 def silver_drift(bronze: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The Bronze events that Silver lacks or holds with other values: what an upsert would change."""
-    events = typed_events(bronze)
+    """What an upsert would change: Bronze events that Silver lacks or holds with other values."""
 
     def drift(domain: str) -> DataFrame:
         values = [column for column in SILVER[domain].columns if column not in EVENT_KEY]
         differing = ", ".join(f"if(fresh.{c} <=> held.{c}, NULL, '{c}')" for c in values)
         return (
-            domain_rows(events, domain)
+            domain_rows(typed_events(bronze, domains=[domain]), domain)
             .alias("fresh")
-            .join(silver[domain].alias("held"), list(EVENT_KEY), "left")
+            .join(shuffled(silver[domain]).alias("held"), list(EVENT_KEY), "left")
             .selectExpr(
                 f"'{domain}' AS domain",
                 *EVENT_KEY,
@@ -89,7 +90,7 @@ def edited_event_groups(bronze: DataFrame) -> DataFrame:
     """Entries that count twice because an edited note or a respelled date gave them a new id."""
     arrival = F.struct("received_at", "event_id")
     groups = (
-        once_each(with_silver_values(bronze))
+        once_each(typed_rows(bronze))
         .groupBy("person_id", "type", "day", "ts", "field1", "field2", "field3")
         .agg(
             F.min(arrival)["event_id"].alias("first_event_id"),
@@ -109,7 +110,7 @@ def edited_event_groups(bronze: DataFrame) -> DataFrame:
 def _with_delay(bronze: DataFrame) -> DataFrame:
     """Typed events with the ``delay`` in days from their own day to their arrival."""
     delay = F.datediff(F.col("received_at").cast("date"), "day")
-    return once_each(with_silver_values(bronze).withColumn("delay", delay))
+    return once_each(typed_rows(bronze).withColumn("delay", delay))
 
 
 def late_arrival_profile(bronze: DataFrame) -> DataFrame:
@@ -165,8 +166,8 @@ def point_in_time_features(bronze: DataFrame, grace_days: int = 1) -> DataFrame:
 
 def hidden_by_24_hour_times(bronze: DataFrame) -> DataFrame:
     """The days whose caffeine changes once 24-hour times are read, under the old and new rule."""
-    caffeine = with_silver_values(bronze).where("type = 'caffeine'")
-    retimed = caffeine.withColumn("new_ts", at_minute(F.col("day"), parse_either_clock("time_raw")))
+    new_ts = at_minute(F.col("day"), parse_either_clock(F.col("time_raw")))
+    retimed = typed_rows(bronze, domains=["caffeine"]).withColumn("new_ts", new_ts)
     return (
         once_each(retimed)
         .groupBy(*DAY_KEY)

@@ -7,7 +7,7 @@ from dayledger.functions.numbers import total
 from dayledger.functions.text import folded
 from dayledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_to, wall_clock_micros
 from dayledger.operators.gold import is_late
-from dayledger.operators.joins import salted_lookup
+from dayledger.operators.joins import salted_lookup, shuffled
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 
 HALF_LIFE_HOURS = 5
@@ -34,7 +34,7 @@ def source_mix(caffeine: DataFrame, top: int = 3) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("person_id").orderBy(F.desc("mg_total"), "drink"))
     leading = drinks.withColumn("drink_rank", rank).where(F.col("drink_rank") <= top)
     totals = drinks.groupBy("person_id").agg(F.sum("mg_total").alias("all_drinks_mg"))
-    return leading.join(totals, "person_id").selectExpr(
+    return leading.join(shuffled(totals), "person_id").selectExpr(
         "person_id",
         "drink_rank",
         "drink",
@@ -45,62 +45,75 @@ def source_mix(caffeine: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def _instants(workouts: DataFrame, caffeine: DataFrame) -> DataFrame:
-    """One row per person and instant at which a workout starts or a dose enters or leaves the span.
+def _timeline(workouts: DataFrame, caffeine: DataFrame) -> DataFrame:
+    """A row for each moment at which a workout starts, or a dose enters or leaves the span.
 
-    ``clock`` is the instant in microseconds, and ``block`` the span-long stretch it lies in.
+    ``clock`` is that moment in microseconds, and ``block`` the span-long stretch it lies in.
     """
-    clock = wall_clock_micros(F.col("ts"))
-    doses = caffeine.where("ts IS NOT NULL").select(
+    doses = caffeine.select(
         "person_id", "ts", "mg", F.explode(F.lit(["enters", "leaves"])).alias("role")
     )
-    starts = workouts.where("ts IS NOT NULL").selectExpr("person_id", "ts", "'workout' AS role")
-    enters, leaves = F.col("role") == "enters", F.col("role") == "leaves"
+    starts = workouts.selectExpr("person_id", "ts", "'workout' AS role")
+    delay = F.when(F.col("role") == "leaves", _LOOK_BACK).otherwise(0)
     return (
         doses.unionByName(starts, allowMissingColumns=True)
-        .groupBy("person_id", (clock + F.when(leaves, _LOOK_BACK).otherwise(0)).alias("clock"))
-        .agg(
-            F.max(F.when(F.col("role") == "workout", F.col("ts"))).alias("workout_ts"),
-            F.max(F.when(enters, F.col("ts"))).alias("dose_ts"),
-            F.count_if(enters).alias("entries_in"),
-            F.count_if(leaves).alias("entries_out"),
-            total(F.when(enters, F.col("mg"))).alias("mg_in"),
-            total(F.when(leaves, F.col("mg"))).alias("mg_out"),
-        )
+        .where("ts IS NOT NULL")
+        .withColumn("clock", wall_clock_micros(F.col("ts")) + delay)
         .withColumn("block", floor_to(F.col("clock"), _LOOK_BACK))
     )
 
 
-def before_workouts(workouts: DataFrame, caffeine: DataFrame) -> DataFrame:
-    """Each workout with the person's latest caffeine, and what they took in the three hours before.
+def _only(role: str, column: str) -> Column:
+    return F.when(F.col("role") == role, F.col(column))
 
-    Time is cut into three-hour blocks, which spreads a busy account over many tasks. The doses
-    before a workout are those that have entered in its block so far, plus those from the block
-    before that have yet to leave. Both are running sums, so no workout is paired with a dose.
-    """
-    instants = _instants(workouts, caffeine)
+
+def _within_blocks(timeline: DataFrame) -> DataFrame:
+    """For each workout start: the doses in the span before it, and its block's latest dose."""
+    instants = timeline.groupBy("person_id", "block", "clock").agg(
+        F.max(_only("workout", "ts")).alias("ts"),
+        F.max(_only("enters", "ts")).alias("dose_ts"),
+        F.count(_only("enters", "ts")).alias("entries_in"),
+        F.count(_only("leaves", "ts")).alias("entries_out"),
+        total(_only("enters", "mg")).alias("mg_in"),
+        total(_only("leaves", "mg")).alias("mg_out"),
+    )
     block = Window.partitionBy("person_id", "block")
     so_far, still_to_come = block.orderBy("clock"), block.orderBy(F.desc("clock"))
 
     def in_span(what: str) -> Column:
         return F.sum(f"{what}_in").over(so_far) + F.sum(f"{what}_out").over(still_to_come)
 
-    within_block = instants.select(
+    return instants.select(
         "person_id",
         "block",
-        F.col("workout_ts").alias("ts"),
+        "ts",
         F.max("dose_ts").over(so_far).alias("latest_in_block"),
         in_span("entries").alias("entries_3h"),
         in_span("mg").alias("mg_3h"),
     ).where("ts IS NOT NULL")
-    blocks = Window.partitionBy("person_id").orderBy("block")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    before_block = (
-        instants.groupBy("person_id", "block")
-        .agg(F.max("dose_ts").alias("dose_ts"))
+
+
+def _before_blocks(timeline: DataFrame) -> DataFrame:
+    """For each block, the latest dose of any earlier block."""
+    in_order = Window.partitionBy("person_id").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        timeline.groupBy("person_id", "block")
+        .agg(F.max(_only("enters", "ts")).alias("dose_ts"))
         .select("person_id", "block", F.max("dose_ts").over(earlier).alias("latest_before_block"))
     )
-    answers = within_block.join(before_block, ["person_id", "block"])
+
+
+def before_workouts(workouts: DataFrame, caffeine: DataFrame) -> DataFrame:
+    """Each workout with the person's latest caffeine, and what they took in the three hours before.
+
+    Time is cut into three-hour blocks, which spreads a busy account over many tasks. The doses
+    before a workout are those that have entered in its block so far, plus those from the block
+    before that have yet to leave. Both are running sums, so no workout is paired with a dose.
+    """
+    timeline = _timeline(workouts, caffeine)
+    earlier = shuffled(_before_blocks(timeline))
+    answers = _within_blocks(timeline).join(earlier, ["person_id", "block"])
     return salted_lookup(
         workouts.select(*EVENT_KEY, "ts"), answers, ["person_id", "ts"], spread_by="event_id"
     ).selectExpr(

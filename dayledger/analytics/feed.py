@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.execution import union_all
+from dayledger.execution import materialize, union_all
 from dayledger.functions.numbers import total
 from dayledger.functions.sketches import distinct_sketch
 from dayledger.functions.text import event_text, trimmed
 from dayledger.operators.bronze import unseen
-from dayledger.operators.joins import salted_lookup
+from dayledger.operators.joins import salted_lookup, shuffled
 from dayledger.operators.screening import accepted
-from dayledger.schemas import CELLS, DOMAINS, EVENT_KEY
+from dayledger.schemas import CELLS, DOMAINS, EVENT_KEY, EVENT_SORT_KEY, FILE_COLUMNS
 from dayledger.sources.layouts import IGNORED, UNREADABLE
 
 
@@ -42,27 +42,31 @@ def header_variants(routed: DataFrame) -> DataFrame:
 
 def reconcile(screened: DataFrame, bronze: DataFrame) -> DataFrame:
     """Account for every record of every file: rejected, already stored, repeated or inserted."""
-    arrival = F.struct("received_at", "source_file", "file_id")
-    per_file_and_event = (
-        screened.where("is_record")
-        .groupBy(*EVENT_KEY, arrival.alias("arrival"))
-        .agg(F.count("*").alias("records"))
+    file = ["person_id", "file_id"]
+    records = materialize(screened.where("is_record").select(*FILE_COLUMNS, "event_id"), "records")
+    stored = bronze.select(*EVENT_SORT_KEY).distinct().withColumn("is_stored", F.lit(True))
+    sightings = records.groupBy(*file, "event_id").agg(F.count("*").alias("copies"))
+    read = (
+        salted_lookup(sightings, stored, EVENT_SORT_KEY, spread_by="file_id")
+        .groupBy(file)
+        .agg(
+            F.sum("copies").alias("rows_read"),
+            F.expr("sum(if(event_id IS NULL, copies, 0))").alias("rejected"),
+            F.expr("sum(if(is_stored, copies, 0))").alias("already_stored"),
+        )
     )
-    first_files = per_file_and_event.groupBy(*EVENT_KEY).agg(F.min("arrival").alias("first_file"))
-    outcomes = salted_lookup(
-        per_file_and_event, unseen(first_files, bronze), EVENT_KEY, spread_by="arrival"
+    first_file = F.min(F.struct("received_at", "source_file", "file_id"))["file_id"]
+    events = (
+        records.where("event_id IS NOT NULL")
+        .groupBy(*EVENT_SORT_KEY)
+        .agg(first_file.alias("file_id"))
     )
-
-    def records_where(condition: str) -> Column:
-        return total(F.when(F.expr(condition), F.col("records")))
-
-    inserted = F.count_if(F.col("first_file") == F.col("arrival"))
-    return outcomes.groupBy("person_id", "arrival.file_id").agg(
-        F.sum("records").alias("rows_read"),
-        records_where("event_id IS NULL").alias("rejected"),
-        records_where("event_id IS NOT NULL AND first_file IS NULL").alias("already_stored"),
-        (records_where("first_file IS NOT NULL") - inserted).alias("repeated"),
-        inserted.alias("inserted"),
+    inserted = unseen(events, bronze).groupBy(file).agg(F.count("*").alias("inserted"))
+    return (
+        read.join(shuffled(inserted), file, "left")
+        .fillna({"inserted": 0})
+        .withColumn("repeated", F.expr("rows_read - rejected - already_stored - inserted"))
+        .select(*read.columns, "repeated", "inserted")
     )
 
 

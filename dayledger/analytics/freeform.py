@@ -148,14 +148,16 @@ def _read_candidates(unread: DataFrame) -> DataFrame:
             {
                 "date": _first_reading(_date_spellings(date_text)),
                 "time": _first_reading(_time_spellings(F.col("clock_text"))),
+                "day_first": _rewrite(date_text, _THREE_NUMBERS, "$2/$1/$3"),
+                "month_first": _rewrite(date_text, _THREE_NUMBERS, "$1/$2/$3"),
             }
         )
         .withColumns(
             {
-                "minute": parse_either_clock("time.value"),
-                "certain": parse_day("date.value"),
-                "day_first": parse_day(_rewrite(date_text, _THREE_NUMBERS, "$2/$1/$3")),
-                "month_first": parse_day(_rewrite(date_text, _THREE_NUMBERS, "$1/$2/$3")),
+                "minute": parse_either_clock(F.col("time.value")),
+                "certain": parse_day(F.col("date.value")),
+                "day_first": parse_day(F.col("day_first")),
+                "month_first": parse_day(F.col("month_first")),
                 "separator": F.regexp_extract(date_text, "[ ./-]", 0),
             }
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dayledger.functions.numbers import total
 from dayledger.functions.text import folded
 from dayledger.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_to, wall_clock_micros
+from dayledger.operators.joins import shuffled
 from dayledger.operators.medians import exact_median
 from dayledger.rules import WORKOUT_RANGE
 
@@ -24,7 +25,7 @@ def type_summary(workouts: DataFrame) -> DataFrame:
         total(F.col("duration_minutes") * F.col("rpe")).alias("training_load"),
     )
     medians = exact_median(labelled, group, "duration_minutes", "median_minutes")
-    return months.join(medians, group, "left").select(
+    return months.join(shuffled(medians), group, "left").select(
         *group, "workouts", "people", "total_minutes", "median_minutes", "avg_rpe", "training_load"
     )
 

@@ -35,8 +35,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and tells the planner the real
-    size of the data, so that it broadcasts only what is small.
+    This cuts the lineage in a way that survives lost executors, and lets later passes read only
+    the columns that they need.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

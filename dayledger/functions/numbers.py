@@ -3,21 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dayledger.functions.text import trimmed
+from dayledger.functions.text import whole_cell
 
 # Narrower than Spark's cast, which would also take "5d", "0x1p3", "NaN" and "Infinity".
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = whole_cell(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
+# The usual spelling, which needs neither trimming nor a check for overflow.
+_PLAIN_NUMBER = r"\A\d{1,15}+(?:\.\d++)?\z"
 
-def parse_number(text: Column | str) -> Column:
-    """A plain decimal number, optionally with an exponent, as a finite double."""
-    value = F.regexp_substr(trimmed(text), F.lit(_NUMBER)).cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
 
+def parse_number(text: Column) -> Column:
+    """A decimal number, optionally with an exponent, as a finite double."""
+    value = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    finite = F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).otherwise(finite)
 
-def parse_whole_number(text: Column | str) -> Column:
-    """The number rounded half to even; null if that does not fit 32 bits."""
-    return F.rint(parse_number(text)).try_cast("int")
+
+def to_whole_number(value: Column) -> Column:
+    """The value rounded half to even; null if that does not fit 32 bits."""
+    return F.rint(value).try_cast("int")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

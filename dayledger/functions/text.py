@@ -39,6 +39,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def whole_cell(pattern: str) -> str:
+    """A regular expression for text that is ``pattern``, its group 1, and padding at most."""
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+
+
 def folded(text: Column | str) -> Column:
     """The text trimmed and lower-cased, which is how types, labels and header names compare."""
     return F.lower(trimmed(text))

@@ -7,54 +7,50 @@ daylight saving skips stays as it was written.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dayledger.functions.text import trimmed
+from dayledger.functions.text import whole_cell
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _YEAR = r"(?!0000)\d{4}"
-_DAY = rf"\A(?:{_YEAR}-\d\d?-\d\d?|\d\d?/\d\d?/(?:{_YEAR}|\d\d))\z"
-_CLOCK_12 = r"\A(?:0?[1-9]|1[0-2]):[0-5]?\d ++[AaPp][Mm]\z"
-_CLOCK_24 = r"\A(?:[01]?\d|2[0-3]):[0-5]\d\z"
-
-
-def with_century(text: Column) -> Column:
-    """Spell out a two-digit year after a final slash: 69 to 99 are 19xx, 00 to 68 are 20xx."""
-    text = F.regexp_replace(text, r"/(69|[7-9]\d)\z", "/19$1")
-    return F.regexp_replace(text, r"/(\d\d)\z", "/20$1")
-
-
-def parse_day(text: Column | str) -> Column:
-    """``YYYY-M-D``, ``M/D/YY`` or ``M/D/YYYY`` as a date; null for other or impossible dates."""
-    spelled = with_century(F.regexp_extract(trimmed(text), _DAY, 0))
-    return F.try_to_date(F.regexp_replace(spelled, r"\A(\d+)/(\d+)/(\d+)\z", "$3-$1-$2"))
-
-
-def _hour_digits(clock: Column) -> Column:
-    return F.substring_index(clock, ":", 1).try_cast("int")
-
-
-def _minute_digits(clock: Column) -> Column:
-    return F.regexp_extract(clock, r":(\d+)", 1).try_cast("int")
+_ISO_DAY = rf"{_YEAR}-\d\d?-\d\d?"
+_ANY_DAY = whole_cell(rf"{_ISO_DAY}|\d\d?/\d\d?/(?:{_YEAR}|\d\d)")
+_CLOCK_12 = r"(?:0?[1-9]|1[0-2]):[0-5]?\d ++[AaPp][Mm]"
+_CLOCK_24 = r"(?:[01]?\d|2[0-3]):[0-5]\d"
+
+
+def parse_day(text: Column) -> Column:
+    """``YYYY-M-D``, ``M/D/YY`` or ``M/D/YYYY`` as a date; null for other or impossible dates.
+
+    The years 69 to 99 are 19xx, and 00 to 68 are 20xx.
+    """
+    respelled = F.regexp_extract(text, _ANY_DAY, 1)
+    respelled = F.regexp_replace(respelled, r"/(69|[7-9]\d)\z", "/19$1")
+    respelled = F.regexp_replace(respelled, r"/(\d\d)\z", "/20$1")
+    respelled = F.regexp_replace(respelled, r"\A(\d+)/(\d+)/(\d+)\z", "$3-$1-$2")
+    return F.try_to_date(F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text).otherwise(respelled))
+
+
+def _parse_clock(text: Column, pattern: str) -> Column:
+    hour = F.regexp_extract(text, r"\d+", 0).try_cast("int")
+    minute = F.regexp_extract(text, r":(\d+)", 1).try_cast("int")
+    hour_of_day = (
+        F.when(text.contains("A") | text.contains("a"), hour % 12)
+        .when(text.contains("P") | text.contains("p"), hour % 12 + 12)
+        .otherwise(hour)
+    )
+    return F.when(text.rlike(whole_cell(pattern)), hour_of_day * 60 + minute)
 
 
-def parse_12_hour_clock(text: Column | str) -> Column:
+def parse_12_hour_clock(text: Column) -> Column:
     """A time such as ``6:30 pm`` as minutes after midnight; otherwise null."""
-    clock = trimmed(text)
-    hour = _hour_digits(clock) % 12 + F.when(clock.rlike("[Pp]"), 12).otherwise(0)
-    return F.when(clock.rlike(_CLOCK_12), hour * 60 + _minute_digits(clock))
-
-
-def parse_24_hour_clock(text: Column | str) -> Column:
-    """A time such as ``18:30`` as minutes after midnight; otherwise null."""
-    clock = trimmed(text)
-    return F.when(clock.rlike(_CLOCK_24), _hour_digits(clock) * 60 + _minute_digits(clock))
+    return _parse_clock(text, _CLOCK_12)
 
 
-def parse_either_clock(text: Column | str) -> Column:
-    """A 12-hour or 24-hour time as minutes after midnight; otherwise null."""
-    return F.coalesce(parse_12_hour_clock(text), parse_24_hour_clock(text))
+def parse_either_clock(text: Column) -> Column:
+    """A time such as ``6:30 pm`` or ``18:30`` as minutes after midnight; otherwise null."""
+    return _parse_clock(text, f"{_CLOCK_12}|{_CLOCK_24}")
 
 
 def format_12_hour_clock(minute: Column) -> Column:

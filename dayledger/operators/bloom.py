@@ -1,7 +1,7 @@
 """A Bloom filter over event keys, kept as a table so that it has no size limit.
 
 Each key sets a few bits within one 64-bit word. Building is therefore a ``bit_or`` aggregate, and
-probing an equi-join on the word number, which Spark broadcasts only if the table is small.
+probing an equi-join on the word number, broadcast only if the table is small.
 """
 
 from functools import reduce
@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.operators.joins import sized
 from dayledger.schemas import EVENT_KEY, TableSpec
 
 KEY_FILTER = TableSpec(
@@ -43,9 +44,10 @@ def build_key_filter(events: DataFrame, capacity: int) -> DataFrame:
 def with_maybe_stored(events: DataFrame, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored``: true for every key in the filter, and for very few others."""
     sizing = key_filter.select("words").first()
+    words = sizing.words if sizing else 1
     has_bits = _mask().bitwiseAND(F.bitwise_not("bits")).eqNullSafe(0)
     return (
-        events.withColumn("word_no", _word_no(sizing.words if sizing else 1))
-        .join(key_filter.select("word_no", "bits"), "word_no", "left")
+        events.withColumn("word_no", _word_no(words))
+        .join(sized(key_filter.select("word_no", "bits"), words), "word_no", "left")
         .select(*events.columns, has_bits.alias("maybe_stored"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.schemas import ARRIVAL_ORDER, BRONZE, CELLS, EVENT_KEY
+from dayledger.operators.joins import shuffled
+from dayledger.schemas import ARRIVAL_ORDER, BRONZE, CELLS, EVENT_KEY, EVENT_SORT_KEY
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
@@ -12,13 +13,14 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     This is an aggregate, so copies of an event collapse in each task before the shuffle.
     """
     first = F.min(F.struct(*ARRIVAL_ORDER, *CELLS)).alias("first")
-    events = records.groupBy(*EVENT_KEY).agg(first).select(*EVENT_KEY, "first.*")
+    events = records.groupBy(*EVENT_SORT_KEY).agg(first).select(*EVENT_KEY, "first.*")
     return events.select(BRONZE.columns)
 
 
 def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The events whose key is not stored yet. Only the key columns of ``stored`` are read."""
-    return events.join(stored.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_anti")
+    keys = stored.select(*EVENT_SORT_KEY).distinct()
+    return events.join(shuffled(keys), keys.columns, "left_anti").select(events.columns)
 
 
 def repeated_events(bronze: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions.numbers import total
 from dayledger.functions.times import decimal_hour
+from dayledger.operators.joins import shuffled, sized
 from dayledger.rules import EXPECTED_RANGES, THRESHOLDS, ExpectedRange, Thresholds
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 
@@ -99,9 +100,10 @@ def plausible_nights(features: DataFrame) -> DataFrame:
     return plausible_days(features).where("sleep_minutes IS NOT NULL")
 
 
-def touched_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def touched_days(stored: DataFrame, updates: DataFrame, update_count: int) -> DataFrame:
     """The days that updated events belong to, and the days that their stored versions had."""
-    overwritten = stored.join(updates, ["type", *EVENT_KEY], "left_semi")
+    keys = updates.select("type", *EVENT_KEY)
+    overwritten = stored.join(sized(keys, update_count), keys.columns, "left_semi")
     return updates.select(*DAY_KEY).unionByName(overwritten.select(*DAY_KEY)).distinct()
 
 
@@ -112,7 +114,7 @@ def gold_changes(touched: DataFrame, old: DataFrame, new: DataFrame) -> DataFram
         "CASE WHEN in_new IS NULL THEN 'delete' WHEN in_old IS NULL THEN 'insert' ELSE 'update' END"
     )
     return (
-        touched.join(new.withColumn("in_new", F.lit(True)), key, "left")
-        .join(old.select(*key, F.lit(True).alias("in_old")), key, "left")
+        touched.join(shuffled(new.withColumn("in_new", F.lit(True))), key, "left")
+        .join(shuffled(old.select(*key, F.lit(True).alias("in_old"))), key, "left")
         .select(*key, action.alias("action"), *(name for name in new.columns if name not in key))
     )

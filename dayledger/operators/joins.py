@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced on hot keys, and that broadcast only what has been counted.
+
+Left alone, Spark judges a side by its compressed files, which can understate a table of keys many
+times over. So a side that grows with the events is either counted or declared as shuffled.
+"""
 
 from collections.abc import Sequence
 
@@ -7,13 +11,26 @@ from pyspark.sql import functions as F
 
 from dayledger.session import task_count
 
-# The widest key here, a person with an event id, takes about 100 bytes in a hash table.
-BROADCAST_KEY_LIMIT = 500_000
+# The widest key here, a person with an event id, takes about 130 bytes in a hash table.
+BROADCAST_KEY_LIMIT = 250_000
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """A join side of unbounded size: sorted and merged, never broadcast."""
+    return side.hint("merge")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def sized(keys: DataFrame, row_count: int) -> DataFrame:
+    """A narrow join side of at most ``row_count`` rows: broadcast if that is few enough."""
+    return F.broadcast(keys) if row_count <= BROADCAST_KEY_LIMIT else shuffled(keys)
+
+
+def upsert(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], update_count: int
+) -> DataFrame:
     """``updates``, which hold one row per key, and the stored rows whose key is not among them."""
-    return stored.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
+    keys = sized(updates.select(*key), update_count)
+    return stored.join(keys, list(key), "left_anti").unionByName(updates)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
@@ -33,9 +50,9 @@ def salted_lookup(
     """Left-join ``lookup``, which has one row per key, without sending any key to a single task.
 
     Rows are salted by the column ``spread_by``. A lookup row is copied only to the salts that its
-    key really has, so a rare key costs one copy and a hot key one per task.
+    key really has, so a rare key costs one copy and a hot key one per task. ``rows`` is read twice.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
-    copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "salt"], "left").drop("salt")
+    copies = salted.select(*key, "salt").distinct().join(shuffled(lookup), list(key))
+    return salted.join(shuffled(copies), [*key, "salt"], "left").drop("salt")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.operators.joins import shuffled
+
 # Values in one band differ by about a thousandth of their size.
 _BANDS_PER_LOG_UNIT = 1000
 
@@ -42,7 +44,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
     )
     in_band = F.sum("equal_rows").over(Window.partitionBy(*by, "band").orderBy(value))
     return (
-        counts.join(middle_bands, [*by, "band"])
+        counts.join(shuffled(middle_bands), [*by, "band"])
         .withColumn("through_value", F.col("through_band") - F.col("band_rows") + in_band)
         .where(_holds_middle("equal_rows", "through_value"))
         .groupBy(*by)

@@ -4,64 +4,86 @@
 the columns of the other domains are null. In this shape the domains share one scan and one shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.execution import union_all
-from dayledger.functions.numbers import parse_number, parse_whole_number
+from dayledger.functions.numbers import parse_number, to_whole_number
 from dayledger.functions.text import folded
 from dayledger.functions.times import at_minute, parse_12_hour_clock, parse_day
 from dayledger.operators.columns import with_columns_once
-from dayledger.schemas import DOMAINS, EVENT_KEY, SILVER
+from dayledger.schemas import DOMAINS, EVENT_SORT_KEY, SILVER
 
-Parser = Callable[[Column | str], Column]
+ClockParser = Callable[[Column], Column]
 
-# For each domain: the Silver column, the Bronze cell it comes from, and how that cell is read.
-MEASURES: dict[str, dict[str, tuple[str, Parser]]] = {
-    "sleep": {"time_in_bed_minutes": ("field1", parse_whole_number)},
-    "caffeine": {"mg": ("field1", parse_number)},
-    "workout": {"duration_minutes": ("field2", parse_number), "rpe": ("field3", parse_number)},
-    "nutrition": {"calories": ("field1", parse_number), "protein_g": ("field2", parse_number)},
+# For each domain, its numeric Silver columns and the Bronze cell that each is read from.
+MEASURES = {
+    "sleep": {"time_in_bed_minutes": "field1"},
+    "caffeine": {"mg": "field1"},
+    "workout": {"duration_minutes": "field2", "rpe": "field3"},
+    "nutrition": {"calories": "field1", "protein_g": "field2"},
 }
 
 _EVENT_TYPES = {column: kind for spec in SILVER.values() for column, kind in spec.types.items()}
 
 
-def stage(bronze: DataFrame, clock: Parser = parse_12_hour_clock) -> DataFrame:
+def stage(bronze: DataFrame, clock: ClockParser = parse_12_hour_clock) -> DataFrame:
     """Fold ``type`` and add ``day`` and ``ts``, null where unreadable. Every row stays."""
-    dated = with_columns_once(bronze, type=folded("type"), day=parse_day("date_raw"))
-    return dated.withColumn("ts", at_minute(F.col("day"), clock("time_raw")))
+    parsed = with_columns_once(
+        bronze,
+        type=folded("type"),
+        day=parse_day(F.col("date_raw")),
+        minute=clock(F.col("time_raw")),
+    )
+    return parsed.withColumn("ts", at_minute(F.col("day"), F.col("minute"))).drop("minute")
+
+
+def with_values(staged: DataFrame) -> DataFrame:
+    """Add the amounts and labels that each row's type gives its fields, null where unreadable."""
+    numbers = {}
+    for cell in ("field1", "field2", "field3"):
+        readers = [domain for domain, columns in MEASURES.items() if cell in columns.values()]
+        numbers[f"{cell}_number"] = F.when(F.col("type").isin(readers), parse_number(F.col(cell)))
+    values = {
+        column: F.expr(f"if(type = '{domain}', {cell}_number, NULL)")
+        for domain, columns in MEASURES.items()
+        for column, cell in columns.items()
+    }
+    values |= {
+        "time_in_bed_minutes": to_whole_number(values["time_in_bed_minutes"]),
+        "source": F.expr("if(type = 'caffeine', field2, NULL)"),
+        "workout_type": F.expr("if(type = 'workout', field1, NULL)"),
+    }
+    return staged.withColumns(numbers).withColumns(values).drop(*numbers)
 
 
-def with_silver_values(bronze: DataFrame, clock: Parser = parse_12_hour_clock) -> DataFrame:
-    """The rows of a known type with a readable day, with the event columns added.
+def typed_rows(
+    bronze: DataFrame, clock: ClockParser = parse_12_hour_clock, domains: Sequence[str] = DOMAINS
+) -> DataFrame:
+    """The staged rows of the given domains that have a readable day. Works on streams too.
 
-    An unreadable amount or time becomes null and excludes nothing. Works on streams too.
+    An unreadable amount or time is null and excludes nothing.
     """
-    kind = F.col("type")
-    measures = {
-        column: F.when(kind == domain, parse(cell))
-        for domain, columns in MEASURES.items()
-        for column, (cell, parse) in columns.items()
-    }
-    labels = {
-        "source": F.when(kind == "caffeine", F.col("field2")),
-        "workout_type": F.when(kind == "workout", F.col("field1")),
-    }
-    typed = stage(bronze, clock).where(kind.isin(*DOMAINS) & F.col("day").isNotNull())
-    return typed.withColumns(measures | labels)
+    # Unlike a test of the folded type, these reach the Parquet scan and let it skip pages.
+    for other in DOMAINS:
+        if other not in domains:
+            bronze = bronze.where(f"type != '{other}'")
+    is_typed = F.col("type").isin(*domains) & F.col("day").isNotNull()
+    return with_values(stage(bronze, clock).where(is_typed))
 
 
 def once_each(rows: DataFrame) -> DataFrame:
-    """Drop the copies of stored events. Naming ``type`` lets filters on it move below the shuffle."""
-    return rows.dropDuplicates([*EVENT_KEY, "type"])
+    """Drop the copies that retried appends made of stored events."""
+    return rows.dropDuplicates(list(EVENT_SORT_KEY))
 
 
-def typed_events(bronze: DataFrame, clock: Parser = parse_12_hour_clock) -> DataFrame:
+def typed_events(
+    bronze: DataFrame, clock: ClockParser = parse_12_hour_clock, domains: Sequence[str] = DOMAINS
+) -> DataFrame:
     """The events in Bronze rows, each once however often it is stored."""
-    return once_each(with_silver_values(bronze, clock).select("type", *_EVENT_TYPES))
+    return once_each(typed_rows(bronze, clock, domains).select("type", *_EVENT_TYPES))
 
 
 def domain_rows(events: DataFrame, domain: str) -> DataFrame:

@@ -43,7 +43,9 @@ def append_new_events(
     """Append the events of a screened batch that Bronze lacks, and return them as stored."""
     records = accepted(batch)
     stored = prefilter(warehouse.bronze.read(), records.select(*EVENT_KEY), batch_rows)
-    return warehouse.bronze.append(unseen(first_arrivals(records), stored), tag)
+    new_events = unseen(first_arrivals(records), stored)
+    # Sorted by type, a file yields one domain's events without the others' pages being read.
+    return warehouse.bronze.append(new_events.sortWithinPartitions("type"), tag)
 
 
 def store_batch(

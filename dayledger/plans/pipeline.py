@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from dayledger.errors import RunStopped
 from dayledger.functions.times import parse_12_hour_clock
-from dayledger.operators.silver import Parser, typed_events
+from dayledger.operators.silver import ClockParser, typed_events
 from dayledger.plans.gate import Verdict, check_quality
 from dayledger.plans.ingest import IngestCounts, ingest
 from dayledger.plans.publish import Publication, publish, rebuild_gold, refresh_gold
@@ -47,7 +47,7 @@ def run_all(
     logs: Logs | None = None,
     *,
     run_id: str | None = None,
-    clock: Parser = parse_12_hour_clock,
+    clock: ClockParser = parse_12_hour_clock,
     thresholds: Thresholds = THRESHOLDS,
     should_stop: Callable[[str], bool] | None = None,
 ) -> RunReport:
@@ -75,7 +75,7 @@ def run_all(
 
 
 def catch_up(
-    warehouse: Warehouse, clock: Parser = parse_12_hour_clock, thresholds: Thresholds = THRESHOLDS
+    warehouse: Warehouse, clock: ClockParser = parse_12_hour_clock, thresholds: Thresholds = THRESHOLDS
 ) -> None:
     """Bring Silver and Gold up to date with the events loaded since they last were.
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.execution import cached, materialize, run_together
+from dayledger.execution import materialize, run_together
 from dayledger.operators.gold import daily_features, gold_changes, touched_days
 from dayledger.operators.joins import prefilter, upsert
 from dayledger.operators.silver import stack
@@ -45,15 +45,16 @@ def refresh_gold(
     Only the touched days are written. Provided Gold matched Silver before, the outcome is that of
     a full rebuild. The CSV export is not renewed.
     """
-    stored = stack(warehouse.read_silver())
-    with cached(updates):
-        with cached(touched_days(stored, updates)) as touched:
-            day_count = touched.count()
-            events = upsert(prefilter(stored, touched, day_count), updates, ["type", *EVENT_KEY])
-            old = prefilter(warehouse.gold.read(), touched, day_count)
-            new = daily_features(events, thresholds)
-            changes = materialize(gold_changes(touched, old, new), "gold-changes")
-        # Gold goes first: once Silver is updated, a rerun could not tell which days events left.
-        warehouse.gold.merge(changes, delete_where=F.col("action") == "delete")
-        merge_into_silver(warehouse, updates)
+    stored, updates = stack(warehouse.read_silver()), materialize(updates, "updates")
+    update_count = updates.count()
+    touched = materialize(touched_days(stored, updates, update_count), "touched-days")
+    # An event touches its own day and at most one other.
+    max_days = 2 * update_count
+    nearby = prefilter(stored, touched, max_days)
+    new = daily_features(upsert(nearby, updates, ["type", *EVENT_KEY], update_count), thresholds)
+    old = prefilter(warehouse.gold.read(), touched, max_days)
+    changes = materialize(gold_changes(touched, old, new), "gold-changes")
+    # Gold goes first: once Silver is updated, a rerun could not tell which days events have left.
+    warehouse.gold.merge(changes, delete_where=F.col("action") == "delete")
+    merge_into_silver(warehouse, updates)
     return changes

@@ -3,68 +3,46 @@
 import logging
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from dayledger.execution import cached, count_rows, run_together
+from dayledger.execution import run_together
 from dayledger.functions.times import parse_12_hour_clock
-from dayledger.operators.joins import upsert
-from dayledger.operators.silver import Parser, domain_rows, typed_events
-from dayledger.schemas import DOMAINS, EVENT_KEY
+from dayledger.operators.silver import ClockParser, domain_rows, typed_events
+from dayledger.schemas import DOMAINS, SILVER
+from dayledger.storage.tables import UpsertCounts
 from dayledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class UpsertCounts(NamedTuple):
-    """What became of one Silver table. A row counts as overwritten even if its values agree."""
+def transform_domain(
+    warehouse: Warehouse, domain: str, clock: ClockParser = parse_12_hour_clock
+) -> UpsertCounts:
+    """Upsert all of Bronze's events of one domain into its Silver table, creating it if absent.
 
-    table_name: str
-    inserted: int
-    overwritten: int
-    kept: int
-    row_count: int
-
-
-def upsert_domain(warehouse: Warehouse, domain: str, events: DataFrame) -> DataFrame:
-    """Rewrite one Silver table with its domain's typed events upserted; return it as stored."""
-    table = warehouse.silver[domain]
-    return table.replace(upsert(table.read(), domain_rows(events, domain), EVENT_KEY))
+    Bronze wins on a shared key, so a changed parsing rule reaches old events. Silver rows whose
+    Bronze rows were archived stay.
+    """
+    events = typed_events(warehouse.bronze.read(), clock, [domain])
+    counts = warehouse.silver[domain].rewrite_with(events)
+    log.info("transform: %s", counts)
+    return counts
 
 
 def transform(
     warehouse: Warehouse,
-    clock: Parser = parse_12_hour_clock,
+    clock: ClockParser = parse_12_hour_clock,
     before_write: Callable[[str], None] | None = None,
 ) -> list[UpsertCounts]:
-    """Upsert all of Bronze into the four Silver tables, creating those that are absent.
-
-    Bronze wins on a shared key, so a changed parsing rule reaches old events. Silver rows whose
-    Bronze rows were archived stay. ``before_write`` is called with each table's name.
-    """
+    """Transform the four domains side by side. ``before_write`` is told each table's name first."""
 
-    def rewrite(domain: str, events: DataFrame, event_count: int) -> UpsertCounts:
-        table = warehouse.silver[domain]
+    def step(domain: str) -> UpsertCounts:
         if before_write:
-            before_write(table.spec.name)
-        stored = table.read()
-        rows = count_rows({"before": stored, "after": upsert_domain(warehouse, domain, events)})
-        inserted = rows["after"] - rows["before"]
-        counts = UpsertCounts(
-            table.spec.name,
-            inserted=inserted,
-            overwritten=event_count - inserted,
-            kept=rows["after"] - event_count,
-            row_count=rows["after"],
-        )
-        log.info("transform: %s", counts)
-        return counts
+            before_write(SILVER[domain].name)
+        return transform_domain(warehouse, domain, clock)
 
-    with cached(typed_events(warehouse.bronze.read(), clock)) as events:
-        sizes = dict(events.groupBy("type").count().collect())
-        writes = [partial(rewrite, domain, events, sizes.get(domain, 0)) for domain in DOMAINS]
-        return run_together(warehouse.spark, writes)
+    return run_together(warehouse.spark, [partial(step, domain) for domain in DOMAINS])
 
 
 def merge_into_silver(warehouse: Warehouse, events: DataFrame) -> None:

@@ -13,7 +13,7 @@ from dayledger.operators.gold import domain_rollup
 from dayledger.plans.ingest import ingest
 from dayledger.plans.pipeline import catch_up, run_all
 from dayledger.plans.publish import publish, rebuild_gold, refresh_gold
-from dayledger.plans.transform import transform, upsert_domain
+from dayledger.plans.transform import transform, transform_domain
 from dayledger.queries.inputs import features, trial_warehouse
 from dayledger.schemas import BRONZE, DAY_KEY, DOMAINS, EVENT_KEY, EXPORT_FILES, QUARANTINE, SILVER
 from dayledger.sources.dataset import Dataset
@@ -76,7 +76,8 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upserted(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
     warehouse = trial_warehouse(Dataset(spark, data_dir), BRONZE, SILVER[domain])
-    return upsert_domain(warehouse, domain, silver.typed_events(warehouse.bronze.read()))
+    transform_domain(warehouse, domain)
+    return warehouse.silver[domain].read()
 
 
 def silver_sleep_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +103,8 @@ def silver_nutrition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_24_hour_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store caffeine again with 24-hour times read too; return the days that this changes."""
     warehouse = trial_warehouse(Dataset(spark, data_dir), BRONZE)
-    bronze = warehouse.bronze.read()
-    upsert_domain(warehouse, "caffeine", silver.typed_events(bronze, parse_either_clock))
-    return hidden_by_24_hour_times(bronze)
+    transform_domain(warehouse, "caffeine", parse_either_clock)
+    return hidden_by_24_hour_times(warehouse.bronze.read())
 
 
 def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,9 @@ def late_caffeine_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sleep_by_late_caffeine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sleep with and without late caffeine. Leaves a view ``daily_features`` for more SQL."""
-    features(spark, data_dir).createOrReplaceTempView(GOLD.name)
-    return dashboard.sleep_by_late_caffeine(spark.table(GOLD.name))
+    days = features(spark, data_dir)
+    days.createOrReplaceTempView(GOLD.name)
+    return dashboard.sleep_by_late_caffeine(days)
 
 
 def weekly_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

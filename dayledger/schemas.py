@@ -12,6 +12,10 @@ FILE_COLUMNS = ("file_id", "person_id", "source_file", "received_at")
 ARRIVAL_ORDER = ("received_at", "source_file", "file_id", "record_no")
 
 EVENT_KEY = ("person_id", "event_id")
+
+# The same key for steps that sort by it: the hash alone settles nearly every comparison.
+EVENT_SORT_KEY = ("event_id", "person_id")
+
 DAY_KEY = ("person_id", "day")
 FLAGS = ("low_sleep_flag", "late_caffeine_flag", "high_caffeine_flag")
 

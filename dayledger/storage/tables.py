@@ -1,18 +1,30 @@
 """Stored tables: logs that grow by appending, and keyed tables that take upserts."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.errors import DayledgerError
-from dayledger.operators.joins import upsert
+from dayledger.execution import count_rows
+from dayledger.operators.joins import sized, upsert
 from dayledger.schemas import TableSpec
 from dayledger.storage.versions import Kind, Version, Versions, check_tag
 
 Verifier = Callable[[DataFrame], None]
 
 
+class UpsertCounts(NamedTuple):
+    """What an upsert did to a table. A row counts as overwritten even if its values agree."""
+
+    table_name: str
+    inserted: int
+    overwritten: int
+    kept: int
+    row_count: int
+
+
 class Table:
     """A Parquet table that reads as empty, with its schema, until something is written."""
 
@@ -106,9 +118,41 @@ class KeyedTable(Table):
         base = self._scan([self.versions.data_path(v) for v in current if v.kind is not Kind.PART])
         if not parts:
             return base
-        changes = self._latest_changes(parts)
-        merged = upsert(base.withColumn("deleted", F.lit(False)), changes, self.spec.key)
-        return merged.where("NOT deleted").select(self.spec.columns)
+        changes = (
+            self.spark.read.schema(f"{self.spec.ddl}, deleted boolean, version bigint")
+            .option("basePath", self.versions.location)
+            .parquet(*(self.versions.path(part.number) for part in parts))
+        )
+        rows = changes.drop("version") if len(parts) == 1 else self._latest(changes)
+        if len(parts) < len(current):
+            kept = base.withColumn("deleted", F.lit(False))
+            rows = upsert(kept, rows, self.spec.key, changes.count())
+        return rows.where("NOT deleted").select(self.spec.columns)
+
+    def rewrite_with(self, updates: DataFrame) -> UpsertCounts:
+        """Upsert ``updates``, one row per key, as a new whole version. Suits large updates.
+
+        The updates are written first and the stored rows are then compared with those files, so the
+        updates are computed once, need no cache, and have a known size when the join is planned.
+        """
+        has_rows, stored = self.exists(), self.read()
+        number = self._write(updates)
+        folder = self.versions.path(number)
+        keys = self._scan([folder]).select(*self.spec.key)
+        before, updated = 0, keys.count()
+        after = updated
+        if has_rows:
+            kept = stored.join(sized(keys, updated), keys.columns, "left_anti")
+            kept.select(self.spec.columns).write.mode("append").parquet(folder)
+            before, after = count_rows({"before": stored, "after": self._scan([folder])}).values()
+        self.versions.publish(number, Kind.FULL)
+        return UpsertCounts(
+            self.spec.name,
+            inserted=after - before,
+            overwritten=updated - (after - before),
+            kept=after - updated,
+            row_count=after,
+        )
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Upsert ``changes``, one row per key; those matching ``delete_where`` delete their key.
@@ -121,14 +165,7 @@ class KeyedTable(Table):
         if len(self.versions.current()) > self.compact_after:
             self.compact()
 
-    def _latest_changes(self, parts: list[Version]) -> DataFrame:
-        changes = (
-            self.spark.read.schema(f"{self.spec.ddl}, deleted boolean, version bigint")
-            .option("basePath", self.versions.location)
-            .parquet(*(self.versions.path(part.number) for part in parts))
-        )
-        if len(parts) == 1:
-            return changes.drop("version")
+    def _latest(self, changes: DataFrame) -> DataFrame:
         values = [column for column in self.spec.columns if column not in self.spec.key]
         latest = F.max_by(F.struct(*values, "deleted"), "version").alias("latest")
         return changes.groupBy(*self.spec.key).agg(latest).select(*self.spec.key, "latest.*")

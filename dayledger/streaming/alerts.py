@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayledger.execution import cached
 from dayledger.operators.gold import daily_features
-from dayledger.operators.joins import prefilter
+from dayledger.operators.joins import prefilter, shuffled
 from dayledger.operators.screening import screen
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import DAY_KEY, TableSpec
@@ -81,7 +81,8 @@ def start_high_caffeine_alerts(
             by_minute.merge(changed)
             days = changed.select(*DAY_KEY)
             minutes = prefilter(by_minute.read(), days, changed.count())
-            revised = limit_crossings(minutes.join(days, list(DAY_KEY), "left_semi"), limit)
+            minutes = minutes.join(shuffled(days), days.columns, "left_semi")
+            revised = limit_crossings(minutes, limit)
             alerts.merge(revised, delete_where=F.col("caffeine_mg_total") <= limit)
 
     totals = (

@@ -9,7 +9,7 @@ from dayledger.errors import DayledgerError
 from dayledger.execution import cached, run_together
 from dayledger.operators.gold import daily_features
 from dayledger.operators.screening import accepted, rejects, screen
-from dayledger.operators.silver import typed_events, with_silver_values
+from dayledger.operators.silver import typed_events, typed_rows
 from dayledger.plans.ingest import store_batch
 from dayledger.plans.transform import merge_into_silver
 from dayledger.rules import THRESHOLDS, Thresholds
@@ -30,7 +30,7 @@ def event_stream(screened: DataFrame) -> DataFrame:
     """The typed events in a stream of screened records, each once however late it is repeated."""
     # The notes have done their part in the event id and need not be shuffled.
     values = accepted(screened).select(*EVENT_KEY, *(cell for cell in CELLS if cell != "notes"))
-    return with_silver_values(values.dropDuplicates(list(EVENT_KEY)))
+    return typed_rows(values.dropDuplicates(list(EVENT_KEY)))
 
 
 def start_csv_ingest(

@@ -44,7 +44,7 @@ def start_ingest_monitor(
     problem = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(~F.col("type").isin(*DOMAINS), "unknown_type")
-        .when(parse_day("date_raw").isNull(), "unreadable_day")
+        .when(parse_day(F.col("date_raw")).isNull(), "unreadable_day")
     )
     windows = (
         screen(log_deliveries(unified_log, UNIFIED))

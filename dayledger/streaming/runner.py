@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
@@ -53,7 +57,7 @@ def start(
         write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _STARTING, _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_tagged)

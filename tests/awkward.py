@@ -25,6 +25,7 @@ DATES = [
 ]
 TIMES = [
     *("2:30 AM", "01:59 PM", "2:00 pm", "12:00 AM", "12:5  Pm", " 11:59 PM ", "1:30 AM") * 2,
+    *("18:30", "14:00", "9:15") * 2,
     *("18:30", "0:05", "24:00", "6:30PM", "13:00 PM", "0:30 AM", "6:60 AM", "6:30\u202fPM", "7:5"),
 ]
 CLOCK_SUFFIXES = [

@@ -54,3 +54,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     columns, rows = run_sql(statement, data_dir)
     assert actual.columns == columns, f"got columns {actual.columns}, expected {columns}"
     assert_rows(actual, rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()

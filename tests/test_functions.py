@@ -78,7 +78,7 @@ def test_numbers(spark):
 def test_whole_minutes_go_half_to_even_and_must_fit(spark):
     expected = {"420.5": 420, "421.5": 422, "420.7": 421, "-0.5": 0, "-2147483648.5": -(2**31)}
     expected |= {"2147483647.4": 2**31 - 1, "2147483647.5": None, "1e12": None, "abc": None}
-    assert_reads(spark, numbers.parse_whole_number, expected)
+    assert_reads(spark, lambda cell: numbers.to_whole_number(numbers.parse_number(cell)), expected)
 
 
 def test_timestamp_split(spark):

@@ -1,4 +1,8 @@
-"""Every query with a fixed result, against its DuckDB statement."""
+"""Every query on ordinary, awkward and empty tables: its rows, and the shape of its plan."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
@@ -6,30 +10,49 @@ from dayledger.errors import NoInputError
 from dayledger.queries import sql
 from dayledger.queries.catalog import QUERIES
 from tests.builders import write_dataset
-from tests.compare import assert_matches_sql
+from tests.compare import assert_rows, physical_plan, run_sql
 
 NEED_A_CSV_FILE = {"run_all_from_files", "ingest_csv_files", "ingest_rerun_metrics"}
 ROWS_WITHOUT_DATA = {"sleep_regression": 4, "late_caffeine_adjusted_effect": 1}
 
+# Pairing all rows, calling Python per row, and sorting or windowing in a single task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
+
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql.statement(name), data_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    empty = write_dataset(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+def runs(request, spark, folders):
+    """The selected cases, run a few at a time: alone, a small query leaves most cores idle."""
+
+    def run(name, dataset):
+        result = QUERIES[name](spark, folders[dataset])
+        plan = physical_plan(result)
+        return SimpleNamespace(plan=plan, columns=result.columns, rows=result.collect())
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, name, empty_dir):
-    if name in NEED_A_CSV_FILE:
-        with pytest.raises(NoInputError):
-            QUERIES[name](spark, empty_dir)
-    elif name in sql.names():
-        assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
-    else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query(runs, folders, name, dataset):
+    if dataset == "empty" and name in NEED_A_CSV_FILE:
+        assert isinstance(runs[name, dataset].exception(), NoInputError)
+        return
+    found = runs[name, dataset].result()
+    assert not UNSCALABLE.search(found.plan)
+    if name in sql.names():
+        columns, rows = run_sql(sql.statement(name), folders[dataset])
+        assert found.columns == columns
+        assert_rows(found.rows, rows)
+    elif dataset == "empty":
+        assert len(found.rows) == ROWS_WITHOUT_DATA.get(name, 0)
