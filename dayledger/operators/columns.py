@@ -11,6 +11,6 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     per mention. For parsing expressions that multiplies the work. A one-row generator stays inside
     the same generated code, and filters on its output cannot move below it.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    kept = (f"`{name}`" for name in rows.columns if name not in columns)
+    one_row = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(columns).selectExpr(*kept, one_row)

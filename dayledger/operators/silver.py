@@ -4,6 +4,7 @@
 the columns of the other domains are null. In this shape the domains share one scan and one shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ MEASURES = {
     "nutrition": {"calories": "field1", "protein_g": "field2"},
 }
 
+# The same for the text columns that a field supplies.
+LABELS = {"caffeine": {"source": "field2"}, "workout": {"workout_type": "field1"}}
+
 _EVENT_TYPES = {column: kind for spec in SILVER.values() for column, kind in spec.types.items()}
 
 
@@ -40,21 +44,20 @@ def stage(bronze: DataFrame, clock: ClockParser = parse_12_hour_clock) -> DataFr
     return parsed.withColumn("ts", at_minute(F.col("day"), F.col("minute"))).drop("minute")
 
 
-def with_values(staged: DataFrame) -> DataFrame:
-    """Add the amounts and labels that each row's type gives its fields, null where unreadable."""
-    numbers = {}
-    for cell in ("field1", "field2", "field3"):
-        readers = [domain for domain, columns in MEASURES.items() if cell in columns.values()]
-        numbers[f"{cell}_number"] = F.when(F.col("type").isin(readers), parse_number(F.col(cell)))
-    values = {
-        column: F.expr(f"if(type = '{domain}', {cell}_number, NULL)")
-        for domain, columns in MEASURES.items()
-        for column, cell in columns.items()
-    }
-    values |= {
-        "time_in_bed_minutes": to_whole_number(values["time_in_bed_minutes"]),
-        "source": F.expr("if(type = 'caffeine', field2, NULL)"),
-        "workout_type": F.expr("if(type = 'workout', field1, NULL)"),
+def with_values(staged: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFrame:
+    """Add the domains' amounts and labels: null if unreadable, and in rows of another type."""
+    readers, values = defaultdict(list), {}
+    for domain in domains:
+        is_own = F.col("type") == domain
+        for column, cell in MEASURES[domain].items():
+            readers[cell].append(domain)
+            number = F.when(is_own, F.col(f"{cell}_number"))
+            values[column] = to_whole_number(number) if _EVENT_TYPES[column] == "int" else number
+        for column, cell in LABELS.get(domain, {}).items():
+            values[column] = F.when(is_own, F.col(cell))
+    numbers = {
+        f"{cell}_number": F.when(F.col("type").isin(types), parse_number(F.col(cell)))
+        for cell, types in readers.items()
     }
     return staged.withColumns(numbers).withColumns(values).drop(*numbers)
 
@@ -67,11 +70,10 @@ def typed_rows(
     An unreadable amount or time is null and excludes nothing.
     """
     # Unlike a test of the folded type, these reach the Parquet scan and let it skip pages.
-    for other in DOMAINS:
-        if other not in domains:
-            bronze = bronze.where(f"type != '{other}'")
+    if not_others := [f"type != '{other}'" for other in DOMAINS if other not in domains]:
+        bronze = bronze.where(" AND ".join(not_others))
     is_typed = F.col("type").isin(*domains) & F.col("day").isNotNull()
-    return with_values(stage(bronze, clock).where(is_typed))
+    return with_values(stage(bronze, clock).where(is_typed), domains)
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def typed_events(
     bronze: DataFrame, clock: ClockParser = parse_12_hour_clock, domains: Sequence[str] = DOMAINS
 ) -> DataFrame:
     """The events in Bronze rows, each once however often it is stored."""
-    return once_each(typed_rows(bronze, clock, domains).select("type", *_EVENT_TYPES))
+    columns = dict.fromkeys(column for domain in domains for column in SILVER[domain].columns)
+    return once_each(typed_rows(bronze, clock, domains).selectExpr("type", *columns))
 
 
 def domain_rows(events: DataFrame, domain: str) -> DataFrame:

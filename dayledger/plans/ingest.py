@@ -56,7 +56,8 @@ def store_batch(
         warehouse.spark,
         [
             lambda: append_new_events(warehouse, batch, batch_rows, tag),
-            lambda: warehouse.quarantine.append(rejects(batch), tag),
+            # Rejects are thinly scattered, and would otherwise make a tiny file per task.
+            lambda: warehouse.quarantine.append(rejects(batch).hint("rebalance"), tag),
         ],
     )
 

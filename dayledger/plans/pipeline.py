@@ -9,11 +9,12 @@ from dayledger.operators.silver import ClockParser, typed_events
 from dayledger.plans.gate import Verdict, check_quality
 from dayledger.plans.ingest import IngestCounts, ingest
 from dayledger.plans.publish import Publication, publish, rebuild_gold, refresh_gold
-from dayledger.plans.transform import UpsertCounts, transform
+from dayledger.plans.transform import transform
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import BRONZE, GOLD
 from dayledger.sources.deliveries import Exports, Logs
 from dayledger.storage.folder import Folder
+from dayledger.storage.tables import UpsertCounts
 from dayledger.storage.warehouse import Warehouse
 
 
@@ -67,15 +68,18 @@ def run_all(
 
     before_write(BRONZE.name)
     loaded = ingest(warehouse, exports, logs, run_id=run_id)
-    typed = transform(warehouse, clock=clock, before_write=before_write)
+    bronze_version = warehouse.bronze.version()
+    typed = transform(warehouse, clock, before_write)
     before_write(GOLD.name)
     published = publish(warehouse, thresholds)
-    _mark_carried(warehouse, warehouse.bronze.version())
+    _mark_carried(warehouse, bronze_version)
     return RunReport(loaded.counts, typed, published, check_quality(warehouse))
 
 
 def catch_up(
-    warehouse: Warehouse, clock: ClockParser = parse_12_hour_clock, thresholds: Thresholds = THRESHOLDS
+    warehouse: Warehouse,
+    clock: ClockParser = parse_12_hour_clock,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> None:
     """Bring Silver and Gold up to date with the events loaded since they last were.
 

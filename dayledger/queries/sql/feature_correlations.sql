@@ -11,8 +11,8 @@ cells AS (
 ),
 measured AS (
     SELECT a.name AS feature_a, b.name AS feature_b, count(*) AS days,
-        if(count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1, corr(a.value, b.value), NULL)
-            AS correlation
+        if(count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1,
+            corr(a.value, b.value), NULL) AS correlation
     FROM cells a JOIN cells b USING (person_id, day)
     GROUP BY ALL
 )

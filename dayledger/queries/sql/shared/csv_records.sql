@@ -3,7 +3,9 @@ WITH by_name AS (
     SELECT file_id, record_no, map(list(name), list(cell)) AS c
     FROM (
         SELECT file_id, record_no, names[n] AS name, arg_max(coalesce(cells[n], ''), n) AS cell
-        FROM (SELECT *, generate_subscripts(names, 1) AS n FROM routed JOIN csv_rows USING (file_id))
+        FROM (
+            SELECT *, generate_subscripts(names, 1) AS n FROM routed JOIN csv_rows USING (file_id)
+        )
         GROUP BY ALL
     )
     GROUP BY ALL

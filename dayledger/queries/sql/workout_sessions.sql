@@ -12,8 +12,8 @@ marked AS (
     FROM spans
 ),
 assigned AS (
-    SELECT *,
-        max(ts) FILTER (joins IS NOT TRUE) OVER (PARTITION BY person_id ORDER BY ts) AS session_start
+    SELECT *, max(ts) FILTER (joins IS NOT TRUE)
+        OVER (PARTITION BY person_id ORDER BY ts) AS session_start
     FROM marked
 )
 SELECT person_id, session_start, count(*) AS workouts, sum(duration_minutes) AS logged_minutes,

@@ -10,8 +10,10 @@ from dayledger.errors import DayledgerError
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles more than the default 100 classes, which each micro-batch would then redo.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -15,7 +15,9 @@ LISTING = pa.schema(
 )
 
 
-def list_files(system: fs.FileSystem, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_files(
+    system: fs.FileSystem, folders: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each ``(person_id, folder)`` row, the files that lie directly in the folder."""
     for batch in folders:
         for row in batch.to_pylist():

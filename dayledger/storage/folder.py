@@ -13,32 +13,37 @@ class Folder:
         self._spark = spark
         self.location = location
 
-    def _path(self, *name: str) -> JavaObject:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.location, *name)
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
 
     @cached_property
     def _system(self) -> JavaObject:
-        return self._path().getFileSystem(self._spark._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The location in full, so that it means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        return self._system.exists(self._path())
+        return self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path())]
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def create_file(self, name: str, text: str = "") -> None:
         """Write a small file. Fails if there is one of that name already."""
-        stream = self._system.create(self._path(name), False)
+        stream = self._system.create(self._path.suffix(f"/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_file(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
+        stream = self._system.open(self._path.suffix(f"/{name}"))
         try:
             return stream.readAllBytes().decode()
         finally:

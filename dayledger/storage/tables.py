@@ -10,6 +10,7 @@ from dayledger.errors import DayledgerError
 from dayledger.execution import count_rows
 from dayledger.operators.joins import sized, upsert
 from dayledger.schemas import TableSpec
+from dayledger.storage.folder import Folder
 from dayledger.storage.versions import Kind, Version, Versions, check_tag
 
 Verifier = Callable[[DataFrame], None]
@@ -48,7 +49,7 @@ class Table:
         """Start from Parquet data that lies elsewhere, without copying or ever changing it."""
         if self.exists():
             raise DayledgerError(f"{self.spec.name} already holds data and cannot adopt {path}")
-        self.versions.link(path)
+        self.versions.link(Folder(self.spark, path).uri())
 
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
@@ -108,23 +109,25 @@ class KeyedTable(Table):
     applies the pending changes, and every ``compact_after`` merges they are folded in for good.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, compact_after: int = 50
+    ):
         super().__init__(spark, location, spec)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         current = self.versions.current()
         parts = [version for version in current if version.kind is Kind.PART]
-        base = self._scan([self.versions.data_path(v) for v in current if v.kind is not Kind.PART])
         if not parts:
-            return base
+            return self._scan([self.versions.data_path(version) for version in current])
         changes = (
             self.spark.read.schema(f"{self.spec.ddl}, deleted boolean, version bigint")
             .option("basePath", self.versions.location)
             .parquet(*(self.versions.path(part.number) for part in parts))
         )
         rows = changes.drop("version") if len(parts) == 1 else self._latest(changes)
-        if len(parts) < len(current):
+        if current[0].kind is not Kind.PART:
+            base = self._scan([self.versions.data_path(current[0])])
             kept = base.withColumn("deleted", F.lit(False))
             rows = upsert(kept, rows, self.spec.key, changes.count())
         return rows.where("NOT deleted").select(self.spec.columns)

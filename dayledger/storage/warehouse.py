@@ -62,7 +62,7 @@ class Warehouse:
     def register_views(self) -> None:
         """Make the main tables, as they are now, available to ``spark.sql`` by name.
 
-        Silver tables also go by their domain. ``day_spine`` and ``<domain>_daily`` are cut from Gold.
+        Silver tables also go by their domain. ``day_spine`` and ``<domain>_daily`` come from Gold.
         """
         views = {name: table.read() for name, table in (self.layers | self.silver).items()}
         gold = views[GOLD.name]

@@ -26,7 +26,7 @@ DATES = [
 TIMES = [
     *("2:30 AM", "01:59 PM", "2:00 pm", "12:00 AM", "12:5  Pm", " 11:59 PM ", "1:30 AM") * 2,
     *("18:30", "14:00", "9:15") * 2,
-    *("18:30", "0:05", "24:00", "6:30PM", "13:00 PM", "0:30 AM", "6:60 AM", "6:30\u202fPM", "7:5"),
+    *("0:05", "24:00", "6:30PM", "13:00 PM", "0:30 AM", "6:60 AM", "6:30\u202fPM", "7:5"),
 ]
 CLOCK_SUFFIXES = [
     *("", " 2:30", "T14:00:00Z", " 01:59 PM", " 2:00:59.5 pm", "T23:59-07:00", " 12:00 AM+01:00"),
@@ -81,7 +81,8 @@ class _Maker(Random):
         rows = [self.choice([row] * 8 + [row[:-2], [*row, ""], []]) for row in rows]
         newline = self.choice(["\n", "\r\n"])
         text = newline.join(map(self.csv_line, [header, *rows])) + self.choice(["", newline])
-        text = self.choice([text] * 12 + ["\ufeff" + text, "\n" + text, text + '"cut', "", None])
+        unusual = ["\ufeff" + text, "\n" + text, text + '"cut', "", None]
+        text = self.choice([text] * 12 + unusual)
         names = [f"{layout}.csv"] * 8 + [f"{layout.upper()}.csv", f"{layout.title()} (1).csv"]
         names += [f"{layout}_2025.csv", f"old/{layout}.csv", f"{layout}.CSV", "_é+%s.csv"]
         return self.file(file_id, self.choice(names)) | {"content": text}
@@ -120,7 +121,8 @@ class _Maker(Random):
             "ts": None if self.random() < 0.1 else datetime(day.year, day.month, day.day) + time,
             "time_in_bed_minutes": self.choice([None, -5, 119, 120, 359, 360, 400, 420, 900, 901]),
             "rpe": self.choice([None, 0.0, 1.0, 5.5, 10.0, 77.0]),
-            **{c: self.choice(AMOUNTS) for c in ("mg", "duration_minutes", "calories", "protein_g")},
+            **{c: self.choice(AMOUNTS) for c in ("mg", "duration_minutes")},
+            **{c: self.choice(AMOUNTS) for c in ("calories", "protein_g")},
             **{c: self.choice(["", *TEXTS]) for c in ("notes", "source", "workout_type")},
         }
 

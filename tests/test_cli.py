@@ -16,8 +16,8 @@ def test_stages_can_be_started_one_by_one(spark, tmp_path, capsys):
     capsys.readouterr()
     assert main(["dashboard", warehouse, "--person-id", "7"]) == 0
     assert "7.5" in capsys.readouterr().out
-    output = str(tmp_path / "answer")
-    assert main(["sql", warehouse, "SELECT time_in_bed_minutes FROM sleep", "--output", output]) == 0
+    output, statement = str(tmp_path / "answer"), "SELECT time_in_bed_minutes FROM sleep"
+    assert main(["sql", warehouse, statement, "--output", output]) == 0
     assert spark.read.parquet(output).collect() == [(450,)]
 
 

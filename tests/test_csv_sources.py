@@ -114,9 +114,10 @@ def test_long_file_keeps_its_numbering_and_its_long_cells(spark):
 @pytest.mark.parametrize("range_bytes", [7, 100, 1 << 20])
 def test_folder_gives_the_same_deliveries_as_the_table(spark, tmp_path, range_bytes):
     files = [file for file in awkward_tables(seed=2)["export_files"] if file["content"] is not None]
+    breaks = "\n" * 300
     files += [
-        upload("sleep.csv", "\n" * 300),
-        upload("sleep.csv", "\n" * 300 + 'date,"x\n\ny",sleep_minutes\n1/1/26,"' + "\n" * 300 + '"'),
+        upload("sleep.csv", breaks),
+        upload("sleep.csv", f'{breaks}date,"x\n\ny",sleep_minutes\n1/1/26,"{breaks}"'),
         upload("sleep.csv", SLEEP + 'a"b\n' + SLEEP * 9 + 'c"d\n'),
     ]
     files = [file | {"person_id": n} for n, file in enumerate(files)]

@@ -66,7 +66,8 @@ def test_cell_profile(spark, data_dir):
     for row in sql_rows(UNIFIED_RECORDS, data_dir):
         for cell in CELLS[1:]:
             groups[row.type if row.type in DOMAINS else "other", cell].append(getattr(row, cell))
-    assert {row[:2]: row[2:] for row in ingestion.approx_cell_profile(spark, data_dir).collect()} == {
+    found = ingestion.approx_cell_profile(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in found} == {
         key: (len(cells), cells.count(""), max(map(len, cells)), about(len(set(cells) - {""})))
         for key, cells in groups.items()
     }

@@ -41,7 +41,8 @@ def test_every_spelling_reads_back_exactly(spark):
 
 
 def test_rules_are_named(spark):
-    found = recover(spark, [(1, "45931", "7 p.m."), (1, "Sept 4 25", "Noon"), (1, "1/2/25", "soon")])
+    entries = [(1, "45931", "7 p.m."), (1, "Sept 4 25", "Noon"), (1, "1/2/25", "soon")]
+    found = recover(spark, entries)
     assert [(row.day, row.ts, row.date_rule, row.time_rule) for row in found] == [
         (date(2025, 10, 1), datetime(2025, 10, 1, 19), "spreadsheet_serial", "hour_only"),
         (date(2025, 9, 4), datetime(2025, 9, 4, 12), "month_name", "word"),

@@ -24,7 +24,8 @@ def assert_reads(spark, function: Callable[[Column], Column], expected: dict):
 
 def test_cleaning_blanks_missing_markers_and_trims_unicode_white_space(spark):
     expected = dict.fromkeys([None, "", " \t\r\n", *text.MISSING_MARKERS], "")
-    expected |= {"\u00a0\u3000a b\u2028\u0085": "a b", " NA": "NA", "na": "na", "\u200bx": "\u200bx"}
+    expected |= {"\u00a0\u3000a b\u2028\u0085": "a b", " NA": "NA", "na": "na"}
+    expected |= {"\u200bx": "\u200bx"}
     assert_reads(spark, text.clean, expected)
 
 
@@ -89,8 +90,8 @@ def test_timestamp_split(spark):
         "2025-9-4T23:59Z": ("2025-09-04", "11:59 PM"),
         "9/4/1999": ("1999-09-04", "12:00 AM"),
     }
-    unreadable = ["", "18:30", "2025-02-30 9:00", "2025-01-01 24:00", "2025-01-01 13:00 PM", "1/1/1"]
-    expected |= dict.fromkeys(unreadable, (None, None))
+    unreadable = ["", "18:30", "2025-02-30 9:00", "2025-01-01 24:00", "2025-01-01 13:00 PM"]
+    expected |= dict.fromkeys([*unreadable, "1/1/1"], (None, None))
     split = with_split_timestamp(texts(spark, expected), F.col("text"))
     assert {row.text: (row.split_date, row.split_time) for row in split.collect()} == expected
 

@@ -62,7 +62,8 @@ def test_degenerate_regressions(spark, late_mg, sleep, coefficients):
 
 
 @pytest.mark.parametrize(
-    ("dataset", "max_dense_dates"), [("sample_dir", 2000), ("awkward_dir", 2000), ("awkward_dir", 0)]
+    ("dataset", "max_dense_dates"),
+    [("sample_dir", 2000), ("awkward_dir", 2000), ("awkward_dir", 0)],
 )
 def test_adjusted_effect_equals_a_fit_with_dummies(spark, request, dataset, max_dense_dates):
     data_dir = request.getfixturevalue(dataset)
@@ -168,12 +169,10 @@ def test_imputed_exertion_beats_the_mean(spark, sample_dir):
     found = models.rpe_imputation(spark, sample_dir).collect()
     training = "(rpe BETWEEN 1 AND 10 AND day < '2025-03-01') IS TRUE"
     others = sql_rows(f"FROM silver_workout WHERE NOT {training}", sample_dir)
+    roles = {True: "test", False: "impute"}
     assert_rows(
         [row[:4] for row in found],
-        [
-            (row.person_id, row.event_id, "test" if 1 <= (row.rpe or 0) <= 10 else "impute", row.rpe)
-            for row in others
-        ],
+        [(r.person_id, r.event_id, roles[1 <= (r.rpe or 0) <= 10], r.rpe) for r in others],
     )
     mean = matrix(sql_rows(f"FROM silver_workout WHERE {training}", sample_dir), "rpe").mean()
     rpe, predicted = matrix([row for row in found if row.role == "test"], "rpe", "predicted_rpe").T

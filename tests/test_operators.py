@@ -6,8 +6,6 @@ from datetime import datetime, time, timedelta
 from itertools import pairwise
 from random import Random
 
-import pytest
-
 from dayledger.analytics import accounts, caffeine, workouts
 from dayledger.execution import summary_table
 from dayledger.operators.components import connected_components
@@ -122,4 +120,4 @@ def test_residual_caffeine_remembers_doses_for_as_long_as_a_double_can(spark):
             if dose["ts"] < midnight:
                 expected[day] += dose["mg"] * 0.5 ** ((midnight - dose["ts"]) / timedelta(hours=5))
     found = caffeine.residual_at_midnight(frame(spark, SILVER["caffeine"], doses))
-    assert dict(found.select("day", "residual_mg").collect()) == pytest.approx({**expected}, rel=1e-9)
+    assert_rows(found.select("day", "residual_mg"), expected.items())

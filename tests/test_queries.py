@@ -36,7 +36,8 @@ def runs(request, spark, folders):
         plan = physical_plan(result)
         return SimpleNamespace(plan=plan, columns=result.columns, rows=result.collect())
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
