@@ -132,34 +132,40 @@ def _date_spellings(text: Column) -> dict[str, Column]:
     }
 
 
+def _with_first(rows: DataFrame, name: str, spellings: dict[str, Column]) -> DataFrame:
+    """Add the first of the spellings that applies. Each is computed once, in a step of its own."""
+    tried = with_columns_once(rows, **{f"as_{rule}": text for rule, text in spellings.items()})
+    return tried.withColumn(name, _first_reading({rule: F.col(f"as_{rule}") for rule in spellings}))
+
+
 def _read_candidates(unread: DataFrame) -> DataFrame:
     """Add the time of day, the date if it is certain, and both readings of three plain numbers."""
     written, date_text = F.col("written"), F.col("date_text")
     time_cell = F.nullif(_simplify("time_raw"), F.lit(""))
     return (
-        unread.withColumn("written", _simplify("date_raw"))
-        .withColumns(
-            {
-                "date_text": F.regexp_replace(written, _CLOCK_AT_END, ""),
-                "clock_text": F.coalesce(time_cell, F.regexp_extract(written, _CLOCK_AT_END, 1)),
-            }
+        with_columns_once(unread, written=_simplify("date_raw"))
+        .transform(
+            with_columns_once,
+            date_text=F.regexp_replace(written, _CLOCK_AT_END, ""),
+            clock_text=F.coalesce(time_cell, F.regexp_extract(written, _CLOCK_AT_END, 1)),
         )
-        .withColumns(
-            {
-                "date": _first_reading(_date_spellings(date_text)),
-                "time": _first_reading(_time_spellings(F.col("clock_text"))),
-                "day_first": _rewrite(date_text, _THREE_NUMBERS, "$2/$1/$3"),
-                "month_first": _rewrite(date_text, _THREE_NUMBERS, "$1/$2/$3"),
-            }
+        .transform(_with_first, "date", _date_spellings(date_text))
+        .transform(_with_first, "time", _time_spellings(F.col("clock_text")))
+        .transform(
+            with_columns_once,
+            day_first=_rewrite(date_text, _THREE_NUMBERS, "$2/$1/$3"),
+            month_first=_rewrite(date_text, _THREE_NUMBERS, "$1/$2/$3"),
+            minute=parse_either_clock(F.col("time.value")),
         )
-        .withColumns(
-            {
-                "minute": parse_either_clock(F.col("time.value")),
-                "certain": parse_day(F.col("date.value")),
-                "day_first": parse_day(F.col("day_first")),
-                "month_first": parse_day(F.col("month_first")),
-                "separator": F.regexp_extract(date_text, "[ ./-]", 0),
-            }
+        .select(
+            *unread.columns,
+            "date",
+            "time",
+            "minute",
+            parse_day(F.col("date.value")).alias("certain"),
+            parse_day(F.col("day_first")).alias("day_first"),
+            parse_day(F.col("month_first")).alias("month_first"),
+            F.regexp_extract(date_text, "[ ./-]", 0).alias("separator"),
         )
     )
 

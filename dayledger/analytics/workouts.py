@@ -37,7 +37,7 @@ def _minutes_between(start: str, end: str) -> Column:
 def _starts_by_day(workouts: DataFrame) -> DataFrame:
     """One row per person and start time, saying whether it ``opens`` a session.
 
-    Each day is judged on its own, which spreads a busy account over many tasks. A workout that
+    Each day is handled on its own, which spreads a busy account over many tasks. A workout that
     runs past midnight is lent to the next day for that purpose.
     """
     duration = F.col("duration_minutes")

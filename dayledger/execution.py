@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dayledger.session import scratch_folder
+from dayledger.session import scratch_folder, session_defaults
 
 T = TypeVar("T")
 
@@ -25,7 +25,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a cached shuffle keeps all its partitions, however small they are.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dayledger.execution import materialize
 from dayledger.functions.numbers import clamp
 from dayledger.functions.text import folded
+from dayledger.operators.joins import counted_lookup
 from dayledger.schemas import EVENT_KEY
 
 LOWEST_RPE, HIGHEST_RPE = 1, 10
@@ -41,12 +42,11 @@ def impute_rpe(workouts: DataFrame, train_before: date) -> DataFrame:
     rows = workouts.withColumns(_factors() | {"estimate": baseline})
     for factor, shrinkage in _SHRINKAGE.items():
         effect = F.sum(F.col("rpe") - F.col("estimate")) / (F.count("*") + shrinkage)
-        # Stored effects are broadcast if small; if not, Spark can split the join's hot keys.
         effects = materialize(
             rows.where(is_training).groupBy(factor).agg(effect.alias("effect")), f"{factor}-effects"
         )
         rows = (
-            rows.join(effects, factor, "left")
+            counted_lookup(rows, effects, [factor], "event_id", effects.count())
             .withColumn("estimate", F.expr("estimate + coalesce(effect, 0)"))
             .drop("effect")
         )

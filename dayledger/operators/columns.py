@@ -1,7 +1,6 @@
 """Control over how often a costly column is computed."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

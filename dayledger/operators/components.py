@@ -4,35 +4,40 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of edges never grows, and a chain of n nodes takes on the order of log n iterations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dayledger.execution import materialize
-from dayledger.operators.joins import salted_lookup
+from dayledger.operators.joins import counted_lookup
 
 
-def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+def _with_smallest(edges: DataFrame, nodes: int, end: str, other_end: str) -> DataFrame:
+    """Add the ``smallest`` neighbour below each edge's ``end``; null if it has none."""
+    smallest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
+    return counted_lookup(edges, smallest, [end], spread_by=other_end, lookup_count=nodes)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: int) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest neighbour."""
-    joined = salted_lookup(edges, _smallest_neighbours(edges, "low"), ["low"], spread_by="high")
-    return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    joined = _with_smallest(edges, nodes, "low", "high")
+    return joined.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
     """Tie every node, and its other smaller neighbours, to its smallest neighbour."""
-    joined = salted_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], spread_by="low")
-    return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    joined = _with_smallest(edges, nodes, "high", "low")
+    return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
-def _unfinished(edges: DataFrame) -> tuple[bool, bool]:
-    """Whether some node lies between two others, and whether some has two smaller neighbours."""
+def _shape(edges: DataFrame) -> Row:
+    """Count the nodes, those ``chained`` between two others and those ``forked`` to two smaller."""
     ends = edges.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
     degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
-    chained, forked = degrees.selectExpr("any(down > 0 AND up > 0)", "any(down > 1)").first()
-    return bool(chained), bool(forked)
+    return degrees.selectExpr(
+        "count(*) AS nodes",
+        "count_if(down > 0 AND up > 0) AS chained",
+        "count_if(down > 1) AS forked",
+    ).first()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,13 +45,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest nodes themselves are left out. Every step is written to shared scratch space.
     """
-    oriented = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(oriented.distinct(), "links")
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     step = None
     while True:
-        chained, forked = _unfinished(edges)
+        edges = materialize(edges.distinct(), "links")
+        nodes, chained, forked = _shape(edges)
         if not (chained or forked):
             return edges.selectExpr("high AS node", "low AS component")
         # Take turns, but skip a step that would change nothing.
         step = _small_star if forked and (step is _large_star or not chained) else _large_star
-        edges = materialize(step(edges), "links")
+        edges = step(edges, nodes)

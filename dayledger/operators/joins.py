@@ -1,6 +1,6 @@
 """Joins that stay balanced on hot keys, and that broadcast only what has been counted.
 
-Left alone, Spark judges a side by its compressed files, which can understate a table of keys many
+Left alone, Spark sizes a side by its compressed files, which can understate a table of keys many
 times over. So a side that grows with the events is either counted or declared as shuffled.
 """
 
@@ -56,3 +56,12 @@ def salted_lookup(
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*key, "salt").distinct().join(shuffled(lookup), list(key))
     return salted.join(shuffled(copies), [*key, "salt"], "left").drop("salt")
+
+
+def counted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, lookup_count: int
+) -> DataFrame:
+    """Left-join a narrow ``lookup`` of at most ``lookup_count`` rows: by broadcast, or salted."""
+    if lookup_count > BROADCAST_KEY_LIMIT:
+        return salted_lookup(rows, lookup, key, spread_by)
+    return rows.join(F.broadcast(lookup), list(key), "left")

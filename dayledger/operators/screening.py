@@ -60,7 +60,7 @@ def split_caffeine_timestamps(caffeine_log: DataFrame) -> DataFrame:
 
 
 def screen(deliveries: DataFrame) -> DataFrame:
-    """Clean the cells of deliveries, batch or streaming, and judge each row.
+    """Clean the cells of deliveries, batch or streaming, and classify each row.
 
     A rejected file or record gets a ``reason``; an accepted record gets an ``event_id``. Only a
     defect or a blank type or date rejects: unknown types and unreadable values are stored as text,

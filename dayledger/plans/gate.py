@@ -1,4 +1,4 @@
-"""Stage 4: judge the published warehouse."""
+"""Stage 4: check the published warehouse."""
 
 import logging
 from collections.abc import Sequence

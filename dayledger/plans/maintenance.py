@@ -37,7 +37,8 @@ def repair_bronze(warehouse: Warehouse) -> DataFrame:
     """
     original = warehouse.bronze.read()
     warehouse.bronze.replace(
-        original.distinct(), verify=lambda written: verify_each_event_once(original, written)
+        original.distinct().sortWithinPartitions("type"),
+        verify=lambda written: verify_each_event_once(original, written),
     )
     return repeated_events(original)
 

@@ -10,7 +10,7 @@ from dayledger.schemas import DAY_KEY, SILVER
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.warehouse import Warehouse
 
-# Models learn from the days before this one, and are judged on the days from it on.
+# Models learn from the days before this one, and are tested on the days from it on.
 HOLDOUT_START = date(2025, 3, 1)
 
 

@@ -1,5 +1,5 @@
 -- uses: records=unified_records, bronze=screened, staged
-WITH judged AS (
+WITH classed AS (
     SELECT DISTINCT file_id, record_no, reason IS NULL AS accepted, day,
         type IN ('sleep', 'caffeine', 'workout', 'nutrition') AS known,
         time_bucket(INTERVAL 6 HOURS, received_at) - to_hours(unnest([0, 6, 12, 18]))
@@ -9,5 +9,5 @@ WITH judged AS (
 SELECT window_start, count(*) AS records, count(*) FILTER (NOT accepted) AS rejected,
     count(*) FILTER (accepted AND NOT known) AS unknown_type,
     count(*) FILTER (accepted AND known AND day IS NULL) AS unreadable_day
-FROM judged
+FROM classed
 GROUP BY ALL

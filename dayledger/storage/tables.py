@@ -11,7 +11,7 @@ from dayledger.execution import count_rows
 from dayledger.operators.joins import sized, upsert
 from dayledger.schemas import TableSpec
 from dayledger.storage.folder import Folder
-from dayledger.storage.versions import Kind, Version, Versions, check_tag
+from dayledger.storage.versions import Kind, Versions, check_tag
 
 Verifier = Callable[[DataFrame], None]
 

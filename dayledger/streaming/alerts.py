@@ -12,7 +12,7 @@ from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import DAY_KEY, TableSpec
 from dayledger.sources.deliveries import read_deliveries
 from dayledger.storage.warehouse import Warehouse
-from dayledger.streaming.layers import event_stream
+from dayledger.streaming.events import event_stream
 from dayledger.streaming.runner import start
 
 CAFFEINE_BY_MINUTE = TableSpec(
@@ -69,7 +69,7 @@ def start_high_caffeine_alerts(
 ) -> list[StreamingQuery]:
     """Keep a table of the days whose caffeine is over the limit, with the time it went over.
 
-    The stream sums caffeine per minute, so judging a day again takes 1,440 rows at most, however
+    The stream sums caffeine per minute, so checking a day again takes 1,440 rows at most, however
     many entries the account has.
     """
     by_minute = warehouse.keyed_table(CAFFEINE_BY_MINUTE)

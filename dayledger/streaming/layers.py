@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from dayledger.errors import DayledgerError
 from dayledger.execution import cached, run_together
 from dayledger.operators.gold import daily_features
-from dayledger.operators.screening import accepted, rejects, screen
-from dayledger.operators.silver import typed_events, typed_rows
+from dayledger.operators.screening import rejects, screen
+from dayledger.operators.silver import typed_events
 from dayledger.plans.ingest import store_batch
 from dayledger.plans.transform import merge_into_silver
 from dayledger.rules import THRESHOLDS, Thresholds
-from dayledger.schemas import CELLS, EVENT_KEY, EXPORT_FILES, FILE_COLUMNS, TableSpec
+from dayledger.schemas import EXPORT_FILES, FILE_COLUMNS, TableSpec
 from dayledger.sources.deliveries import Logs, read_deliveries
 from dayledger.storage.folder import Folder
 from dayledger.storage.warehouse import Warehouse
+from dayledger.streaming.events import event_stream
 from dayledger.streaming.runner import checkpoint_path, start
 
 # Every file that the CSV stream has seen, usable or not.
@@ -26,13 +27,6 @@ RECEIVED_FILES = TableSpec(
 )
 
 
-def event_stream(screened: DataFrame) -> DataFrame:
-    """The typed events in a stream of screened records, each once however late it is repeated."""
-    # The notes have done their part in the event id and need not be shuffled.
-    values = accepted(screened).select(*EVENT_KEY, *(cell for cell in CELLS if cell != "notes"))
-    return typed_rows(values.dropDuplicates(list(EVENT_KEY)))
-
-
 def start_csv_ingest(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -43,7 +37,7 @@ def start_csv_ingest(
         with cached(screen(read_deliveries(warehouse.spark, texts))) as batch:
             writes = [
                 partial(store_batch, warehouse, batch, batch.count(), tag),
-                partial(received.append, batch.where("NOT is_record"), tag),
+                partial(received.append, batch.where("NOT is_record").hint("rebalance"), tag),
             ]
             run_together(warehouse.spark, writes)
 

@@ -11,6 +11,7 @@ from dayledger.schemas import DOMAINS, TableSpec
 from dayledger.sources.layouts import UNIFIED
 from dayledger.sources.logs import log_deliveries
 from dayledger.storage.warehouse import Warehouse
+from dayledger.streaming.events import drop_repeats
 from dayledger.streaming.runner import start
 
 _PROBLEMS = ("rejected", "unknown_type", "unreadable_day")
@@ -49,7 +50,7 @@ def start_ingest_monitor(
     windows = (
         screen(log_deliveries(unified_log, UNIFIED))
         .select("file_id", "record_no", "received_at", problem.alias("problem"))
-        .dropDuplicates(["file_id", "record_no"])
+        .transform(drop_repeats, ["file_id", "record_no"])
         .groupBy(F.window("received_at", "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("records"),

@@ -1,19 +1,18 @@
 """Starting streams against a warehouse, and waiting for them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dayledger.session import is_local, session_defaults, task_count
 from dayledger.storage.warehouse import Warehouse
 
 # Receives a micro-batch, and a tag that is the same whenever that batch is retried.
 BatchWriter = Callable[[DataFrame, str], object]
 
 # State is never evicted, so it belongs on disk and must be checkpointed by its changes only.
-_STATE_DEFAULTS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,21 +20,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_STARTING = Lock()
 
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of the settings that the session has no opinion on."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Spark never coalesces state partitions, so their number has to suit the cores at hand."""
+    partitions = spark.sparkContext.defaultParallelism if is_local(spark) else task_count(spark)
+    return _STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def checkpoint_path(warehouse: Warehouse, name: str) -> str:
@@ -57,7 +46,7 @@ def start(
         write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with session_defaults(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_tagged)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dayledger.operators import joins
 from dayledger.session import build_session
 from dayledger.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -47,3 +48,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(params=[joins.BROADCAST_KEY_LIMIT, 0], ids=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice: with the joins for small tables, and with those for large ones."""
+    monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", request.param)

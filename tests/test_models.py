@@ -165,7 +165,7 @@ def test_outlook_continues_each_persons_level_and_the_weekly_rhythm(spark):
         assert row.low_minutes <= row.forecast_minutes <= row.high_minutes
 
 
-def test_imputed_exertion_beats_the_mean(spark, sample_dir):
+def test_imputed_exertion_beats_the_mean(spark, sample_dir, either_join):
     found = models.rpe_imputation(spark, sample_dir).collect()
     training = "(rpe BETWEEN 1 AND 10 AND day < '2025-03-01') IS TRUE"
     others = sql_rows(f"FROM silver_workout WHERE NOT {training}", sample_dir)

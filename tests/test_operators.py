@@ -36,7 +36,7 @@ def test_exact_median(spark):
     assert_rows(exact_median(rows, ["g"], "x", "m"), enumerate(map(statistics.median, groups)))
 
 
-def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
+def test_components_of_a_long_chain_a_star_and_a_tangle(spark, either_join):
     random = Random(2)
     links = list(pairwise(random.sample(range(300), 300)))
     links += [(1999, leaf) for leaf in range(1000, 1200)] + [(5000, 5000)]

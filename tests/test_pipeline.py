@@ -7,7 +7,6 @@ import pytest
 from dayledger.analytics import bronze_audit, dashboard
 from dayledger.errors import NoInputError, RunStopped
 from dayledger.functions.times import parse_either_clock
-from dayledger.operators import joins
 from dayledger.operators.gold import daily_features
 from dayledger.operators.silver import stack, typed_events
 from dayledger.plans import publish
@@ -141,9 +140,7 @@ def test_bad_input_is_quarantined_again_by_every_run(spark, warehouse):
     assert_rows(warehouse.quarantine.read().select("reason", *CELLS), expected * 2)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_KEY_LIMIT])
-def test_stored_row_wins_then_first_arrival(spark, warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", broadcast_limit)
+def test_stored_row_wins_then_first_arrival(spark, warehouse, either_join):
     old, new = "sleep,1/1/26,,480,,,\n", "sleep,1/2/26,,480,,,\n"
     ingest(warehouse, uploads(spark, upload("z.csv", UNIFIED + old)))
     later = uploads(
@@ -256,9 +253,7 @@ class TestIncrementalRefresh:
         ]
         return typed_events(frame(spark, BRONZE, bronze))
 
-    @pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_KEY_LIMIT])
-    def test_equals_a_rebuild(self, warehouse, corrections, monkeypatch, broadcast_limit):
-        monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", broadcast_limit)
+    def test_equals_a_rebuild(self, warehouse, corrections, either_join):
         changes = publish.refresh_gold(warehouse, corrections)
         assert_rows(
             changes.selectExpr("day(day)", "action", "sleep_minutes"),

@@ -1,13 +1,15 @@
 """What the core jobs read and shuffle, which decides how they scale."""
 
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 from dayledger.operators import joins
 from dayledger.operators.bronze import first_arrivals, unseen
 from dayledger.operators.screening import accepted, screen
-from dayledger.operators.silver import typed_events
+from dayledger.operators.silver import typed_rows
+from dayledger.plans.ingest import ingest
 from dayledger.queries.inputs import features
 from dayledger.schemas import BRONZE, EXPORT_FILES
 from dayledger.sources.dataset import Dataset
@@ -16,6 +18,16 @@ from tests.builders import frame, upload
 from tests.compare import physical_plan
 
 
+@contextmanager
+def setting(spark, key, value):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_gold_takes_one_shuffle_and_reads_no_text(spark, sample_dir):
     plan = physical_plan(features(spark, sample_dir))
     assert plan.count("Exchange") == 1
@@ -31,9 +43,21 @@ def test_load_shuffles_the_batch_once_and_reads_only_bronzes_keys(spark, sample_
     assert "ReadSchema: struct<person_id:bigint,event_id:string>" in plan
 
 
-def test_typing_one_domain_filters_the_others_in_the_scan(spark, sample_dir):
-    plan = physical_plan(typed_events(Dataset(spark, sample_dir).read(BRONZE), domains=["sleep"]))
-    assert "Not(EqualTo(type,caffeine))" in plan
+def test_typing_one_domain_skips_the_pages_of_the_others(spark, warehouse):
+    log = spark.range(100_000, numPartitions=1).selectExpr(
+        *(f"'' AS {column}" for column in ("source_file", "time_raw", "field2", "field3", "notes")),
+        *(f"id AS {column}" for column in ("file_id", "line_no", "person_id")),
+        "localtimestamp() AS received_at",
+        "if(id % 10 = 0, 'sleep', 'caffeine') AS type",
+        "'1/1/26' AS date_raw",
+        "'400' AS field1",
+    )
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        ingest(warehouse, logs={"unified": log})
+    sleep = typed_rows(warehouse.bronze.read(), domains=["sleep"]).select("day")
+    assert len(sleep.collect()) == 10_000
+    scan = sleep._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() <= 30_000
 
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark):
@@ -47,9 +71,6 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark):
 def test_one_long_file_is_parsed_by_many_tasks(spark):
     text = "date,sleep_minutes\n" + "1/1/26,480\n" * 60_000
     deliveries = read_deliveries(spark, frame(spark, EXPORT_FILES, [upload("sleep.csv", text)]))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         shares = deliveries.groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(count for _, count in shares) < 20_000

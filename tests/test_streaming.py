@@ -12,6 +12,7 @@ from dayledger.schemas import BRONZE, EXPORT_FILES, GOLD, LOGS, QUARANTINE, SILV
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.versions import Versions
 from dayledger.streaming import alerts, layers, monitoring
+from dayledger.streaming.events import thin_copies
 from dayledger.streaming.jobs import STREAMS
 from dayledger.streaming.runner import wait_for
 from tests.awkward import awkward_tables
@@ -35,7 +36,7 @@ JOBS = {
 
 
 def die_after_writing(monkeypatch, table):
-    """Make a job fail once it has published to the table, before Spark records the batch as done."""
+    """Make a job fail once it has published to the table, before Spark marks the batch as done."""
     publish = Versions.publish
 
     def publish_and_die(versions, *args):
@@ -122,6 +123,12 @@ def test_longer_second_sleep_entry_withdraws_a_match(spark, warehouse, tmp_path)
     assert_rows(matches_after("420"), [])
 
 
+def test_a_much_repeated_row_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    thinned = thin_copies(rows, ["k"]).selectExpr("count_if(k = 0)", "count(DISTINCT k)").first()
+    assert thinned == (10, 60_001)
+
+
 def test_feature_stream_refuses_a_gold_table_that_it_did_not_build(spark, warehouse, awkward_dir):
     warehouse.gold.replace(frame(spark, GOLD, []))
     log = Dataset(spark, awkward_dir).stream(LOGS["unified"])
