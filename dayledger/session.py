@@ -1,9 +1,12 @@
 """Starting Spark, and finding a place for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -44,22 +47,35 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this one process, and so see this machine's files."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@cache
+def _folder_until_exit() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="dayledger-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which a cluster must set.
+
+    A single-process session without that setting gets a folder that goes when Python exits.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not is_local(spark):
+        raise DayledgerError("Set spark.checkpoint.dir to a folder that all executors share")
+    return Path(_folder_until_exit().name).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path, under ``spark.checkpoint.dir``, that every executor can reach.
+    """Return an unused path that every executor can reach.
 
     Paths are grouped by application id, so they can be expired once the application has ended.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise DayledgerError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dayledger-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/dayledger/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/dayledger/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def task_count(spark: SparkSession) -> int:
