@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from dayledger.functions.text import trimmed
 from dayledger.llm.frames import lookup, store
 from dayledger.operators.columns import with_columns_once
 from dayledger.operators.joins import shuffled
 
 _URL = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and credentials
+    r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and credentials
     r"(\[[^\]/]*\]|[^\s:/?#]*)[^/?#]*"  # host, then port
-    r"([^\s?#]*)"  # path
+    r"([^?#]*)"  # path
 )
 _CAPTURE = ["page_id", "url", "fetched_at"]
 _LISTING = ["rule", "list_name", "verdict"]
@@ -24,12 +25,12 @@ _LISTING = ["rule", "list_name", "verdict"]
 
 def _host(url: Column) -> Column:
     """In lower case, without credentials, port, outer dots or a leading wildcard."""
-    return F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit(".*"))
+    return F.btrim(F.lower(F.regexp_extract(trimmed(url), _URL, 1)), F.lit(".*"))
 
 
 def _segments(url: Column) -> Column:
     """The path's non-empty segments, percent-decoded if that is possible."""
-    path = F.regexp_extract(url, _URL, 2)
+    path = F.regexp_extract(trimmed(url), _URL, 2)
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.array_remove(F.split(F.coalesce(decoded, path), "/"), "")
 
