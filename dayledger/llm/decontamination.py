@@ -35,6 +35,10 @@ def _phrase() -> Column:
     return F.concat_ws(" ", F.slice("words", "start", "width"))
 
 
+def _hash(phrase: str) -> Column:
+    return F.xxhash64(phrase)
+
+
 def _document_key(docs: DataFrame) -> Column:
     """Tells documents apart even if their ids are null or repeated."""
     return F.concat_ws(":", docs["doc_id"], F.xxhash64(docs["text"]))
@@ -53,9 +57,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each occurrence of a window, and rows with a null ``hit`` to list each document."""
-    listed = windows.selectExpr(
-        "xxhash64(phrase) AS hash", "phrase AS listed", "width AS length", "item_id"
-    )
+    listed = windows.selectExpr("phrase AS listed", "width AS length", "item_id")
+    listed = listed.withColumn("hash", _hash("listed"))
     probes = (
         docs.select(
             _document_key(docs).alias("key"),
@@ -65,7 +68,7 @@ def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, greatest(size(words), 1))) AS start")
         .withColumn("width", F.explode(F.lit(widths)))
         .select("key", "doc_id", F.size("words").alias("n_words"), "start", _phrase().alias("seen"))
-        .withColumn("hash", F.xxhash64("seen"))
+        .withColumn("hash", _hash("seen"))
     )
     probed = probes.join(F.broadcast(listed), "hash", "left").where("seen = listed OR start = 1")
     return probed.selectExpr(
