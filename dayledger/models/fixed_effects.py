@@ -9,9 +9,6 @@ from collections.abc import Callable
 from datetime import date
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +16,6 @@ from dayledger.errors import DayledgerError
 from dayledger.execution import cached, summary_table
 from dayledger.operators.gold import plausible_nights
 
-# Up to this many dates, the system's matrix (32 MB at most) is built in a single pass.
-MAX_DENSE_DATES = 2000
-
 # Both are shares of the variation in late caffeine that is left within people.
 _CONVERGED = 1e-20
 _UNDETERMINED = 1e-10
@@ -33,19 +27,8 @@ def _within_person(value: Column) -> Column:
     return value - F.avg(value).over(Window.partitionBy("person_id"))
 
 
-def _dense_operator(nights: DataFrame, dates: list[date], counts: np.ndarray) -> Operator:
-    """The system as a matrix: nights per date, less the Gram matrix of people's unit calendars."""
-    calendars = nights.groupBy("person_id").agg(
-        F.collect_list(F.col("day").cast("string")).alias("dates")
-    )
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, dates)), "dates", "logged")
-    unit = Normalizer(inputCol="logged", outputCol="unit").transform(encoder.transform(calendars))
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(unit.select("unit")), numCols=len(dates))
-    return (np.diag(counts) - rows.computeGramianMatrix().toArray()).dot
-
-
-def _matrix_free_operator(nights: DataFrame, dates: list[date]) -> Operator:
-    """The same system for any number of dates, at one pass over the nights per product."""
+def _date_system(nights: DataFrame, dates: list[date]) -> Operator:
+    """The system as an operator. It holds no matrix: each product is a pass over the nights."""
 
     def apply(terms: np.ndarray) -> np.ndarray:
         rows = list(zip(dates, terms.tolist(), strict=True))
@@ -78,7 +61,7 @@ def _solve(apply: Operator, target: np.ndarray, scale: np.ndarray, tolerance: fl
     raise DayledgerError("The date terms did not converge")
 
 
-def _adjusted_effect(nights: DataFrame, max_dense_dates: int) -> float | None:
+def _adjusted_effect(nights: DataFrame) -> float | None:
     per_date = nights.groupBy("day").agg(
         *map(F.expr, ("count(*)", "sum(x)", "sum(y)", "sum(x * x)", "sum(x * y)"))
     )
@@ -87,18 +70,14 @@ def _adjusted_effect(nights: DataFrame, max_dense_dates: int) -> float | None:
     counts, x, y, xx, xy = np.array([row[1:] for row in found], dtype=float).reshape(-1, 5).T
     if not xx.any():
         return None
-    if len(dates) <= max_dense_dates:
-        system = _dense_operator(nights, dates, counts)
-    else:
-        system = _matrix_free_operator(nights, dates)
-    date_terms = _solve(system, x, counts, _CONVERGED * xx.sum())
+    date_terms = _solve(_date_system(nights, dates), x, counts, _CONVERGED * xx.sum())
     unexplained = xx.sum() - date_terms @ x
     if unexplained <= _UNDETERMINED * xx.sum():
         return None
     return float((xy.sum() - date_terms @ y) / unexplained)
 
 
-def late_caffeine_effect(features: DataFrame, max_dense_dates: int = MAX_DENSE_DATES) -> DataFrame:
+def late_caffeine_effect(features: DataFrame) -> DataFrame:
     """One row: how sleep differs on late-caffeine days, raw and adjusted for person and date.
 
     Either figure is null if the data do not determine it.
@@ -117,7 +96,7 @@ def late_caffeine_effect(features: DataFrame, max_dense_dates: int = MAX_DENSE_D
             "count(DISTINCT person_id)",
             "avg(sleep_minutes) FILTER (WHERE late) - avg(sleep_minutes) FILTER (WHERE NOT late)",
         ).first()
-        effect = _adjusted_effect(nights, max_dense_dates)
+        effect = _adjusted_effect(nights)
     return summary_table(
         features.sparkSession,
         [(*overview, effect)],
