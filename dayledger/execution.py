@@ -22,6 +22,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of very few splits out to all cores, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
@@ -53,9 +59,15 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, which the write counts as it goes."""
+    counted, count = counting(rows)
+    return materialize(counted, purpose), count()
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once; wait for all, then raise the first failure."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
@@ -73,9 +85,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
-
-
-def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count several tables with one action."""
-    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.operators.joins import shuffled
+from dayledger.operators import joins
 from dayledger.schemas import ARRIVAL_ORDER, BRONZE, CELLS, EVENT_KEY, EVENT_SORT_KEY
 
 
@@ -20,7 +20,18 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The events whose key is not stored yet. Only the key columns of ``stored`` are read."""
     keys = stored.select(*EVENT_SORT_KEY).distinct()
-    return events.join(shuffled(keys), keys.columns, "left_anti").select(events.columns)
+    return events.join(joins.shuffled(keys), keys.columns, "left_anti").select(events.columns)
+
+
+def new_events(records: DataFrame, record_count: int, stored: DataFrame) -> DataFrame:
+    """A Bronze row for each event that accepted ``records`` carry and ``stored`` lacks.
+
+    Spark cannot broadcast the left side of an anti join. So a small batch is broadcast in a semi
+    join first, which finds the stored keys that matter without shuffling the others.
+    """
+    if record_count <= joins.BROADCAST_KEY_LIMIT:
+        stored = joins.matching(stored, records.select(*EVENT_KEY), record_count)
+    return unseen(first_arrivals(records), stored)
 
 
 def repeated_events(bronze: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions.numbers import total
 from dayledger.functions.times import decimal_hour
-from dayledger.operators.joins import shuffled, sized
+from dayledger.operators.joins import matching, shuffled
 from dayledger.rules import EXPECTED_RANGES, THRESHOLDS, ExpectedRange, Thresholds
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 
@@ -102,8 +102,7 @@ def plausible_nights(features: DataFrame) -> DataFrame:
 
 def touched_days(stored: DataFrame, updates: DataFrame, update_count: int) -> DataFrame:
     """The days that updated events belong to, and the days that their stored versions had."""
-    keys = updates.select("type", *EVENT_KEY)
-    overwritten = stored.join(sized(keys, update_count), keys.columns, "left_semi")
+    overwritten = matching(stored, updates.select("type", *EVENT_KEY), update_count)
     return updates.select(*DAY_KEY).unionByName(overwritten.select(*DAY_KEY)).distinct()
 
 

@@ -33,15 +33,9 @@ def upsert(
     return stored.join(keys, list(key), "left_anti").unionByName(updates)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Drop, during the scan, rows that match none of at most ``key_count`` keys.
-
-    This spares a large table the shuffle when only a small batch is looked up in it. With too many
-    keys to broadcast, all rows come back, so the caller must still join on the keys.
-    """
-    if key_count > BROADCAST_KEY_LIMIT:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match one of at most ``key_count`` keys."""
+    return rows.join(sized(keys, key_count), keys.columns, "left_semi")
 
 
 def salted_lookup(

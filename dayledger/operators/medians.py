@@ -21,17 +21,20 @@ def _holds_middle(rows: str, through: str) -> Column:
     return F.expr(f"{through} >= (n + 1) DIV 2 AND {through} - {rows} <= n DIV 2")
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, weight: str | None = None
+) -> DataFrame:
     """Per group, the median of the non-null values; for an even count, the mean of the middle two.
 
     Spark's ``median`` gathers all distinct values of a group in one task. Here equal values are
     counted first, counts per narrow band locate the middle, and only that band is sorted. Groups
-    without a value are absent. The columns in ``by`` must not be null.
+    without a value are absent. The columns in ``by`` must not be null. If rows have been
+    aggregated already, ``weight`` names the number that each stands for.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count("*").alias("equal_rows"))
+        .agg(F.sum(weight or F.lit(1)).alias("equal_rows"))
         .withColumn("band", _band(F.col(value)))
     )
     group = Window.partitionBy(*by)

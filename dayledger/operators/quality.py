@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.execution import union_all
+from dayledger.execution import materialize_counted, union_all
 from dayledger.functions.numbers import total
 from dayledger.operators.gold import is_outside
+from dayledger.operators.joins import sized
 from dayledger.rules import EXPECTED_RANGES, ExpectedRange
 from dayledger.schemas import DAY_KEY, EVENT_KEY, FLAGS
 
@@ -83,33 +84,37 @@ def verdict_per_person(
 def range_violations(
     silver: Mapping[str, DataFrame], ranges: Sequence[ExpectedRange] = EXPECTED_RANGES
 ) -> DataFrame:
-    """The days outside a range, each with its most extreme entry on that side as the suspect."""
+    """The days outside a range, each with its most extreme entry on that side as the suspect.
 
-    def violations(expected: ExpectedRange) -> DataFrame:
-        entries = silver[expected.domain]
-        amount = F.col(expected.measure).cast("double")
-
-        def first_by(order: Column) -> Column:
-            entry = F.struct(order.alias("order"), "event_id")
-            return F.min(F.when(amount.isNotNull(), entry))["event_id"]
+    The failing days are found from the amounts alone. Only their entries are then compared by id.
+    """
 
-        days = entries.groupBy(*DAY_KEY).agg(
-            F.call_function(expected.aggregate, amount).alias("daily_value"),
-            F.count("*").alias("entries"),
-            first_by(amount).alias("least"),
-            first_by(-amount).alias("greatest"),
-        )
-        is_below = F.col("daily_value") < expected.low
-        return days.where(is_outside(F.col("daily_value"), expected)).select(
+    def entries(expected: ExpectedRange) -> DataFrame:
+        return silver[expected.domain].selectExpr(
             *DAY_KEY,
-            F.lit(expected.check).alias("check_name"),
-            "daily_value",
-            F.when(is_below, "below").otherwise("above").alias("side"),
-            "entries",
-            F.when(is_below, F.col("least")).otherwise(F.col("greatest")).alias("suspect_event_id"),
+            f"'{expected.check}' AS check_name",
+            f"double({expected.measure}) AS amount",
+            "event_id",
         )
 
-    return union_all(violations(expected) for expected in ranges)
+    def failing_days(expected: ExpectedRange) -> DataFrame:
+        value = F.call_function(expected.aggregate, F.col("amount"))
+        is_below = value < expected.low
+        days = entries(expected).groupBy(*DAY_KEY, "check_name")
+        return days.agg(
+            value.alias("daily_value"),
+            F.when(is_below, "below").otherwise("above").alias("side"),
+            F.count("*").alias("entries"),
+            F.when(is_below, F.min("amount")).otherwise(F.max("amount")).alias("amount"),
+        ).where(is_outside(F.col("daily_value"), expected))
+
+    failing, count = materialize_counted(union_all(map(failing_days, ranges)), "failing-days")
+    return (
+        union_all(map(entries, ranges))
+        .join(sized(failing, count), [*DAY_KEY, "check_name", "amount"])
+        .groupBy(failing.drop("amount").columns)
+        .agg(F.min("event_id").alias("suspect_event_id"))
+    )
 
 
 def export_invariants(export: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from dayledger.functions.text import blank_if_missing, clean, event_hash, folded, trimmed
 from dayledger.functions.times import format_12_hour_clock, parse_day, parse_either_clock
 from dayledger.operators.columns import with_columns_once
+from dayledger.operators.free_form import with_free_form_timestamp
+from dayledger.rules import Spellings
 from dayledger.schemas import CELLS, QUARANTINE
 from dayledger.sources.layouts import UNIFIED
 
@@ -45,6 +47,16 @@ def with_split_timestamp(rows: DataFrame, timestamp: Column) -> DataFrame:
     )
 
 
+def _with_split_free_form(rows: DataFrame, timestamp: Column) -> DataFrame:
+    """The same for a timestamp in free form."""
+    minute = F.when(F.col("free_day").isNotNull(), F.coalesce("free_minute", F.lit(0)))
+    return with_free_form_timestamp(rows, timestamp).select(
+        *rows.columns,
+        F.col("free_day").cast("string").alias("split_date"),
+        format_12_hour_clock(minute).alias("split_time"),
+    )
+
+
 def split_caffeine_timestamps(caffeine_log: DataFrame) -> DataFrame:
     """How each record's timestamp is stored, and whether it could be ``parsed``."""
     records = caffeine_log.select("file_id", "line_no", "person_id", "timestamp_raw").distinct()
@@ -59,7 +71,7 @@ def split_caffeine_timestamps(caffeine_log: DataFrame) -> DataFrame:
     )
 
 
-def screen(deliveries: DataFrame) -> DataFrame:
+def screen(deliveries: DataFrame, spellings: Spellings = Spellings.FIXED) -> DataFrame:
     """Clean the cells of deliveries, batch or streaming, and classify each row.
 
     A rejected file or record gets a ``reason``; an accepted record gets an ``event_id``. Only a
@@ -76,8 +88,9 @@ def screen(deliveries: DataFrame) -> DataFrame:
         .withColumn("as_typed", F.when(keeps_spelling, F.struct(*CELLS)))
         .withColumns({cell: trimmed(cell) for cell in CELLS} | {"type": folded("type")})
     )
+    split = _with_split_free_form if spellings is Spellings.FREE_FORM else with_split_timestamp
     return (
-        with_split_timestamp(cleaned, F.expr("if(layout = 'caffeine', date_raw, NULL)"))
+        split(cleaned, F.expr("if(layout = 'caffeine', date_raw, NULL)"))
         .withColumns(
             {
                 "date_raw": F.coalesce("split_date", "date_raw"),

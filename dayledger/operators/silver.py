@@ -5,20 +5,20 @@ the columns of the other domains are null. In this shape the domains share one s
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.execution import union_all
 from dayledger.functions.numbers import parse_number, to_whole_number
-from dayledger.functions.text import folded
-from dayledger.functions.times import at_minute, parse_12_hour_clock, parse_day
+from dayledger.functions.text import folded, trimmed
+from dayledger.functions.times import at_minute, parse_12_hour_clock, parse_day, parse_either_clock
 from dayledger.operators.columns import with_columns_once
+from dayledger.operators.free_form import with_free_form_time, with_free_form_timestamp
+from dayledger.rules import Spellings
 from dayledger.schemas import DOMAINS, EVENT_SORT_KEY, SILVER
 
-ClockParser = Callable[[Column], Column]
-
 # For each domain, its numeric Silver columns and the Bronze cell that each is read from.
 MEASURES = {
     "sleep": {"time_in_bed_minutes": "field1"},
@@ -33,14 +33,30 @@ LABELS = {"caffeine": {"source": "field2"}, "workout": {"workout_type": "field1"
 _EVENT_TYPES = {column: kind for spec in SILVER.values() for column, kind in spec.types.items()}
 
 
-def stage(bronze: DataFrame, clock: ClockParser = parse_12_hour_clock) -> DataFrame:
+def _with_free_form_fallback(parsed: DataFrame) -> DataFrame:
+    """Fill an unread ``day`` or ``minute``. A blank time cell defers to a time in the date cell."""
+    deferred = F.when(trimmed("time_raw") == "", F.col("free_minute"))
+    return (
+        with_free_form_time(parsed, F.expr("if(minute IS NULL, time_raw, NULL)"))
+        .withColumn("minute", F.coalesce("minute", "free_minute"))
+        .transform(with_free_form_timestamp, F.expr("if(day IS NULL, date_raw, NULL)"))
+        .withColumn("day", F.coalesce("day", "free_day"))
+        .withColumn("minute", F.coalesce("minute", deferred))
+        .select(parsed.columns)
+    )
+
+
+def stage(bronze: DataFrame, spellings: Spellings = Spellings.FIXED) -> DataFrame:
     """Fold ``type`` and add ``day`` and ``ts``, null where unreadable. Every row stays."""
+    clock = parse_12_hour_clock if spellings is Spellings.FIXED else parse_either_clock
     parsed = with_columns_once(
         bronze,
         type=folded("type"),
         day=parse_day(F.col("date_raw")),
         minute=clock(F.col("time_raw")),
     )
+    if spellings is Spellings.FREE_FORM:
+        parsed = _with_free_form_fallback(parsed)
     return parsed.withColumn("ts", at_minute(F.col("day"), F.col("minute"))).drop("minute")
 
 
@@ -63,7 +79,7 @@ def with_values(staged: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFram
 
 
 def typed_rows(
-    bronze: DataFrame, clock: ClockParser = parse_12_hour_clock, domains: Sequence[str] = DOMAINS
+    bronze: DataFrame, spellings: Spellings = Spellings.FIXED, domains: Sequence[str] = DOMAINS
 ) -> DataFrame:
     """The staged rows of the given domains that have a readable day. Works on streams too.
 
@@ -73,7 +89,7 @@ def typed_rows(
     if not_others := [f"type != '{other}'" for other in DOMAINS if other not in domains]:
         bronze = bronze.where(" AND ".join(not_others))
     is_typed = F.col("type").isin(*domains) & F.col("day").isNotNull()
-    return with_values(stage(bronze, clock).where(is_typed), domains)
+    return with_values(stage(bronze, spellings).where(is_typed), domains)
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -82,11 +98,11 @@ def once_each(rows: DataFrame) -> DataFrame:
 
 
 def typed_events(
-    bronze: DataFrame, clock: ClockParser = parse_12_hour_clock, domains: Sequence[str] = DOMAINS
+    bronze: DataFrame, spellings: Spellings = Spellings.FIXED, domains: Sequence[str] = DOMAINS
 ) -> DataFrame:
     """The events in Bronze rows, each once however often it is stored."""
     columns = dict.fromkeys(column for domain in domains for column in SILVER[domain].columns)
-    return once_each(typed_rows(bronze, clock, domains).selectExpr("type", *columns))
+    return once_each(typed_rows(bronze, spellings, domains).selectExpr("type", *columns))
 
 
 def domain_rows(events: DataFrame, domain: str) -> DataFrame:

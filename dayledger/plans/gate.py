@@ -76,7 +76,7 @@ def check_quality(
         [
             gold_violations(warehouse.gold.read(), ranges).first,
             bronze_violations(warehouse.bronze.read()).first,
-            warehouse.quarantine.read().count,
+            warehouse.quarantine.row_count,
         ],
     )
     verdict = Verdict(

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.errors import NoInputError
-from dayledger.execution import cached, count_rows, run_together
-from dayledger.operators.bronze import first_arrivals, unseen
-from dayledger.operators.joins import prefilter
+from dayledger.execution import cached, run_together, spread
+from dayledger.functions.numbers import total
+from dayledger.operators.bronze import new_events
 from dayledger.operators.screening import accepted, rejects, screen
-from dayledger.schemas import EVENT_KEY
+from dayledger.rules import Spellings
 from dayledger.sources.deliveries import Exports, Logs, read_deliveries
 from dayledger.sources.layouts import IGNORED, renamed_layout_of
+from dayledger.storage.months import event_month
+from dayledger.storage.tables import Appended
 from dayledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,27 +39,43 @@ class IngestResult:
     new_events: DataFrame
 
 
-def append_new_events(
-    warehouse: Warehouse, batch: DataFrame, batch_rows: int, tag: str | None = None
-) -> DataFrame:
-    """Append the events of a screened batch that Bronze lacks, and return them as stored."""
-    records = accepted(batch)
-    stored = prefilter(warehouse.bronze.read(), records.select(*EVENT_KEY), batch_rows)
-    new_events = unseen(first_arrivals(records), stored)
-    # Sorted by type, a file yields one domain's events without the others' pages being read.
-    return warehouse.bronze.append(new_events.sortWithinPartitions("type"), tag)
+class Extent(NamedTuple):
+    """How large a batch is and which months it touches, of which the calendar has only so many."""
+
+    files: int
+    records: int
+    months: list[int]
+
+
+def extent_of(batch: DataFrame) -> Extent:
+    file = ["file_id", "person_id", "source_file", "layout"]
+    pieces = batch.groupBy(*file, event_month().alias("month"))
+    figures = pieces.agg(F.count_if("is_record").alias("records")).agg(
+        F.count_distinct(F.when(F.col("layout") != IGNORED, F.struct(*file))),
+        total("records"),
+        F.collect_set("month"),
+    )
+    return Extent(*figures.first())
+
+
+def append_new_events(warehouse: Warehouse, batch: DataFrame, extent: Extent) -> Appended:
+    """Append the events of a screened batch that Bronze lacks. Only its months are looked up."""
+    stored = warehouse.bronze.read(extent.months)
+    return warehouse.bronze.append(new_events(accepted(batch), extent.records, stored))
 
 
 def store_batch(
-    warehouse: Warehouse, batch: DataFrame, batch_rows: int, tag: str | None = None
-) -> list[DataFrame]:
-    """Write a screened, cached batch; return the rows added to Bronze and to the quarantine."""
+    warehouse: Warehouse, batch: DataFrame, extent: Extent, tag: str | None = None
+) -> list[Appended]:
+    """Write a screened, cached batch; return what was added to Bronze and to the quarantine.
+
+    A retry under the same ``tag`` adds only what is still missing, even if the batch has grown.
+    """
     return run_together(
         warehouse.spark,
         [
-            lambda: append_new_events(warehouse, batch, batch_rows, tag),
-            # Rejects are thinly scattered, and would otherwise make a tiny file per task.
-            lambda: warehouse.quarantine.append(rejects(batch).hint("rebalance"), tag),
+            lambda: append_new_events(warehouse, batch, extent),
+            lambda: warehouse.quarantine.append_missing(rejects(batch), tag),
         ],
     )
 
@@ -69,31 +87,33 @@ def ingest(
     *,
     run_id: str | None = None,
     allow_empty: bool = False,
+    spellings: Spellings = Spellings.FIXED,
 ) -> IngestResult:
     """Load CSV ``exports`` (folders or tables of file texts) and ``logs`` (tables by layout).
 
     Bad files and records go to the quarantine and never fail the run. Finding no CSV file does,
     unless there are logs or ``allow_empty`` is set. Loading the same input again adds no event. It
-    does log the rejects again, except under the same ``run_id``, which marks it as a retry.
+    does log the rejects again, except those already logged under the same ``run_id``.
     """
-    is_counted = F.col("layout") != IGNORED
-    file = F.when(is_counted, F.struct("file_id", "person_id", "source_file", "layout"))
-    with cached(screen(read_deliveries(warehouse.spark, exports, logs))) as batch:
-        files, records = batch.agg(F.count_distinct(file), F.count_if("is_record")).first()
-        if not (files or logs or allow_empty):
+    logs = {layout: spread(rows) for layout, rows in (logs or {}).items()}
+    with cached(screen(read_deliveries(warehouse.spark, exports, logs), spellings)) as batch:
+        extent, events_before, rejects_before = run_together(
+            warehouse.spark,
+            [lambda: extent_of(batch), warehouse.bronze.row_count, warehouse.quarantine.row_count],
+        )
+        if not (extent.files or logs or allow_empty):
             raise NoInputError("No CSV files found: exports must be named *.csv")
-        new_events, new_rejects = store_batch(warehouse, batch, records, run_id)
-    written = count_rows(
-        {
-            "rows_inserted_new": new_events,
-            "raw_events_total": warehouse.bronze.read(),
-            "rows_quarantined_this_run": new_rejects,
-            "dead_rows_total": warehouse.quarantine.read(),
-        }
+        events, rejected = store_batch(warehouse, batch, extent, run_id)
+    counts = IngestCounts(
+        files=extent.files,
+        normalized_rows_read=extent.records,
+        rows_inserted_new=events.row_count,
+        raw_events_total=events_before + events.row_count,
+        rows_quarantined_this_run=rejected.row_count,
+        dead_rows_total=rejects_before + rejected.row_count,
     )
-    counts = IngestCounts(files=files, normalized_rows_read=records, **written)
     log.info("ingest: %s", counts)
-    return IngestResult(counts, new_events)
+    return IngestResult(counts, events.rows)
 
 
 def replay_renamed_files(warehouse: Warehouse, exports: Exports) -> DataFrame:
@@ -103,4 +123,4 @@ def replay_renamed_files(warehouse: Warehouse, exports: Exports) -> DataFrame:
     """
     deliveries = read_deliveries(warehouse.spark, exports, router=renamed_layout_of)
     with cached(accepted(screen(deliveries))) as batch:
-        return append_new_events(warehouse, batch, batch.count())
+        return append_new_events(warehouse, batch, extent_of(batch)).rows

@@ -1,10 +1,12 @@
 """Jobs that look after a warehouse between loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.errors import QualityError
-from dayledger.execution import union_all
+from dayledger.execution import run_together, union_all
 from dayledger.operators.bloom import KEY_FILTER, build_key_filter
 from dayledger.operators.bronze import repeated_events
 from dayledger.schemas import EVENT_KEY
@@ -36,13 +38,21 @@ def repair_bronze(warehouse: Warehouse) -> DataFrame:
     The rewritten table is verified before it replaces the old one.
     """
     original = warehouse.bronze.read()
-    warehouse.bronze.replace(
-        original.distinct().sortWithinPartitions("type"),
-        verify=lambda written: verify_each_event_once(original, written),
-    )
+    warehouse.bronze.replace(original.distinct(), verify=partial(verify_each_event_once, original))
     return repeated_events(original)
 
 
+def tidy(warehouse: Warehouse, free: bool = False) -> list[str]:
+    """Merge the pieces of every table, changing no row; return the folders no longer needed.
+
+    With ``free``, those that this process wrote are removed instead of returned. Each table
+    changes in one step, and events keep the number of their load, so nothing is lost by a stop or
+    by tidying before a catch-up.
+    """
+    run_together(warehouse.spark, [table.compact for table in warehouse.all_tables()])
+    return warehouse.free_superseded() if free else warehouse.superseded()
+
+
 def store_key_filter(warehouse: Warehouse) -> DataFrame:
     """Store a Bloom filter of Bronze's present keys, some three bytes for each; return it."""
     bronze = warehouse.bronze.read()

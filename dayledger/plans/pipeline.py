@@ -4,17 +4,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from dayledger.errors import RunStopped
-from dayledger.functions.times import parse_12_hour_clock
-from dayledger.operators.silver import ClockParser, typed_events
+from dayledger.operators.silver import typed_events
 from dayledger.plans.gate import Verdict, check_quality
 from dayledger.plans.ingest import IngestCounts, ingest
-from dayledger.plans.publish import Publication, publish, rebuild_gold, refresh_gold
+from dayledger.plans.publish import Publication, export_gold, publish, rebuild_gold, refresh_gold
 from dayledger.plans.transform import transform
-from dayledger.rules import THRESHOLDS, Thresholds
+from dayledger.rules import THRESHOLDS, Spellings, Thresholds
 from dayledger.schemas import BRONZE, GOLD
 from dayledger.sources.deliveries import Exports, Logs
 from dayledger.storage.folder import Folder
 from dayledger.storage.tables import UpsertCounts
+from dayledger.storage.versions import Journal
 from dayledger.storage.warehouse import Warehouse
 
 
@@ -28,18 +28,9 @@ class RunReport:
     verdict: Verdict
 
 
-def _progress(warehouse: Warehouse) -> Folder:
-    """Holds an empty file for each Bronze version that has reached both Silver and Gold."""
-    return Folder(warehouse.spark, warehouse.path("carried_bronze_versions"))
-
-
-def _last_carried(warehouse: Warehouse) -> int | None:
-    return max((int(name) for name in _progress(warehouse).names() if name.isdigit()), default=None)
-
-
-def _mark_carried(warehouse: Warehouse, version: int) -> None:
-    if version != _last_carried(warehouse):
-        _progress(warehouse).create_file(str(version))
+def _progress(warehouse: Warehouse) -> Journal:
+    """Names the latest ``load`` of Bronze that has reached both Silver and Gold."""
+    return Journal(Folder(warehouse.spark, warehouse.path("carried_loads")))
 
 
 def run_all(
@@ -48,7 +39,8 @@ def run_all(
     logs: Logs | None = None,
     *,
     run_id: str | None = None,
-    clock: ClockParser = parse_12_hour_clock,
+    allow_empty: bool = False,
+    spellings: Spellings = Spellings.FIXED,
     thresholds: Thresholds = THRESHOLDS,
     should_stop: Callable[[str], bool] | None = None,
 ) -> RunReport:
@@ -67,31 +59,50 @@ def run_all(
             raise RunStopped(f"Stopped before writing {table}")
 
     before_write(BRONZE.name)
-    loaded = ingest(warehouse, exports, logs, run_id=run_id)
+    loaded = ingest(
+        warehouse, exports, logs, run_id=run_id, allow_empty=allow_empty, spellings=spellings
+    )
     bronze_version = warehouse.bronze.version()
-    typed = transform(warehouse, clock, before_write)
+    typed = transform(warehouse, spellings, before_write)
     before_write(GOLD.name)
     published = publish(warehouse, thresholds)
-    _mark_carried(warehouse, bronze_version)
+    _progress(warehouse).add({"load": bronze_version})
     return RunReport(loaded.counts, typed, published, check_quality(warehouse))
 
 
-def catch_up(
+def carry_new_events(
     warehouse: Warehouse,
-    clock: ClockParser = parse_12_hour_clock,
+    spellings: Spellings = Spellings.FIXED,
     thresholds: Thresholds = THRESHOLDS,
+    days_can_move: bool = True,
 ) -> None:
     """Bring Silver and Gold up to date with the events loaded since they last were.
 
-    This is the cheap companion of :func:`ingest` for frequent loads: it types only the new events
-    and writes only their days. The first call on a warehouse does the full work instead. A changed
-    ``clock`` or ``thresholds`` needs :func:`run_all`, which also renews the export.
+    Only the new events are typed and only their days written (see :func:`refresh_gold`). The first
+    call on a warehouse does the full work instead. Changed rules need :func:`run_all`.
     """
-    carried, latest = _last_carried(warehouse), warehouse.bronze.version()
+    progress = _progress(warehouse)
+    carried, latest = progress.last().get("load"), warehouse.bronze.version()
+    if carried == latest:
+        return
     if carried is None:
-        transform(warehouse, clock)
+        transform(warehouse, spellings)
         rebuild_gold(warehouse, thresholds)
-    elif latest > carried:
-        events = typed_events(warehouse.bronze.appended(after=carried), clock)
-        refresh_gold(warehouse, events, thresholds)
-    _mark_carried(warehouse, latest)
+    else:
+        events = typed_events(warehouse.bronze.appended(after=carried), spellings)
+        refresh_gold(warehouse, events, thresholds, days_can_move)
+    progress.add({"load": latest})
+
+
+def catch_up(
+    warehouse: Warehouse,
+    spellings: Spellings = Spellings.FIXED,
+    thresholds: Thresholds = THRESHOLDS,
+) -> Verdict:
+    """After :func:`ingest`, reach the outcome of a full run without retyping or rebuilding.
+
+    The new events are carried into Silver and Gold, the export is renewed and the gate is run.
+    """
+    carry_new_events(warehouse, spellings, thresholds)
+    export_gold(warehouse)
+    return check_quality(warehouse)

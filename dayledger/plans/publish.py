@@ -3,16 +3,17 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dayledger.execution import materialize, run_together
+from dayledger.execution import materialize, materialize_counted
 from dayledger.operators.gold import daily_features, gold_changes, touched_days
-from dayledger.operators.joins import prefilter, upsert
+from dayledger.operators.joins import matching, upsert
 from dayledger.operators.silver import stack
 from dayledger.plans.transform import merge_into_silver
 from dayledger.rules import THRESHOLDS, Thresholds
-from dayledger.schemas import EVENT_KEY
+from dayledger.schemas import DAY_KEY, EVENT_KEY
+from dayledger.storage.months import month_of
 from dayledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,31 +29,47 @@ def rebuild_gold(warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS) -> D
     return warehouse.gold.replace(daily_features(stack(warehouse.read_silver()), thresholds))
 
 
-def publish(warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS) -> Publication:
-    """Rebuild Gold and replace its CSV export."""
-    gold = rebuild_gold(warehouse, thresholds)
-    outcome = run_together(warehouse.spark, [gold.count, lambda: warehouse.export.write(gold)])
-    publication = Publication(*outcome)
+def export_gold(warehouse: Warehouse) -> Publication:
+    """Replace the CSV export with Gold as it is stored."""
+    path = warehouse.export.write(warehouse.gold.read())
+    publication = Publication(warehouse.gold.row_count(), path)
     log.info("publish: %s", publication)
     return publication
 
 
+def publish(warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS) -> Publication:
+    """Rebuild Gold and replace its CSV export."""
+    rebuild_gold(warehouse, thresholds)
+    return export_gold(warehouse)
+
+
 def refresh_gold(
-    warehouse: Warehouse, updates: DataFrame, thresholds: Thresholds = THRESHOLDS
+    warehouse: Warehouse,
+    updates: DataFrame,
+    thresholds: Thresholds = THRESHOLDS,
+    days_can_move: bool = True,
 ) -> DataFrame:
     """Carry new, late or corrected typed events into Silver and Gold; return Gold's changes.
 
-    Only the touched days are written. Provided Gold matched Silver before, the outcome is that of
-    a full rebuild. The CSV export is not renewed.
+    Whatever their number, only the touched months are read and only the touched days aggregated
+    and written. Provided Gold matched Silver before, the outcome is that of a full rebuild. The CSV
+    export is not renewed.
+
+    Finding the days that corrected events leave takes one pass over all of Silver's keys. A caller
+    who knows that no stored row changes its day can spare it with ``days_can_move``.
     """
-    stored, updates = stack(warehouse.read_silver()), materialize(updates, "updates")
-    update_count = updates.count()
-    touched = materialize(touched_days(stored, updates, update_count), "touched-days")
-    # An event touches its own day and at most one other.
-    max_days = 2 * update_count
-    nearby = prefilter(stored, touched, max_days)
+    updates, update_count = materialize_counted(updates, "updates")
+    if days_can_move:
+        touched = touched_days(stack(warehouse.read_silver()), updates, update_count)
+    else:
+        touched = updates.select(*DAY_KEY).distinct()
+    calendar = Observation()
+    touched = touched.observe(calendar, F.collect_set(month_of()).alias("months"))
+    touched, day_count = materialize_counted(touched, "touched-days")
+    months = calendar.get["months"]
+    nearby = matching(stack(warehouse.read_silver(months)), touched, day_count)
     new = daily_features(upsert(nearby, updates, ["type", *EVENT_KEY], update_count), thresholds)
-    old = prefilter(warehouse.gold.read(), touched, max_days)
+    old = matching(warehouse.gold.read(months), touched, day_count)
     changes = materialize(gold_changes(touched, old, new), "gold-changes")
     # Gold goes first: once Silver is updated, a rerun could not tell which days events have left.
     warehouse.gold.merge(changes, delete_where=F.col("action") == "delete")

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dayledger.execution import run_together
-from dayledger.functions.times import parse_12_hour_clock
-from dayledger.operators.silver import ClockParser, domain_rows, typed_events
+from dayledger.operators.silver import domain_rows, typed_events
+from dayledger.rules import Spellings
 from dayledger.schemas import DOMAINS, SILVER
 from dayledger.storage.tables import UpsertCounts
 from dayledger.storage.warehouse import Warehouse
@@ -17,14 +17,14 @@ log = logging.getLogger(__name__)
 
 
 def transform_domain(
-    warehouse: Warehouse, domain: str, clock: ClockParser = parse_12_hour_clock
+    warehouse: Warehouse, domain: str, spellings: Spellings = Spellings.FIXED
 ) -> UpsertCounts:
     """Upsert all of Bronze's events of one domain into its Silver table, creating it if absent.
 
     Bronze wins on a shared key, so a changed parsing rule reaches old events. Silver rows whose
     Bronze rows were archived stay.
     """
-    events = typed_events(warehouse.bronze.read(), clock, [domain])
+    events = typed_events(warehouse.bronze.read(), spellings, [domain])
     counts = warehouse.silver[domain].rewrite_with(events)
     log.info("transform: %s", counts)
     return counts
@@ -32,7 +32,7 @@ def transform_domain(
 
 def transform(
     warehouse: Warehouse,
-    clock: ClockParser = parse_12_hour_clock,
+    spellings: Spellings = Spellings.FIXED,
     before_write: Callable[[str], None] | None = None,
 ) -> list[UpsertCounts]:
     """Transform the four domains side by side. ``before_write`` is told each table's name first."""
@@ -40,7 +40,7 @@ def transform(
     def step(domain: str) -> UpsertCounts:
         if before_write:
             before_write(SILVER[domain].name)
-        return transform_domain(warehouse, domain, clock)
+        return transform_domain(warehouse, domain, spellings)
 
     return run_together(warehouse.spark, [partial(step, domain) for domain in DOMAINS])
 

@@ -1,6 +1,15 @@
-"""The limits behind the daily flags and the quality gate."""
+"""The spellings that are read, and the limits behind the daily flags and the quality gate."""
 
 from dataclasses import dataclass
+from enum import Enum, auto
+
+
+class Spellings(Enum):
+    """Which ways of writing dates and times are read. Each includes those before it."""
+
+    FIXED = auto()
+    WITH_24_HOUR_TIMES = auto()
+    FREE_FORM = auto()
 
 
 @dataclass(frozen=True)

@@ -80,6 +80,9 @@ LOGS = {
     "nutrition": _log("nutrition_log", "date_raw", "calories", "protein_g", "notes"),
 }
 
+# Caffeine exports of other apps and locales, whose timestamps need the free-form spellings.
+FREEFORM_CAFFEINE_LOG = TableSpec("freeform_caffeine_log", LOGS["caffeine"].types)
+
 BRONZE = TableSpec(
     "raw_events",
     {

@@ -5,36 +5,53 @@ from pyspark.sql import DataFrame, SparkSession
 from dayledger.errors import ExportError
 from dayledger.schemas import DAY_KEY, GOLD
 from dayledger.storage.folder import Folder
-from dayledger.storage.versions import Kind, Versions
+
+# A hidden file in each export that holds the name it was written under.
+_NAME_FILE = "_name"
 
 
 class GoldExport:
-    """The CSV export at ``location``.
+    """The CSV export. The current one, and nothing else, always lies directly at ``location``.
 
-    A new export takes the place of the one before only once it is complete. For reading,
-    ``location`` may also be a plain CSV file or folder, such as a copy that was handed on.
+    A new export is written in the folder ``<location>_history`` beside it, and the two change
+    places once it is complete. So a reader finds the old files or the new ones, and for the moment
+    between two renames none. For reading, ``location`` may be any CSV file or folder.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.versions = Versions(spark, location)
+        self.location = location
+        self._current = Folder(spark, location)
+        self._history = Folder(spark, f"{location}_history")
 
     def write(self, features: DataFrame) -> str:
         """Write CSV files with a header, each person's days oldest first; return their folder."""
-        number = self.versions.next_number()
+        if self.exists() and not self._current.holds(_NAME_FILE):
+            raise ExportError(f"{self.location} holds something other than a Gold export")
+        name = self._history.new_name("export")
+        written = self._history / name
         ordered = features.repartition("person_id").sortWithinPartitions(*DAY_KEY)
-        ordered.write.csv(self.versions.path(number), header=True)
-        self.versions.publish(number, Kind.FULL)
-        return self.versions.path(number)
+        ordered.write.csv(written.location, header=True)
+        written.create_file(_NAME_FILE, name)
+        if self.exists():
+            self._current.move_to(self._history / self._current.read_file(_NAME_FILE))
+        written.move_to(self._current)
+        return self.location
+
+    def exists(self) -> bool:
+        return self._current.exists()
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier and unfinished exports."""
+        return [(self._history / name).location for name in self._history.names()]
 
     def path(self) -> str:
-        """Where the current export lies."""
-        if current := self.versions.current():
-            return self.versions.data_path(current[-1])
-        location = self.versions.location
-        if any(name.endswith(".csv") for name in Folder(self.spark, location).names()):
-            return location
-        raise ExportError(f"There is no Gold export at {location}. Run the gold stage first.")
+        """Where the export lies, provided there is one."""
+        if not self.exists():
+            raise ExportError(
+                f"There is no Gold export at {self.location}. Run the gold stage first."
+            )
+        return self.location
 
     def read(self) -> DataFrame:
         """The exported rows with Gold's schema, except those whose day does not parse."""

@@ -1,10 +1,16 @@
 """The few file operations that the warehouse needs, on any file system that Spark can use."""
 
+import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from dayledger.errors import DayledgerError
+
+# The folders that this process has made. The library removes no others.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A location reached through the session's Hadoop configuration."""
@@ -13,6 +19,9 @@ class Folder:
         self._spark = spark
         self.location = location
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.location}/{name}")
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
@@ -28,19 +37,27 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
+        """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def create_file(self, name: str, text: str = "") -> None:
-        """Write a small file. Fails if there is one of that name already."""
-        stream = self._system.create(self._path.suffix(f"/{name}"), False)
+    def create_file(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._path.suffix(f"/_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._rename(draft, self._path.suffix(f"/{name}"))
 
     def read_file(self, name: str) -> str:
         stream = self._system.open(self._path.suffix(f"/{name}"))
@@ -48,3 +65,24 @@ class Folder:
             return stream.readAllBytes().decode()
         finally:
             stream.close()
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise DayledgerError(f"Cannot create {target.toString()}. Is another job at work?")
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a subfolder that this process is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _MADE_HERE.add(f"{self.location}/{name}")
+        return name
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. Fails rather than replace anything."""
+        self._rename(self._path, target._path)
+
+    def remove_if_made_here(self) -> bool:
+        """Remove the folder if this process made it, and tell whether it is gone."""
+        if self.location not in _MADE_HERE:
+            return False
+        _MADE_HERE.remove(self.location)
+        return self._system.delete(self._path, True)

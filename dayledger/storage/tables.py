@@ -1,17 +1,22 @@
-"""Stored tables: logs that grow by appending, and keyed tables that take upserts."""
+"""Stored tables: logs that grow by appending, and keyed tables that take upserts.
 
-from collections.abc import Callable
+Beside its own columns, every stored row has the number of the ``_load`` that wrote it and the
+``_month`` that it is filed under. Both survive compaction.
+"""
+
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.errors import DayledgerError
-from dayledger.execution import count_rows
+from dayledger.execution import counting, union_all
 from dayledger.operators.joins import sized, upsert
 from dayledger.schemas import TableSpec
 from dayledger.storage.folder import Folder
-from dayledger.storage.versions import Kind, Versions, check_tag
+from dayledger.storage.months import UNDATED, stored_month
+from dayledger.storage.versions import Kind, Version, Versions
 
 Verifier = Callable[[DataFrame], None]
 
@@ -26,111 +31,195 @@ class UpsertCounts(NamedTuple):
     row_count: int
 
 
+class Appended(NamedTuple):
+    """The rows that an append added, as stored."""
+
+    rows: DataFrame
+    row_count: int
+
+
 class Table:
     """A Parquet table that reads as empty, with its schema, until something is written."""
 
+    _BOOKKEEPING = {"_load": "bigint", "_month": "int"}
+
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.versions = Versions(spark, location)
+        about = {"class": type(self).__name__, "spec": [spec.name, spec.types, spec.key]}
+        self.versions = Versions(spark, location, about)
+        self._stored = TableSpec(spec.name, spec.types | self._BOOKKEEPING)
+
+    def exists(self) -> bool:
+        return bool(self.versions.current())
+
+    def has_parts(self) -> bool:
+        return any(version.kind == Kind.PART for version in self.versions.current())
 
     def version(self) -> int:
-        """The number of the latest version; 0 if there is none."""
-        return max((version.number for version in self.versions.published()), default=0)
+        """The number of the latest load; 0 if there is none. Adopted rows count as load 0."""
+        return max((version.load for version in self.versions.current()), default=0)
 
-    def exists(self) -> bool:
-        return self.version() > 0
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        With ``months``, only those are read, beside the undated and the adopted rows.
+        """
+        rows = self._contents(self.versions.current())
+        if months is not None:
+            rows = rows.where(f"_month IN ({', '.join(map(str, {UNDATED, *months}))})")
+        return rows.selectExpr(*self.spec.columns)
+
+    def row_count(self) -> int:
+        """From the journal, as far as it can tell."""
+        return sum(map(self._rows_in, self.versions.current()))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan([self.versions.data_path(version) for version in self.versions.current()])
+    def rows_in_files(self) -> int:
+        """The rows of all files that the table uses or still keeps, outdated ones included."""
+        paths = [*map(self.versions.path, self.versions.current()), *self.versions.superseded()]
+        reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(*paths).count()
 
     def adopt(self, path: str) -> None:
         """Start from Parquet data that lies elsewhere, without copying or ever changing it."""
         if self.exists():
             raise DayledgerError(f"{self.spec.name} already holds data and cannot adopt {path}")
-        self.versions.link(Folder(self.spark, path).uri())
+        self.versions.publish(Version(Folder(self.spark, path).uri(), Kind.LINK, 0, None))
 
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``verify`` sees the written rows before anyone else; if it raises, the table is unchanged.
         """
-        number = self._write(rows)
-        written = self._scan([self.versions.path(number)])
+        version = self._write_load(rows, self._next(Kind.FULL))
+        written = self._scan([version]).selectExpr(*self.spec.columns)
         if verify:
             verify(written)
-        self.versions.publish(number, Kind.FULL)
+        self.versions.publish(version)
         return written
 
     def compact(self) -> None:
-        """Rewrite the table as a single version, which is cheaper to read."""
-        if len(self.versions.current()) > 1:
-            self.replace(self.read())
+        """Rewrite a table of several versions as one, in as few files as its size calls for."""
+        if len(current := self.versions.current()) > 1:
+            self._rewrite(current, self._contents(current), Kind.FULL)
 
-    def _write(self, rows: DataFrame, *extra_columns: str) -> int:
-        number = self.versions.next_number()
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items())
-        rows.selectExpr(*typed, *extra_columns).write.parquet(self.versions.path(number))
-        return number
+    def keep_only(self, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Compact the table to the rows that ``choose`` lets through."""
+        if current := self.versions.current():
+            self._rewrite(current, choose(self._contents(current)), Kind.FULL)
+
+    def fold(self, most_versions: int = 20) -> None:
+        """If there are too many versions, merge the small recent ones. A stream may keep writing.
+
+        A version is merged once the later ones together are as large, so a row is rewritten a
+        logarithmic number of times however long the table lives.
+        """
+        current = self.versions.current()
+        if len(current) <= most_versions:
+            return
+        sizes = [self._rows_in(version) for version in current]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        if start := min(next(outgrown, len(sizes)), len(sizes) - 2):
+            self._rewrite(current[start:], self._parts(current[start:]), Kind.PART)
+        else:
+            self.compact()
+
+    def _rows_in(self, version: Version) -> int:
+        return self._scan([version]).count() if version.rows is None else version.rows
+
+    def _contents(self, versions: list[Version]) -> DataFrame:
+        """The table that these versions make."""
+        return self._scan(versions)
+
+    def _parts(self, parts: list[Version]) -> DataFrame:
+        """One part with the effect of these."""
+        return self._scan(parts)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _next(self, kind: Kind) -> Version:
+        load = self.version() + 1
+        return Version(self.versions.new_folder(load), kind, load, 0)
+
+    def _rewrite(self, old: list[Version], rows: DataFrame, kind: Kind) -> None:
+        new = Version(self.versions.new_folder(old[-1].load), kind, old[-1].load, 0)
+        by_month = rows.withColumn("_month", stored_month(self.spec)).hint("rebalance", "_month")
+        self.versions.substitute(old, self._write(by_month, new))
+
+    def _write_load(self, rows: DataFrame, version: Version, *more_columns: str) -> Version:
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items())
+        loaded = rows.selectExpr(*typed, *more_columns, f"{version.load}L AS _load")
+        filed = loaded.withColumn("_month", stored_month(self.spec))
+        # A part is small beside its table, and would otherwise make a tiny file per task and month.
+        if version.kind == Kind.PART:
+            filed = filed.hint("rebalance", "_month")
+        return self._write(filed, version)
+
+    def _write(self, rows: DataFrame, version: Version) -> Version:
+        """Add rows to an unpublished version, and return it with their number added."""
+        # Sorted by type, a file yields one domain's events without the others' pages being read.
+        order = ["_month", "type"] if "type" in self.spec.types else ["_month"]
+        counted, count = counting(rows)
+        writer = counted.sortWithinPartitions(*order).write.partitionBy("_month")
+        writer.parquet(self.versions.path(version), mode="append")
+        return version._replace(rows=version.rows + count())
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._stored.types.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        paths, scans = [self.versions.path(version) for version in versions], []
+        if versions[0].kind == Kind.LINK:
+            zeros = (f"CAST(0 AS {kind}) AS {name}" for name, kind in self._BOOKKEEPING.items())
+            adopted = self.spark.read.schema(self.spec.ddl).parquet(paths.pop(0))
+            scans.append(adopted.selectExpr(*self.spec.columns, *zeros))
         if paths:
-            return self.spark.read.schema(self.spec.ddl).parquet(*paths)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            reader = self.spark.read.schema(self._stored.ddl)
+            own = reader.option("basePath", self.versions.location).parquet(*paths)
+            scans.append(own.selectExpr(*self._stored.columns))
+        return union_all(scans)
 
 
 class LogTable(Table):
     """A table whose stored rows never change."""
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored.
-
-        An append with a ``tag`` happens once: repeating it returns what the first one stored.
-        """
-        check_tag(tag)
-        number = next((done.number for done in self.versions.published() if done.tag == tag), None)
-        if number is None:
-            number = self._write(rows)
-            self.versions.publish(number, Kind.PART, tag)
-        return self._scan([self.versions.path(number)])
+    def append(self, rows: DataFrame, tag: str | None = None) -> Appended:
+        """Add ``rows``. A ``tag`` lets a retry find out what its earlier attempts have stored."""
+        version = self._write_load(rows, self._next(Kind.PART))
+        if version.rows or not self.exists():
+            self.versions.publish(version, tag)
+        return Appended(self._scan([version]).selectExpr(*self.spec.columns), version.rows)
+
+    def append_once(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows`` unless ``tag`` is known. For retries that bring the very same rows."""
+        if not self.versions.loads_tagged(tag):
+            self.append(rows, tag)
+
+    def append_missing(self, rows: DataFrame, tag: str | None) -> Appended:
+        """Add those of ``rows``, counting repeats, that are not yet stored under ``tag``."""
+        if loads := self.versions.loads_tagged(tag):
+            earlier = self._since(min(loads)).where(F.col("_load").isin(loads))
+            rows = rows.select(self.spec.columns).exceptAll(earlier.select(self.spec.columns))
+        return self.append(rows, tag)
 
     def appended(self, after: int = 0) -> DataFrame:
-        """The rows that appends have added since version ``after``, for incremental consumers."""
-        later = [version for version in self.versions.published() if version.number > after]
-        return self._scan([self.versions.path(v.number) for v in later if v.kind is Kind.PART])
+        """The rows of the loads after the given one, for incremental consumers."""
+        return self._since(after + 1).selectExpr(*self.spec.columns)
+
+    def _since(self, load: int) -> DataFrame:
+        recent = [version for version in self.versions.current() if version.load >= load]
+        return self._scan(recent).where(f"_load >= {load}")
 
 
 class KeyedTable(Table):
     """A table with one row per key.
 
     A merge stores only its changes, so its cost does not depend on the size of the table. Reading
-    applies the pending changes, and every ``compact_after`` merges they are folded in for good.
+    applies the pending changes, until ``fold`` or ``compact`` has done so for good.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, compact_after: int = 50
-    ):
-        super().__init__(spark, location, spec)
-        self.compact_after = compact_after
+    _BOOKKEEPING = Table._BOOKKEEPING | {"_deleted": "boolean"}
 
-    def read(self) -> DataFrame:
-        current = self.versions.current()
-        parts = [version for version in current if version.kind is Kind.PART]
-        if not parts:
-            return self._scan([self.versions.data_path(version) for version in current])
-        changes = (
-            self.spark.read.schema(f"{self.spec.ddl}, deleted boolean, version bigint")
-            .option("basePath", self.versions.location)
-            .parquet(*(self.versions.path(part.number) for part in parts))
-        )
-        rows = changes.drop("version") if len(parts) == 1 else self._latest(changes)
-        if current[0].kind is not Kind.PART:
-            base = self._scan([self.versions.data_path(current[0])])
-            kept = base.withColumn("deleted", F.lit(False))
-            rows = upsert(kept, rows, self.spec.key, changes.count())
-        return rows.where("NOT deleted").select(self.spec.columns)
+    def row_count(self) -> int:
+        return self.read().count() if self.has_parts() else super().row_count()
 
     def rewrite_with(self, updates: DataFrame) -> UpsertCounts:
         """Upsert ``updates``, one row per key, as a new whole version. Suits large updates.
@@ -138,37 +227,58 @@ class KeyedTable(Table):
         The updates are written first and the stored rows are then compared with those files, so the
         updates are computed once, need no cache, and have a known size when the join is planned.
         """
-        has_rows, stored = self.exists(), self.read()
-        number = self._write(updates)
-        folder = self.versions.path(number)
-        keys = self._scan([folder]).select(*self.spec.key)
-        before, updated = 0, keys.count()
-        after = updated
-        if has_rows:
-            kept = stored.join(sized(keys, updated), keys.columns, "left_anti")
-            kept.select(self.spec.columns).write.mode("append").parquet(folder)
-            before, after = count_rows({"before": stored, "after": self._scan([folder])}).values()
-        self.versions.publish(number, Kind.FULL)
+        version = self._write_load(updates, self._next(Kind.FULL))
+        before, updated = self.row_count(), version.rows
+        if before:
+            keys = self._scan([version]).select(*self.spec.key)
+            kept = self.read().join(sized(keys, updated), list(self.spec.key), "left_anti")
+            version = self._write_load(kept, version)
+        self.versions.publish(version)
         return UpsertCounts(
             self.spec.name,
-            inserted=after - before,
-            overwritten=updated - (after - before),
-            kept=after - updated,
-            row_count=after,
+            inserted=version.rows - before,
+            overwritten=updated - (version.rows - before),
+            kept=version.rows - updated,
+            row_count=version.rows,
         )
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Upsert ``changes``, one row per key; those matching ``delete_where`` delete their key.
 
-        Merging the same changes again alters nothing.
+        Merging the same changes again alters nothing, and merging none adds no version.
         """
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        number = self._write(changes.withColumn("deleted", deleted), "deleted")
-        self.versions.publish(number, Kind.PART)
-        if len(self.versions.current()) > self.compact_after:
-            self.compact()
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        values = [column for column in self.spec.columns if column not in self.spec.key]
-        latest = F.max_by(F.struct(*values, "deleted"), "version").alias("latest")
-        return changes.groupBy(*self.spec.key).agg(latest).select(*self.spec.key, "latest.*")
+        deleted = F.lit(False) if delete_where is None else delete_where
+        marked = changes.withColumn("_deleted", deleted)
+        version = self._write_load(marked, self._next(Kind.PART), "_deleted")
+        if version.rows or not self.exists():
+            self.versions.publish(version)
+
+    def _contents(self, versions: list[Version]) -> DataFrame:
+        parts = [version for version in versions if version.kind == Kind.PART]
+        if not parts:
+            return self._scan(versions)
+        rows = self._parts(parts)
+        if len(versions) > len(parts):
+            change_count = sum(part.rows for part in parts)
+            rows = upsert(self._scan(versions[:1]), rows, self.spec.key, change_count)
+        return rows.where("_deleted IS NOT TRUE")
+
+    def _parts(self, parts: list[Version]) -> DataFrame:
+        changes = self._scan(parts)
+        if len(parts) == 1:
+            return changes
+        # Where the key fixes the month, grouping by it too lets a filter on months reach the scan.
+        key = [*self.spec.key, "_month"] if "day" in self.spec.key else list(self.spec.key)
+        values = [column for column in self._stored.columns if column not in key]
+        latest = F.max_by(F.struct(*values), "_load").alias("latest")
+        return changes.groupBy(key).agg(latest).select(*key, "latest.*")
+
+
+def open_table(spark: SparkSession, location: str) -> Table | None:
+    """Whatever table has been stored at ``location``, as its journal describes it."""
+    about = Versions(spark, location).journal.last()
+    if "spec" not in about:
+        return None
+    name, types, key = about["spec"]
+    classes = {kind.__name__: kind for kind in (Table, LogTable, KeyedTable)}
+    return classes[about["class"]](spark, location, TableSpec(name, types, tuple(key)))

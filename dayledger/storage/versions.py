@@ -1,24 +1,54 @@
 """Write first, publish afterwards.
 
 Plain Parquet can neither be overwritten while it is being read nor be appended to atomically. So
-every write goes to a new subfolder ``version=<n>`` and counts only once an empty marker file
-``_<n>.<kind>.<tag>`` stands beside it. A job that dies before the marker leaves nothing that
-readers see. Nothing is ever changed or deleted. Each table takes one writer at a time.
+every write goes to a new subfolder ``version=...``, and counts only once the table's journal lists
+it. A job that dies before that leaves nothing that readers see. Each table takes one writing
+process at a time.
 """
 
-import re
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
 from enum import StrEnum
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from dayledger.errors import DayledgerError
 from dayledger.storage.folder import Folder
 
-_TAG = re.compile(r"[\w-]*")
-_MARKER = re.compile(rf"_(\d+)\.([a-z]+)\.({_TAG.pattern})")
-_DATA = re.compile(r"version=(\d+)")
-_UNTAGGED = "done"
+TAGS_REMEMBERED = 200
+
+_PREFIX = "version="
+_PUBLISHING = Lock()
+
+
+class Journal:
+    """Consecutively numbered JSON files, of which only the last one counts.
+
+    The last is found by bisection and never by listing, so a journal's age costs next to nothing.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._seen = 0, {}
+
+    def _last(self) -> tuple[int, dict]:
+        seen = self._seen
+        number, step = seen[0], 1
+        while self.folder.holds(f"{number + step}.json"):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self.folder.holds(f"{number + step}.json")
+        if number != seen[0]:
+            seen = self._seen = number, json.loads(self.folder.read_file(f"{number}.json"))
+        return seen
+
+    def last(self) -> dict:
+        """The entry that counts; empty if there is none."""
+        return self._last()[1]
+
+    def add(self, entry: dict) -> None:
+        self.folder.create_file(f"{self._last()[0] + 1}.json", json.dumps(entry))
 
 
 class Kind(StrEnum):
@@ -29,66 +59,57 @@ class Kind(StrEnum):
     PART = "part"  # additions or changes to the versions before it
 
 
-@dataclass(frozen=True, order=True)
-class Version:
-    number: int
-    kind: Kind
-    tag: str
-
-    @property
-    def marker(self) -> str:
-        return f"_{self.number}.{self.kind}.{self.tag}"
-
+class Version(NamedTuple):
+    """A folder of a table, the latest ``load`` that it holds, and its ``rows`` if known."""
 
-def check_tag(tag: str | None) -> None:
-    """Tags become part of a file name, so only letters, digits, ``_`` and ``-`` will do."""
-    if tag is not None and (tag in ("", _UNTAGGED) or not _TAG.fullmatch(tag)):
-        raise DayledgerError(f"Not usable as a tag or run id: {tag!r}")
+    folder: str
+    kind: Kind
+    load: int
+    rows: int | None
 
 
 class Versions:
-    """The published versions in one table's folder."""
+    """The published versions in one table's folder. ``about`` is stored with each listing."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, about: dict | None = None):
         self.location = location
-        self._folder = Folder(spark, location)
-
-    def path(self, number: int) -> str:
-        return f"{self.location}/version={number}"
+        self.folder = Folder(spark, location)
+        self.journal = Journal(self.folder / "journal")
+        self._about = about or {}
 
-    def data_path(self, version: Version) -> str:
-        if version.kind is Kind.LINK:
-            return self._folder.read_file(f"version={version.number}/_target")
-        return self.path(version.number)
+    def new_folder(self, load: int) -> str:
+        return self.folder.new_name(f"{_PREFIX}{load}")
 
-    def published(self) -> list[Version]:
-        """Every version that was ever published, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
-        return sorted(Version(int(found[1]), Kind(found[2]), found[3]) for found in markers)
+    def path(self, version: Version) -> str:
+        return version.folder if version.kind == Kind.LINK else f"{self.location}/{version.folder}"
 
     def current(self) -> list[Version]:
         """The latest whole version, if there is one, and the parts published after it."""
-        versions = self.published()
-        wholes = [at for at, version in enumerate(versions) if version.kind is not Kind.PART]
-        return versions[max(wholes, default=0) :]
+        return [Version(*fields) for fields in self.journal.last().get("versions", ())]
 
-    def _written(self) -> set[int]:
-        return {int(found[1]) for found in filter(None, map(_DATA.fullmatch, self._folder.names()))}
+    def loads_tagged(self, tag: str | None) -> list[int]:
+        """The loads published under ``tag``, among the last ``TAGS_REMEMBERED`` that had one."""
+        return [load for name, load in self.journal.last().get("tags", ()) if name == tag]
 
-    def next_number(self) -> int:
-        """A number that neither a published version nor an abandoned attempt has used."""
-        return max(self._written(), default=0) + 1
+    def _record(self, versions: list[Version], new_tags: Sequence[tuple[str, int]] = ()) -> None:
+        tags = [*self.journal.last().get("tags", ()), *new_tags][-TAGS_REMEMBERED:]
+        self.journal.add(self._about | {"versions": versions, "tags": tags})
 
-    def publish(self, number: int, kind: Kind, tag: str | None = None) -> None:
-        self._folder.create_file(Version(number, kind, tag or _UNTAGGED).marker)
+    def publish(self, version: Version, tag: str | None = None) -> None:
+        with _PUBLISHING:
+            earlier = self.current() if version.kind == Kind.PART else []
+            self._record([*earlier, version], [(tag, version.load)] if tag else [])
 
-    def link(self, target: str) -> None:
-        number = self.next_number()
-        self._folder.create_file(f"version={number}/_target", target)
-        self.publish(number, Kind.LINK)
+    def substitute(self, old: list[Version], new: Version) -> None:
+        """Publish ``new`` in the place of a run of versions, keeping parts added meanwhile."""
+        with _PUBLISHING:
+            current = self.current()
+            if set(old) <= set(current):
+                start = current.index(old[0])
+                self._record([*current[:start], new, *current[start + len(old) :]])
 
     def superseded(self) -> list[str]:
-        """Data folders that no new reader will open, for a retention policy to remove."""
-        needed = {version.number for version in self.current()}
-        newest = max(needed, default=0)
-        return [self.path(number) for number in sorted(self._written() - needed) if number < newest]
+        """Data folders that no new reader will open. Ask only while nothing is being written."""
+        needed = {version.folder for version in self.current()}
+        written = (name for name in self.folder.names() if name.startswith(_PREFIX))
+        return [f"{self.location}/{name}" for name in written if name not in needed]

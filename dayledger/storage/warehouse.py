@@ -1,18 +1,22 @@
 """All tables of one warehouse location."""
 
 import os
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayledger.errors import DayledgerError
 from dayledger.operators.gold import domain_rollup
 from dayledger.schemas import BRONZE, DAY_KEY, GOLD, QUARANTINE, SILVER, TableSpec
 from dayledger.session import scratch_folder
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.export import GoldExport
 from dayledger.storage.folder import Folder
-from dayledger.storage.tables import KeyedTable, LogTable, Table
-from dayledger.storage.versions import Versions
+from dayledger.storage.tables import KeyedTable, LogTable, Table, open_table
+
+CHECKPOINTS_FOLDER = "checkpoints"
+REPORTS_FOLDER = "reports"
 
 
 class Warehouse:
@@ -56,8 +60,15 @@ class Warehouse:
             self.layers[spec.name].adopt(dataset.path(spec))
         return self
 
-    def read_silver(self) -> dict[str, DataFrame]:
-        return {domain: table.read() for domain, table in self.silver.items()}
+    def read(self, spec: TableSpec) -> DataFrame:
+        """One of the main tables, which must exist."""
+        table = self.layers.get(spec.name)
+        if table is None or not table.exists():
+            raise DayledgerError(f"The warehouse at {self.location} has no table {spec.name}")
+        return table.read()
+
+    def read_silver(self, months: Collection[int] | None = None) -> dict[str, DataFrame]:
+        return {domain: table.read(months) for domain, table in self.silver.items()}
 
     def register_views(self) -> None:
         """Make the main tables, as they are now, available to ``spark.sql`` by name.
@@ -71,7 +82,21 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def all_tables(self) -> list[Table]:
+        """Every stored table: the layers, and whatever streams, models and reports have added."""
+        folders = Folder(self.spark, self.location), Folder(self.spark, self.path(REPORTS_FOLDER))
+        places = ((folder / name).location for folder in folders for name in folder.names())
+        return [table for place in places if (table := open_table(self.spark, place))]
+
     def superseded(self) -> list[str]:
-        """Folders of replaced and abandoned versions, for a retention policy to remove."""
-        names = sorted(Folder(self.spark, self.location).names())
-        return [old for name in names for old in Versions(self.spark, self.path(name)).superseded()]
+        """Folders of replaced and abandoned versions, which no job will read again."""
+        tables = [old for table in self.all_tables() for old in table.versions.superseded()]
+        return tables + self.export.superseded()
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this process wrote; return those that it did not.
+
+        DataFrames read from replaced versions stop working. Adopted data is never touched.
+        """
+        folders = [Folder(self.spark, location) for location in self.superseded()]
+        return [folder.location for folder in folders if not folder.remove_if_made_here()]

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayledger.execution import cached
 from dayledger.operators.gold import daily_features
-from dayledger.operators.joins import prefilter, shuffled
+from dayledger.operators.joins import matching
 from dayledger.operators.screening import screen
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import DAY_KEY, TableSpec
 from dayledger.sources.deliveries import read_deliveries
+from dayledger.storage.months import month_of
 from dayledger.storage.warehouse import Warehouse
 from dayledger.streaming.events import event_stream
 from dayledger.streaming.runner import start
@@ -78,10 +79,9 @@ def start_high_caffeine_alerts(
 
     def write(changed_minutes: DataFrame, _tag: str) -> None:
         with cached(changed_minutes) as changed:
+            count, months = changed.agg(F.count("*"), F.collect_set(month_of())).first()
             by_minute.merge(changed)
-            days = changed.select(*DAY_KEY)
-            minutes = prefilter(by_minute.read(), days, changed.count())
-            minutes = minutes.join(shuffled(days), days.columns, "left_semi")
+            minutes = matching(by_minute.read(months), changed.select(*DAY_KEY), count)
             revised = limit_crossings(minutes, limit)
             alerts.merge(revised, delete_where=F.col("caffeine_mg_total") <= limit)
 

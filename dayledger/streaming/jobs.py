@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
 
+from dayledger.errors import DayledgerError
 from dayledger.schemas import BRONZE, DOMAINS, EXPORT_FILES, LOGS, TableSpec
 from dayledger.sources.dataset import Dataset
 from dayledger.sources.layouts import UNIFIED
@@ -38,3 +39,14 @@ STREAMS = {
     "ingest-monitor": _on_tables(monitoring.start_ingest_monitor, LOGS[UNIFIED]),
     "upload-sessions": _on_tables(monitoring.start_upload_sessions, EXPORT_FILES),
 }
+
+
+def start_job(
+    name: str, warehouse: Warehouse, tables: str | None, every: str | None
+) -> list[StreamingQuery]:
+    """Start a job on a folder of tables. Without one, ``silver`` follows the warehouse's Bronze."""
+    if tables is not None:
+        return STREAMS[name](warehouse, Dataset(warehouse.spark, tables), every)
+    if name != "silver":
+        raise DayledgerError(f"The {name} stream needs a folder of input tables")
+    return layers.start_following_bronze(warehouse, every)

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dayledger.errors import DayledgerError
-from dayledger.execution import cached, run_together
-from dayledger.operators.gold import daily_features
-from dayledger.operators.screening import rejects, screen
+from dayledger.execution import cached, run_together, spread
+from dayledger.operators.screening import screen
 from dayledger.operators.silver import typed_events
-from dayledger.plans.ingest import store_batch
+from dayledger.plans.ingest import extent_of, store_batch
+from dayledger.plans.pipeline import carry_new_events
 from dayledger.plans.transform import merge_into_silver
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import EXPORT_FILES, FILE_COLUMNS, TableSpec
 from dayledger.sources.deliveries import Logs, read_deliveries
 from dayledger.storage.folder import Folder
 from dayledger.storage.warehouse import Warehouse
-from dayledger.streaming.events import event_stream
 from dayledger.streaming.runner import checkpoint_path, start
 
 # Every file that the CSV stream has seen, usable or not.
@@ -36,14 +35,19 @@ def start_csv_ingest(
     def write(texts: DataFrame, tag: str) -> None:
         with cached(screen(read_deliveries(warehouse.spark, texts))) as batch:
             writes = [
-                partial(store_batch, warehouse, batch, batch.count(), tag),
-                partial(received.append, batch.where("NOT is_record").hint("rebalance"), tag),
+                partial(store_batch, warehouse, batch, extent_of(batch), tag),
+                partial(received.append_once, batch.where("NOT is_record"), tag),
             ]
             run_together(warehouse.spark, writes)
 
     return [start(warehouse, "csv_ingest", files, write, every)]
 
 
+def _load(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
+    with cached(screen(spread(deliveries))) as batch:
+        store_batch(warehouse, batch, extent_of(batch), tag)
+
+
 def start_log_ingest(
     warehouse: Warehouse, logs: Logs, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -52,13 +56,8 @@ def start_log_ingest(
     Bronze itself says what has been seen, so the stream holds no state and also recognises the
     events of earlier batch runs.
     """
-
-    def write(screened: DataFrame, tag: str) -> None:
-        with cached(screened) as batch:
-            store_batch(warehouse, batch, batch.count(), tag)
-
-    stream = screen(read_deliveries(warehouse.spark, logs=logs))
-    return [start(warehouse, f"{'_'.join(logs)}_ingest", stream, write, every)]
+    stream = read_deliveries(warehouse.spark, logs=logs)
+    return [start(warehouse, f"{'_'.join(logs)}_ingest", stream, partial(_load, warehouse), every)]
 
 
 def start_silver_upsert(
@@ -73,21 +72,42 @@ def start_silver_upsert(
     return [start(warehouse, "silver_upsert", bronze_rows, write, every)]
 
 
+def start_following_bronze(
+    warehouse: Warehouse, every: str | None = None, thresholds: Thresholds = THRESHOLDS
+) -> list[StreamingQuery]:
+    """Keep Silver and Gold up to date with the warehouse's own Bronze, whichever job loads it.
+
+    The stream watches Bronze's journal, because data files appear before they are published. How
+    far it has got is kept in the warehouse, so it can take turns with batch runs.
+    """
+    journal = warehouse.bronze.versions.journal.folder
+    journal.create()
+
+    def write(_entries: DataFrame, _tag: str) -> None:
+        carry_new_events(warehouse, thresholds=thresholds)
+
+    entries = warehouse.spark.readStream.text(journal.location)
+    return [start(warehouse, "following_bronze", entries, write, every)]
+
+
 def start_daily_features(
     warehouse: Warehouse, logs: Logs, every: str | None = None, thresholds: Thresholds = THRESHOLDS
 ) -> list[StreamingQuery]:
-    """Maintain Gold and the quarantine straight from streams of log rows.
+    """Take streams of log rows through every layer to Gold, batch by batch and without state.
 
-    The daily aggregates are streaming state, so a late entry revises its day without any stored
-    table being read. That state knows only the stream's own rows, so Gold must start out empty.
+    A batch is screened once and reads only the months that it touches. That relies on all of Silver
+    having been typed from this Bronze, so the stream needs a warehouse of its own. For any other,
+    pair :func:`start_log_ingest` with :func:`start_following_bronze`.
     """
     name = "daily_features"
     is_resumed = Folder(warehouse.spark, checkpoint_path(warehouse, name)).exists()
-    if warehouse.gold.exists() and not is_resumed:
-        raise DayledgerError("Gold was built by another job; give this stream its own warehouse")
-    screened = screen(read_deliveries(warehouse.spark, logs=logs))
-    days = daily_features(event_stream(screened), thresholds)
-    return [
-        start(warehouse, name, days, lambda changed, _tag: warehouse.gold.merge(changed), every),
-        start(warehouse, f"{name}_rejects", rejects(screened), warehouse.quarantine.append, every),
-    ]
+    is_built = any(table.exists() for table in (warehouse.gold, *warehouse.silver.values()))
+    if is_built and not is_resumed:
+        raise DayledgerError("Silver or Gold was built by another job; use a new warehouse")
+
+    def write(deliveries: DataFrame, tag: str) -> None:
+        _load(warehouse, deliveries, tag)
+        carry_new_events(warehouse, thresholds=thresholds, days_can_move=False)
+
+    stream = read_deliveries(warehouse.spark, logs=logs)
+    return [start(warehouse, name, stream, write, every)]

@@ -1,16 +1,19 @@
 """Starting streams against a warehouse, and waiting for them."""
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dayledger.session import is_local, session_defaults, task_count
-from dayledger.storage.warehouse import Warehouse
+from dayledger.storage.warehouse import CHECKPOINTS_FOLDER, Warehouse
 
 # Receives a micro-batch, and a tag that is the same whenever that batch is retried.
 BatchWriter = Callable[[DataFrame, str], object]
 
+FOLD_EVERY_SECONDS = 30
+
 # State is never evicted, so it belongs on disk and must be checkpointed by its changes only.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +31,7 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
 
 
 def checkpoint_path(warehouse: Warehouse, name: str) -> str:
-    return warehouse.path(f"checkpoints/{name}")
+    return warehouse.path(f"{CHECKPOINTS_FOLDER}/{name}")
 
 
 def start(
@@ -56,12 +59,20 @@ def start(
         )
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(queries: Sequence[StreamingQuery], warehouse: Warehouse | None = None) -> None:
+    """Wait until a job's streams have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, and once at the end, fold the parts that they add to the tables of ``warehouse``.
+    That happens beside the micro-batches, so none of them waits for it.
+    """
     try:
-        running = list(queries)
+        running, folded_at = list(queries), time.monotonic()
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if warehouse and (not running or time.monotonic() > folded_at + FOLD_EVERY_SECONDS):
+                for table in warehouse.all_tables():
+                    table.fold()
+                folded_at = time.monotonic()
     finally:
         for query in queries:
             query.stop()
