@@ -14,6 +14,7 @@ from dayledger.functions import csv_text
 from dayledger.functions.text import folded
 from dayledger.operators.columns import with_columns_once
 from dayledger.schemas import CELLS, FILE_COLUMNS
+from dayledger.session import task_count
 from dayledger.sources.layouts import (
     LAYOUTS,
     UNIFIED,
@@ -74,7 +75,7 @@ def _spread(blocks: DataFrame) -> DataFrame:
             F.posexplode(slices).alias("slice_no", "records"),
         )
         .withColumn("first_record_no", first)
-        .repartition("file_id", "first_record_no")
+        .repartition(task_count(blocks.sparkSession), "file_id", "first_record_no")
     )
 
 

@@ -23,7 +23,7 @@ from dayledger.sources.layouts import is_export_name
 # Ship the task-side functions with the job, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(file_access)
 
-_PERSON_FOLDER = re.compile(r"person_id=(-?[0-9]+)")
+_OWNED_FOLDER = "person_id bigint, folder string"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class CsvFolder:
     range_bytes: int = 32 * 1024 * 1024
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
     if ":/" in location:
         return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
     return fs.LocalFileSystem(), os.path.abspath(location)
@@ -54,15 +54,12 @@ def _list_exports(
     """The exports in the folder. The list is stored, so a retried task sees the same files."""
     if system.get_file_info(root).type != fs.FileType.Directory:
         raise NoInputError(f"No CSV files found: {folder.location} is not a folder")
-    owners = [(folder.person_id, root)] + [
-        (int(match[1]), entry.path)
-        for entry in system.get_file_info(fs.FileSelector(root))
-        if not entry.is_file and (match := _PERSON_FOLDER.fullmatch(entry.base_name))
-    ]
+    top = summary_table(spark, [(folder.person_id, root)], _OWNED_FOLDER)
     received_at = (folder.received_at or datetime.now(UTC)).replace(tzinfo=None)
     listing = (
-        summary_table(spark, owners, "person_id bigint, folder string")
-        .repartition(min(len(owners), task_count(spark)))
+        top.mapInArrow(partial(file_access.list_person_folders, system), _OWNED_FOLDER)
+        .union(top)
+        .repartition(task_count(spark), "folder")
         .mapInArrow(
             partial(file_access.list_files, system),
             "person_id bigint, source_file string, path string, size bigint",
@@ -166,7 +163,7 @@ def _long_file_blocks(ranges: DataFrame, system: fs.FileSystem) -> DataFrame:
 
 def folder_blocks(spark: SparkSession, folder: CsvFolder) -> DataFrame:
     """The exports in a folder as blocks of records (see :mod:`dayledger.sources.csv_files`)."""
-    system, root = _open(os.fspath(folder.location))
+    system, root = open_location(os.fspath(folder.location))
     ranges = _cut_into_ranges(_list_exports(spark, system, root, folder), folder.range_bytes)
     is_long = F.col("size") > folder.range_bytes
     blocks = text_blocks(_read(ranges.where(~is_long), system))

@@ -5,33 +5,61 @@ file. Both occur among exports, and neither may go unnoticed.
 """
 
 import io
+import os
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 
-LISTING = pa.schema(
-    {"person_id": pa.int64(), "source_file": pa.string(), "path": pa.string(), "size": pa.int64()}
-)
+ENTRIES_PER_BATCH = 2000
+
+_PERSON_FOLDER = re.compile(r"person_id=(-?[0-9]+)")
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Arrow can list a remote one only as a whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
+
+
+def _listed(
+    system: fs.FileSystem, folders: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, fs.FileInfo]]:
+    for batch in folders:
+        for row in batch.to_pylist():
+            yield from ((row["person_id"], entry) for entry in _entries(system, row["folder"]))
+
+
+def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def list_person_folders(
+    system: fs.FileSystem, folders: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each ``(person_id, folder)`` row, such a row per subfolder named ``person_id=<n>``."""
+    return _in_batches(
+        {"person_id": int(match[1]), "folder": entry.path}
+        for _, entry in _listed(system, folders)
+        if not entry.is_file and (match := _PERSON_FOLDER.fullmatch(entry.base_name))
+    )
 
 
 def list_files(
     system: fs.FileSystem, folders: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each ``(person_id, folder)`` row, the files that lie directly in the folder."""
-    for batch in folders:
-        for row in batch.to_pylist():
-            files = [
-                {
-                    "person_id": row["person_id"],
-                    "source_file": entry.base_name,
-                    "path": entry.path,
-                    "size": entry.size,
-                }
-                for entry in system.get_file_info(fs.FileSelector(row["folder"]))
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, LISTING)
+    return _in_batches(
+        {"person_id": owner, "source_file": entry.base_name, "path": entry.path, "size": entry.size}
+        for owner, entry in _listed(system, folders)
+        if entry.is_file
+    )
 
 
 def _cut_point(stream: io.BufferedReader, offset: int, quoted: bool) -> int:
