@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.execution import materialize_counted
 from dayledger.functions.numbers import total
 from dayledger.functions.text import folded
 from dayledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_to, wall_clock_micros
 from dayledger.operators.gold import is_late
-from dayledger.operators.joins import salted_lookup, shuffled
+from dayledger.operators.joins import counted_lookup, shuffled
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 
 HALF_LIFE_HOURS = 5
@@ -68,7 +69,10 @@ def _only(role: str, column: str) -> Column:
 
 
 def _within_blocks(timeline: DataFrame) -> DataFrame:
-    """For each workout start: the doses in the span before it, and its block's latest dose."""
+    """For each workout start: the doses in the span before it, and its block's latest dose.
+
+    A block's last dose has a row too, with a null ``ts`` unless a workout starts just then.
+    """
     instants = timeline.groupBy("person_id", "block", "clock").agg(
         F.max(_only("workout", "ts")).alias("ts"),
         F.max(_only("enters", "ts")).alias("dose_ts"),
@@ -83,23 +87,25 @@ def _within_blocks(timeline: DataFrame) -> DataFrame:
     def in_span(what: str) -> Column:
         return F.sum(f"{what}_in").over(so_far) + F.sum(f"{what}_out").over(still_to_come)
 
-    return instants.select(
+    spans = instants.select(
         "person_id",
         "block",
         "ts",
+        (F.col("dose_ts") == F.max("dose_ts").over(still_to_come)).alias("is_last_dose"),
         F.max("dose_ts").over(so_far).alias("latest_in_block"),
         in_span("entries").alias("entries_3h"),
         in_span("mg").alias("mg_3h"),
-    ).where("ts IS NOT NULL")
+    )
+    return spans.where("ts IS NOT NULL OR is_last_dose").drop("is_last_dose")
 
 
-def _before_blocks(timeline: DataFrame) -> DataFrame:
+def _before_blocks(moments: DataFrame) -> DataFrame:
     """For each block, the latest dose of any earlier block."""
     in_order = Window.partitionBy("person_id").orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        timeline.groupBy("person_id", "block")
-        .agg(F.max(_only("enters", "ts")).alias("dose_ts"))
+        moments.groupBy("person_id", "block")
+        .agg(F.max("latest_in_block").alias("dose_ts"))
         .select("person_id", "block", F.max("dose_ts").over(earlier).alias("latest_before_block"))
     )
 
@@ -111,11 +117,11 @@ def before_workouts(workouts: DataFrame, caffeine: DataFrame) -> DataFrame:
     before a workout are those that have entered in its block so far, plus those from the block
     before that have yet to leave. Both are running sums, so no workout is paired with a dose.
     """
-    timeline = _timeline(workouts, caffeine)
-    earlier = shuffled(_before_blocks(timeline))
-    answers = _within_blocks(timeline).join(earlier, ["person_id", "block"])
-    return salted_lookup(
-        workouts.select(*EVENT_KEY, "ts"), answers, ["person_id", "ts"], spread_by="event_id"
+    moments, count = materialize_counted(_within_blocks(_timeline(workouts, caffeine)), "moments")
+    earlier = shuffled(_before_blocks(moments))
+    answers = moments.where("ts IS NOT NULL").join(earlier, ["person_id", "block"])
+    return counted_lookup(
+        workouts.select(*EVENT_KEY, "ts"), answers, ["person_id", "ts"], "event_id", count
     ).selectExpr(
         *EVENT_KEY,
         "ts",

@@ -5,7 +5,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayledger.execution import summary_table
 from dayledger.functions.sketches import distinct_sketch
 from dayledger.functions.text import distinct_words
 from dayledger.operators.gold import plausible_days
@@ -30,8 +29,11 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _RANK_ACCURACY = 2000
 
 
-def daily_trends(features: DataFrame) -> DataFrame:
-    """Sleep, caffeine, workouts and flags day by day. Each person weighs the same."""
+def daily_trends(features: DataFrame, nights: DataFrame) -> DataFrame:
+    """Sleep, caffeine, workouts and flags day by day. Each person weighs the same.
+
+    The median takes passes of its own, over ``nights``: the same features, or those of sleep alone.
+    """
     flagged = {flag.replace("_flag", "_people"): F.count_if(flag) for flag in FLAGS}
     days = features.groupBy("day").agg(
         F.count("*").alias("people"),
@@ -40,7 +42,7 @@ def daily_trends(features: DataFrame) -> DataFrame:
         F.avg("workout_minutes").alias("avg_workout_minutes"),
         *(count.alias(name) for name, count in flagged.items()),
     )
-    medians = exact_median(features, ["day"], "sleep_minutes", "median_sleep_minutes")
+    medians = exact_median(nights, ["day"], "sleep_minutes", "median_sleep_minutes")
     return days.join(medians, "day", "left").select(
         "day",
         "people",
@@ -93,25 +95,18 @@ def feature_correlations(features: DataFrame) -> DataFrame:
 
     It is null where either feature is constant. One pass computes all of them.
     """
-    names = list(combinations(sorted(CORRELATED_FEATURES), 2))
-    values = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in names)
-    measured = (
-        plausible_days(features)
-        .selectExpr(f"posexplode(array({values})) AS (pair_no, pair)")
-        .select("pair_no", "pair.*")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair_no")
-        .agg(
-            F.count("*").alias("days"),
-            F.expr("if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation"),
-        )
-    )
-    pairs = summary_table(
-        features.sparkSession,
-        [(pair_no, *pair) for pair_no, pair in enumerate(names)],
-        "pair_no int, feature_a string, feature_b string",
-    )
-    return pairs.join(measured, "pair_no", "left").fillna({"days": 0}).drop("pair_no")
+
+    def measured(name_a: str, name_b: str) -> str:
+        a, b = f"nvl2({name_b}, {name_a}, NULL)", f"nvl2({name_a}, {name_b}, NULL)"
+        # Spark's corr divides by zero for a constant feature, even inside a guard.
+        return f"""struct(
+            '{name_a}' AS feature_a, '{name_b}' AS feature_b, count({a}) AS days,
+            if(min({a}) < max({a}) AND min({b}) < max({b}),
+               try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})),
+               NULL) AS correlation)"""
+
+    pairs = ", ".join(measured(*pair) for pair in combinations(sorted(CORRELATED_FEATURES), 2))
+    return plausible_days(features).selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))
 
 
 def sleep_by_note_word(sleep: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.execution import materialize
 from dayledger.functions.numbers import total
 from dayledger.functions.text import folded
 from dayledger.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_to, wall_clock_micros
@@ -17,14 +18,18 @@ def type_summary(workouts: DataFrame) -> DataFrame:
     labelled = workouts.withColumns(
         {"kind": folded("workout_type"), "month_start": F.trunc("day", "month")}
     )
-    months = labelled.groupBy(group).agg(
-        F.count("*").alias("workouts"),
+    alike = labelled.groupBy(*group, "person_id", "duration_minutes").agg(
+        F.count("*").alias("entries"), F.count("rpe").alias("rated"), F.sum("rpe").alias("rpe_sum")
+    )
+    alike = materialize(alike, "workout-totals")
+    months = alike.groupBy(group).agg(
+        F.sum("entries").alias("workouts"),
         F.count_distinct("person_id").alias("people"),
-        total("duration_minutes").alias("total_minutes"),
-        F.avg("rpe").alias("avg_rpe"),
-        total(F.col("duration_minutes") * F.col("rpe")).alias("training_load"),
+        total(F.col("duration_minutes") * F.col("entries")).alias("total_minutes"),
+        F.try_divide(F.sum("rpe_sum"), F.sum("rated")).alias("avg_rpe"),
+        total(F.col("duration_minutes") * F.col("rpe_sum")).alias("training_load"),
     )
-    medians = exact_median(labelled, group, "duration_minutes", "median_minutes")
+    medians = exact_median(alike, group, "duration_minutes", "median_minutes", weight="entries")
     return months.join(shuffled(medians), group, "left").select(
         *group, "workouts", "people", "total_minutes", "median_minutes", "avg_rpe", "training_load"
     )

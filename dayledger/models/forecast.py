@@ -6,6 +6,7 @@ interval is as wide, in units of the person's spread, as the errors on the known
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,9 +102,13 @@ def backtest(
     return _forecast_unknown(nights, coverage)
 
 
-def outlook(features: DataFrame, horizon: int = 7, coverage: float = 0.8) -> DataFrame:
-    """Forecasts for the ``horizon`` calendar days after each person's latest night."""
-    past = _nights(features).select(*DAY_KEY, F.col("sleep_minutes").alias("known"))
+def outlook(features: DataFrame, as_of: date, horizon: int = 7, coverage: float = 0.8) -> DataFrame:
+    """Forecasts for the ``horizon`` calendar days after each person's latest night up to ``as_of``.
+
+    Later nights, such as those with a mistyped year, play no part.
+    """
+    nights = _nights(features).where(F.col("day") <= as_of)
+    past = nights.select(*DAY_KEY, F.col("sleep_minutes").alias("known"))
     coming = (
         past.groupBy("person_id")
         .agg(F.max("day").alias("latest"))
