@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,27 @@ from pyspark.sql import functions as F
 from dayledger.analytics import dashboard
 from dayledger.errors import DayledgerError, QualityError
 from dayledger.execution import row_counts
-from dayledger.functions.times import parse_12_hour_clock, parse_either_clock
+from dayledger.operators.bloom import KEY_FILTER, with_maybe_stored
 from dayledger.operators.quality import export_invariants
+from dayledger.operators.screening import accepted, screen
+from dayledger.plans.erasure import erase
 from dayledger.plans.gate import check_quality
 from dayledger.plans.ingest import ingest, replay_renamed_files
-from dayledger.plans.maintenance import repair_bronze
+from dayledger.plans.maintenance import repair_bronze, store_key_filter, tidy
 from dayledger.plans.pipeline import catch_up, run_all
 from dayledger.plans.publish import publish
+from dayledger.plans.scoring import score_loaded_days, store_low_sleep_model
 from dayledger.plans.transform import transform
+from dayledger.queries.by_name import run_report
 from dayledger.queries.catalog import QUERIES
-from dayledger.schemas import EXPORT_FILES, LOGS
+from dayledger.rules import Spellings
+from dayledger.schemas import EVENT_KEY, EXPORT_FILES, FREEFORM_CAFFEINE_LOG, LOGS
 from dayledger.session import build_session
 from dayledger.sources.csv_folders import CsvFolder
 from dayledger.sources.dataset import Dataset
-from dayledger.sources.deliveries import Exports, Logs
+from dayledger.sources.deliveries import Exports, Logs, read_deliveries
 from dayledger.storage.warehouse import Warehouse
-from dayledger.streaming.jobs import STREAMS
+from dayledger.streaming.jobs import STREAMS, start_job
 from dayledger.streaming.runner import wait_for
 
 Command = Callable[[Warehouse, Namespace], None]
@@ -38,7 +44,11 @@ def _inputs(spark: SparkSession, args: Namespace) -> tuple[Exports, Logs]:
         return exports, {}
     data = Dataset(spark, args.tables)
     texts = [data.read(EXPORT_FILES)] if data.has(EXPORT_FILES) else []
-    return exports + texts, {name: data.read(log) for name, log in LOGS.items() if data.has(log)}
+    logs = {name: data.read(log) for name, log in LOGS.items() if data.has(log)}
+    if args.spellings is Spellings.FREE_FORM and data.has(FREEFORM_CAFFEINE_LOG):
+        more = data.read(FREEFORM_CAFFEINE_LOG)
+        logs["caffeine"] = logs["caffeine"].union(more) if "caffeine" in logs else more
+    return exports + texts, logs
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -51,17 +61,18 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run ingest, silver, gold and quality in turn."""
     exports, logs = _inputs(warehouse.spark, args)
-    run_all(warehouse, exports, logs, run_id=args.run_id, clock=args.clock).verdict.enforce()
+    report = run_all(warehouse, exports, logs, run_id=args.run_id, spellings=args.spellings)
+    report.verdict.enforce()
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Load new events into Bronze, and rejects into the quarantine."""
-    ingest(warehouse, *_inputs(warehouse.spark, args), run_id=args.run_id)
+    ingest(warehouse, *_inputs(warehouse.spark, args), run_id=args.run_id, spellings=args.spellings)
 
 
 def _silver(warehouse: Warehouse, args: Namespace) -> None:
     """Type all of Bronze and upsert it into Silver."""
-    transform(warehouse, args.clock)
+    transform(warehouse, args.spellings)
 
 
 def _gold(warehouse: Warehouse, _args: Namespace) -> None:
@@ -75,8 +86,8 @@ def _quality(warehouse: Warehouse, _args: Namespace) -> None:
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
-    """Carry only the newly loaded events into Silver and Gold."""
-    catch_up(warehouse, args.clock)
+    """Carry only the newly loaded events into Silver and Gold, then export and check."""
+    catch_up(warehouse, args.spellings).enforce()
 
 
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
@@ -87,7 +98,7 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on tables that keep receiving files."""
-    wait_for(STREAMS[args.job](warehouse, Dataset(warehouse.spark, args.tables), args.every))
+    wait_for(start_job(args.job, warehouse, args.tables, args.every), warehouse)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -96,6 +107,36 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a named report or model on the warehouse, and store its result there."""
+    _deliver(run_report(warehouse, args.report), args)
+
+
+def _train(warehouse: Warehouse, args: Namespace) -> None:
+    """Fit the low-sleep model and store it."""
+    store_low_sleep_model(warehouse, args.model, args.before).show(truncate=False)
+
+
+def _score(warehouse: Warehouse, args: Namespace) -> None:
+    """Score loaded days with a stored low-sleep model."""
+    _deliver(score_loaded_days(warehouse, args.model, args.since), args)
+
+
+def _key_filter(warehouse: Warehouse, _args: Namespace) -> None:
+    """Store a compact summary of Bronze's keys for the seen command."""
+    store_key_filter(warehouse)
+
+
+def _seen(warehouse: Warehouse, args: Namespace) -> None:
+    """Tell from the stored key filter which delivered events may be in Bronze already."""
+    key_filter = warehouse.table(KEY_FILTER)
+    if not key_filter.exists():
+        raise DayledgerError("There is no key filter. Run the key-filter command first.")
+    deliveries = read_deliveries(warehouse.spark, *_inputs(warehouse.spark, args))
+    events = accepted(screen(deliveries, args.spellings)).select(*EVENT_KEY).distinct()
+    _deliver(with_maybe_stored(events, key_filter.read()), args)
+
+
 def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Print one person's dashboard from the CSV export."""
     days = warehouse.export.read().where(F.col("person_id") == args.person_id)
@@ -132,15 +173,20 @@ def _repair(warehouse: Warehouse, _args: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _args: Namespace) -> None:
-    """Rewrite each layer as one version, and print the folders that are no longer needed."""
-    for table in warehouse.layers.values():
-        table.compact()
-    print(*warehouse.superseded(), sep="\n")
+    """Rewrite each table as one version, and print the folders that are no longer needed."""
+    print(*tidy(warehouse), sep="\n")
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase the named or the dormant people, or finish an erasure that was stopped."""
+    if remaining := erase(warehouse, args.people, args.dormant_since).remaining_folders:
+        print(*remaining, sep="\n")
+        raise DayledgerError("The erasure is complete only once the listed folders are removed")
 
 
 def _options() -> dict[str, ArgumentParser]:
     """The groups of options that several commands share."""
-    names = ("warehouse", "person", "inputs", "retry", "clock", "rows", "output")
+    names = ("warehouse", "person", "inputs", "retry", "spellings", "model", "rows", "output")
     groups = {name: ArgumentParser(add_help=False) for name in names}
     groups["warehouse"].add_argument("warehouse", help="the warehouse's folder or URI")
     groups["person"].add_argument(
@@ -153,14 +199,19 @@ def _options() -> dict[str, ArgumentParser]:
         "--tables", metavar="FOLDER", help="export_files and *_log Parquet tables"
     )
     groups["retry"].add_argument("--run-id", help="repeat it in a retry, to log rejects only once")
-    groups["clock"].add_argument(
-        "--read-24-hour-times",
-        dest="clock",
-        action="store_const",
-        const=parse_either_clock,
-        default=parse_12_hour_clock,
-        help="also read times such as 18:30",
-    )
+    for flag, spellings, examples in (
+        ("--read-24-hour-times", Spellings.WITH_24_HOUR_TIMES, "times such as 18:30"),
+        ("--read-free-form", Spellings.FREE_FORM, "those, and such as 'Sept 4th, 2025 at 6pm'"),
+    ):
+        groups["spellings"].add_argument(
+            flag,
+            dest="spellings",
+            action="store_const",
+            const=spellings,
+            default=Spellings.FIXED,
+            help=f"also read {examples}",
+        )
+    groups["model"].add_argument("model", help="the model's folder or URI")
     groups["rows"].add_argument("--rows", type=int, default=50, help="how many rows to print")
     groups["output"].add_argument(
         "--output", metavar="FOLDER", help="write all rows to this new folder as Parquet"
@@ -170,6 +221,7 @@ def _options() -> dict[str, ArgumentParser]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dayledger", description=__doc__)
+    parser.set_defaults(spellings=Spellings.FIXED)
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
     options = _options()
 
@@ -179,24 +231,36 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("run", _run, "inputs", "person", "retry", "clock")
-    add("ingest", _ingest, "inputs", "person", "retry")
-    add("silver", _silver, "clock")
+    add("run", _run, "inputs", "person", "retry", "spellings")
+    add("ingest", _ingest, "inputs", "person", "retry", "spellings")
+    add("silver", _silver, "spellings")
     add("gold", _gold)
     add("quality", _quality)
-    add("catch-up", _catch_up, "clock")
+    add("catch-up", _catch_up, "spellings")
     add("replay", _replay, "inputs", "person")
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("tables", help="the folder of the input tables")
+    stream.add_argument(
+        "tables", nargs="?", help="the input tables; without them, silver follows its own Bronze"
+    )
     stream.add_argument("--every", help="such as '5 minutes'; by default, catch up once and end")
     add("sql", _sql, "rows", "output").add_argument("statement")
+    add("report", _report, "rows", "output").add_argument("report", metavar="NAME")
+    train = add("train", _train, "model")
+    train.add_argument("--before", type=date.fromisoformat, default=date.today(), metavar="DAY")
+    score = add("score", _score, "model", "rows", "output")
+    score.add_argument("--since", type=date.fromisoformat, required=True, metavar="DAY")
+    add("key-filter", _key_filter)
+    add("seen", _seen, "inputs", "person", "spellings", "rows", "output")
     add("dashboard", _dashboard, "person", "rows")
     add("counts", _counts)
     add("audit-export", _audit_export)
     add("adopt", _adopt).add_argument("tables", help="the folder of the existing tables")
     add("repair", _repair)
     add("compact", _compact)
+    erasure = add("erase", _erase)
+    erasure.add_argument("people", nargs="*", type=int, metavar="PERSON_ID")
+    erasure.add_argument("--dormant-since", type=date.fromisoformat, metavar="DAY")
     query = commands.add_parser(
         "query", parents=[options["rows"], options["output"]], help="Run a named query."
     )

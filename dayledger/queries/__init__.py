@@ -3,5 +3,6 @@
 ``data_dir`` is a :class:`~dayledger.sources.dataset.Dataset` folder and is only ever read. A job
 that writes does so in a new warehouse under ``spark.checkpoint.dir``, which adopts the folder's
 stored tables without copying them. That makes these functions safe trial runs on real data; to
-change a lasting warehouse, call :mod:`dayledger.plans` or the command line instead.
+change a lasting warehouse, call :mod:`dayledger.plans` or the command line instead. Reports and
+models also run on a lasting warehouse, through :func:`dayledger.queries.by_name.run_report`.
 """

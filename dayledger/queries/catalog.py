@@ -1,17 +1,6 @@
 """Finding a query by its name."""
 
-import inspect
-from collections.abc import Callable
+from dayledger.queries import ingestion, models, operations, pipeline, quality, reports, streams
+from dayledger.queries.by_name import queries_in
 
-from pyspark.sql import DataFrame, SparkSession
-
-from dayledger.queries import ingestion, models, pipeline, quality, reports, streams
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (pipeline, ingestion, quality, reports, streams, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = queries_in(pipeline, ingestion, operations, quality, reports, streams, models)

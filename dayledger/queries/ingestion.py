@@ -108,8 +108,3 @@ def approx_seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     incoming = accepted(_screened_unified_log(data)).select(*EVENT_KEY).distinct()
     return with_maybe_stored(incoming, store_key_filter(trial_warehouse(data, BRONZE)))
-
-
-def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the quarantine holds, by file name and reason."""
-    return feed.quarantine_summary(Dataset(spark, data_dir).read(QUARANTINE))

@@ -4,21 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.operators.gold import daily_features
 from dayledger.operators.silver import stack
-from dayledger.schemas import TableSpec
+from dayledger.schemas import BRONZE, DOMAINS, QUARANTINE, SILVER, TableSpec
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.warehouse import Warehouse
 
+# A report reads its stored tables from a dataset's folder or from a warehouse.
+Source = str | Warehouse
 
-def trial_warehouse(data: Dataset, *stored: TableSpec) -> Warehouse:
+ALL_STORED = (BRONZE, QUARANTINE, *SILVER.values())
+
+
+def trial_warehouse(data: Dataset, *tables: TableSpec) -> Warehouse:
     """A new warehouse in scratch space that starts with the named tables of the dataset."""
-    return Warehouse.in_scratch(data.spark).adopt(data, *stored)
+    return Warehouse.in_scratch(data.spark).adopt(data, *tables)
+
+
+def model_store(spark: SparkSession, source: Source) -> Warehouse:
+    """Where a fitted model goes: into the warehouse itself, or for a dataset into a trial one."""
+    return source if isinstance(source, Warehouse) else Warehouse.in_scratch(spark)
+
+
+def stored(spark: SparkSession, source: Source, table: TableSpec) -> DataFrame:
+    return (source if isinstance(source, Warehouse) else Dataset(spark, source)).read(table)
+
+
+def silver_tables(spark: SparkSession, source: Source, *domains: str) -> dict[str, DataFrame]:
+    """The named Silver tables by domain; all four if none is named."""
+    return {domain: stored(spark, source, SILVER[domain]) for domain in domains or DOMAINS}
 
 
-def silver_events(spark: SparkSession, data_dir: str, *domains: str) -> DataFrame:
-    """The events in the named Silver tables; in all four if none is named."""
-    return stack(Dataset(spark, data_dir).silver(*domains))
+def silver_events(spark: SparkSession, source: Source, *domains: str) -> DataFrame:
+    return stack(silver_tables(spark, source, *domains))
 
 
-def features(spark: SparkSession, data_dir: str, *domains: str) -> DataFrame:
+def features(spark: SparkSession, source: Source, *domains: str) -> DataFrame:
     """Daily features of the named Silver tables, of which Spark computes only those it needs."""
-    return daily_features(silver_events(spark, data_dir, *domains))
+    return daily_features(silver_events(spark, source, *domains))

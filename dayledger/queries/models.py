@@ -5,61 +5,59 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.models import day_types, exertion, fixed_effects, forecast, low_sleep, regression
-from dayledger.queries.inputs import features
+from dayledger.queries.inputs import Source, features, model_store, stored
 from dayledger.schemas import DAY_KEY, SILVER
-from dayledger.sources.dataset import Dataset
-from dayledger.storage.warehouse import Warehouse
 
 # Models learn from the days before this one, and are tested on the days from it on.
 HOLDOUT_START = date(2025, 3, 1)
 
 
-def _activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features(spark, data_dir, "sleep", "caffeine", "workout")
+def _activity_features(spark: SparkSession, source: Source) -> DataFrame:
+    return features(spark, source, "sleep", "caffeine", "workout")
 
 
-def sleep_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_regression(spark: SparkSession, source: Source) -> DataFrame:
     """The least-squares fit of sleep on caffeine, late caffeine and workout minutes."""
-    return regression.sleep_regression(_activity_features(spark, data_dir))
+    return regression.sleep_regression(_activity_features(spark, source))
 
 
-def personal_caffeine_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_caffeine_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's minutes of sleep gained or lost per 100 mg of late caffeine."""
-    return regression.caffeine_sensitivity(_activity_features(spark, data_dir))
+    return regression.caffeine_sensitivity(_activity_features(spark, source))
 
 
-def late_caffeine_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_caffeine_adjusted_effect(spark: SparkSession, source: Source) -> DataFrame:
     """How sleep differs on late-caffeine days, net of each person's and each date's own level."""
-    return fixed_effects.late_caffeine_effect(_activity_features(spark, data_dir))
+    return fixed_effects.late_caffeine_effect(_activity_features(spark, source))
 
 
-def low_sleep_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_sleep_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Train and store the low-sleep model; score the held-out nights with the stored copy."""
-    days = features(spark, data_dir)
-    table = Warehouse.in_scratch(spark).table(low_sleep.LOW_SLEEP_MODEL)
+    days = features(spark, source)
+    table = model_store(spark, source).table(low_sleep.LOW_SLEEP_MODEL)
     model = table.replace(low_sleep.train(days, before=HOLDOUT_START))
     scored = low_sleep.score(days, model, since=HOLDOUT_START)
     return scored.where("sleep_minutes IS NOT NULL").drop("sleep_minutes")
 
 
-def sleep_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Forecasts, with 80% intervals, of each person's seven latest nights beside the real ones."""
-    return forecast.backtest(features(spark, data_dir, "sleep"))
+    return forecast.backtest(features(spark, source, "sleep"))
 
 
-def sleep_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts, with 80% intervals, for the week after each person's latest night."""
-    return forecast.outlook(features(spark, data_dir, "sleep"))
+def sleep_outlook(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """Forecasts, with 80% intervals, for the week after each person's latest night so far."""
+    return forecast.outlook(features(spark, source, "sleep"), as_of or date.today())
 
 
-def rpe_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpe_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated exertion ratings for unrated and held-out workouts."""
-    return exertion.impute_rpe(Dataset(spark, data_dir).read(SILVER["workout"]), HOLDOUT_START)
+    return exertion.impute_rpe(stored(spark, source, SILVER["workout"]), HOLDOUT_START)
 
 
-def day_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_type_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's pattern, out of five whose sizes and means are stored."""
-    clustered = day_types.cluster_days(_activity_features(spark, data_dir))
-    table = Warehouse.in_scratch(spark).table(day_types.DAY_TYPES)
+    clustered = day_types.cluster_days(_activity_features(spark, source))
+    table = model_store(spark, source).table(day_types.DAY_TYPES)
     table.replace(day_types.describe_clusters(clustered))
     return clustered.select(*DAY_KEY, "cluster_no")

@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from dayledger.analytics.bronze_audit import hidden_by_24_hour_times
 from dayledger.errors import RunStopped
 from dayledger.execution import summary_table
-from dayledger.functions.times import parse_either_clock
 from dayledger.operators import silver
 from dayledger.operators.gold import domain_rollup
 from dayledger.plans.ingest import ingest
-from dayledger.plans.pipeline import catch_up, run_all
+from dayledger.plans.pipeline import carry_new_events, catch_up, run_all
 from dayledger.plans.publish import publish, rebuild_gold, refresh_gold
 from dayledger.plans.transform import transform, transform_domain
-from dayledger.queries.inputs import features, trial_warehouse
-from dayledger.schemas import BRONZE, DAY_KEY, DOMAINS, EVENT_KEY, EXPORT_FILES, QUARANTINE, SILVER
+from dayledger.queries.inputs import ALL_STORED, features, trial_warehouse
+from dayledger.rules import Spellings
+from dayledger.schemas import (
+    BRONZE,
+    DAY_KEY,
+    DOMAINS,
+    EVENT_KEY,
+    EXPORT_FILES,
+    FREEFORM_CAFFEINE_LOG,
+    SILVER,
+)
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.warehouse import Warehouse
 
@@ -31,7 +39,7 @@ def run_all_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after running the whole job on all pending deliveries and the stored warehouse."""
     data = Dataset(spark, data_dir)
-    warehouse = trial_warehouse(data, BRONZE, QUARANTINE, *SILVER.values())
+    warehouse = trial_warehouse(data, *ALL_STORED)
     run_all(warehouse, data.read(EXPORT_FILES), data.logs())
     return warehouse.gold.read()
 
@@ -51,13 +59,22 @@ def run_all_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after an up-to-date warehouse takes all pending deliveries without a rebuild."""
     data = Dataset(spark, data_dir)
-    warehouse = trial_warehouse(data, BRONZE, QUARANTINE, *SILVER.values())
-    catch_up(warehouse)
+    warehouse = trial_warehouse(data, *ALL_STORED)
+    carry_new_events(warehouse)
     ingest(warehouse, data.read(EXPORT_FILES), data.logs())
     catch_up(warehouse)
     return warehouse.gold.read()
 
 
+def apply_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the whole job has read free-form dates and times too, in new and stored events."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data, *ALL_STORED)
+    logs = {"caffeine": data.read(FREEFORM_CAFFEINE_LOG)}
+    run_all(warehouse, logs=logs, spellings=Spellings.FREE_FORM)
+    return warehouse.gold.read()
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze event with its folded type, calendar day and timestamp."""
     staged = silver.stage(Dataset(spark, data_dir).read(BRONZE))
@@ -103,7 +120,7 @@ def silver_nutrition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_24_hour_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store caffeine again with 24-hour times read too; return the days that this changes."""
     warehouse = trial_warehouse(Dataset(spark, data_dir), BRONZE)
-    transform_domain(warehouse, "caffeine", parse_either_clock)
+    transform_domain(warehouse, "caffeine", Spellings.WITH_24_HOUR_TIMES)
     return hidden_by_24_hour_times(warehouse.bronze.read())
 
 

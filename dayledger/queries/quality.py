@@ -2,42 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayledger.analytics import bronze_audit, freeform
+from dayledger.analytics import bronze_audit, feed, freeform
 from dayledger.execution import row_counts
 from dayledger.operators import quality
 from dayledger.plans.gate import check_quality
 from dayledger.plans.maintenance import repair_bronze
 from dayledger.plans.publish import rebuild_gold
-from dayledger.queries.inputs import features, trial_warehouse
-from dayledger.schemas import BRONZE, GOLD, LOGS, QUARANTINE, SILVER
+from dayledger.queries.inputs import (
+    ALL_STORED,
+    Source,
+    features,
+    silver_tables,
+    stored,
+    trial_warehouse,
+)
+from dayledger.schemas import BRONZE, GOLD, LOGS, QUARANTINE
 from dayledger.sources.dataset import Dataset
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's report, passing or not, on stored Bronze and a freshly written Gold."""
-    warehouse = trial_warehouse(Dataset(spark, data_dir), BRONZE, QUARANTINE, *SILVER.values())
+    warehouse = trial_warehouse(Dataset(spark, data_dir), *ALL_STORED)
     rebuild_gold(warehouse)
     return check_quality(warehouse).report(spark)
 
 
-def quality_verdict_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdict_per_person(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's own pass or first failure."""
-    data = Dataset(spark, data_dir)
     return quality.verdict_per_person(
-        data.read(BRONZE), data.read(QUARANTINE), features(spark, data_dir)
+        stored(spark, source, BRONZE), stored(spark, source, QUARANTINE), features(spark, source)
     )
 
 
-def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The days that fail a range of the gate, each with the entry most likely at fault."""
-    return quality.range_violations(Dataset(spark, data_dir).silver("sleep", "caffeine", "workout"))
+    return quality.range_violations(silver_tables(spark, source, "sleep", "caffeine", "workout"))
 
 
-def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows each layer of the warehouse holds."""
-    data = Dataset(spark, data_dir)
-    stored = {spec.name: data.read(spec) for spec in (BRONZE, QUARANTINE, *SILVER.values())}
-    return row_counts(stored | {GOLD.name: features(spark, data_dir)})
+    tables = {spec.name: stored(spark, source, spec) for spec in ALL_STORED}
+    return row_counts(tables | {GOLD.name: features(spark, source)})
 
 
 def bronze_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +50,34 @@ def bronze_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_bronze(trial_warehouse(Dataset(spark, data_dir), BRONZE))
 
 
-def rows_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_by_source_file(spark: SparkSession, source: Source) -> DataFrame:
     """The Bronze events that each source file contributed, largest first."""
-    return bronze_audit.events_by_source_file(Dataset(spark, data_dir).read(BRONZE))
+    return bronze_audit.events_by_source_file(stored(spark, source, BRONZE))
 
 
-def silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The Bronze events and values that typing drops without a trace."""
-    return bronze_audit.silent_losses(Dataset(spark, data_dir).read(BRONZE))
+    return bronze_audit.silent_losses(stored(spark, source, BRONZE))
 
 
-def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_drift_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The Bronze events that Silver lacks, or holds with outdated values."""
-    data = Dataset(spark, data_dir)
-    return bronze_audit.silver_drift(data.read(BRONZE), data.silver())
+    return bronze_audit.silver_drift(stored(spark, source, BRONZE), silver_tables(spark, source))
 
 
-def edited_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def edited_event_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The entries that count more than once because an edit gave them a new id."""
-    return bronze_audit.edited_event_groups(Dataset(spark, data_dir).read(BRONZE))
+    return bronze_audit.edited_event_groups(stored(spark, source, BRONZE))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How long after their day events arrive, by type and week."""
-    return bronze_audit.late_arrival_profile(Dataset(spark, data_dir).read(BRONZE))
+    return bronze_audit.late_arrival_profile(stored(spark, source, BRONZE))
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each day as it was known by the end of the next, and whether its flags changed later."""
-    return bronze_audit.point_in_time_features(Dataset(spark, data_dir).read(BRONZE))
+    return bronze_audit.point_in_time_features(stored(spark, source, BRONZE))
 
 
 def freeform_timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,8 @@ def freeform_timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     unread = freeform.unread_timestamps(data.read(LOGS["caffeine"]), data.read(BRONZE))
     return freeform.recover_timestamps(unread)
+
+
+def quarantine_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """What the quarantine holds, by file name and reason."""
+    return feed.quarantine_summary(stored(spark, source, QUARANTINE))

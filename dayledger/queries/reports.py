@@ -3,146 +3,146 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.analytics import accounts, caffeine, dashboard, personal, population, workouts
-from dayledger.queries.inputs import features, silver_events
+from dayledger.queries.inputs import Source, features, silver_events, silver_tables, stored
 from dayledger.schemas import EXPORT_FILES, GOLD, SILVER
 from dayledger.sources.dataset import Dataset
 from dayledger.storage.warehouse import Warehouse
 
 
-def _exported_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _exported_features(spark: SparkSession, source: Source) -> DataFrame:
     """Daily features the way a dashboard gets them: written as CSV and read back."""
     export = Warehouse.in_scratch(spark).export
-    export.write(features(spark, data_dir))
+    export.write(features(spark, source))
     return export.read()
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's four headline figures."""
-    return dashboard.summary(_exported_features(spark, data_dir))
+    return dashboard.summary(_exported_features(spark, source))
 
 
-def dashboard_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_trends(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's unsmoothed daily series."""
-    return dashboard.trends(_exported_features(spark, data_dir))
+    return dashboard.trends(_exported_features(spark, source))
 
 
-def dashboard_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_flag_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every day with its three flags and the figures behind them."""
-    return dashboard.flag_report(_exported_features(spark, data_dir))
+    return dashboard.flag_report(_exported_features(spark, source))
 
 
-def dashboard_gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_gold_preview(spark: SparkSession, source: Source) -> DataFrame:
     """All of Gold as read back from its export, with sleep in hours."""
-    return dashboard.preview(_exported_features(spark, data_dir))
+    return dashboard.preview(_exported_features(spark, source))
 
 
-def late_caffeine_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_caffeine_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days with caffeine at or after 2 PM, beside that day's sleep."""
-    return dashboard.late_caffeine_days(features(spark, data_dir, "sleep", "caffeine"))
+    return dashboard.late_caffeine_days(features(spark, source, "sleep", "caffeine"))
 
 
-def sleep_by_late_caffeine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_by_late_caffeine(spark: SparkSession, source: Source) -> DataFrame:
     """Mean sleep with and without late caffeine. Leaves a view ``daily_features`` for more SQL."""
-    days = features(spark, data_dir)
+    days = features(spark, source)
     days.createOrReplaceTempView(GOLD.name)
     return dashboard.sleep_by_late_caffeine(days)
 
 
-def weekly_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's days rolled up by week and by month."""
-    return personal.period_summary(features(spark, data_dir))
+    return personal.period_summary(features(spark, source))
 
 
-def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's series smoothed over the trailing week and four weeks."""
-    return personal.rolling_trends(features(spark, data_dir))
+    return personal.rolling_trends(features(spark, source))
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """A gapless calendar per person, with the last known sleep carried forward."""
-    return personal.calendar_coverage(features(spark, data_dir))
+    return personal.calendar_coverage(features(spark, source))
 
 
-def flag_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's unbroken runs of logging and of each flag."""
-    return personal.flag_streaks(features(spark, data_dir))
+    return personal.flag_streaks(features(spark, source))
 
 
-def personal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The days that are unusual for their person."""
-    events = silver_events(spark, data_dir, "sleep", "caffeine", "nutrition")
+    events = silver_events(spark, source, "sleep", "caffeine", "nutrition")
     return personal.personal_outliers(events)
 
 
-def sleep_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_debt(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's accumulated shortfall against six hours of sleep."""
-    return personal.sleep_debt(features(spark, data_dir, "sleep"))
+    return personal.sleep_debt(features(spark, source, "sleep"))
 
 
-def nutrition_by_training_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def nutrition_by_training_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's calories and protein on workout days and rest days."""
-    return personal.nutrition_by_training_day(features(spark, data_dir, "nutrition", "workout"))
+    return personal.nutrition_by_training_day(features(spark, source, "nutrition", "workout"))
 
 
-def population_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_daily_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Sleep, caffeine, workouts and flags day by day across all people."""
-    return population.daily_trends(features(spark, data_dir))
+    return population.daily_trends(features(spark, source), features(spark, source, "sleep"))
 
 
-def logging_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def logging_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many people keep logging in the months after their first entry."""
-    return population.logging_retention(silver_events(spark, data_dir))
+    return population.logging_retention(silver_events(spark, source))
 
 
-def sleep_by_last_caffeine_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_by_last_caffeine_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Sleep on the same and the next day, by the hour of the day's last caffeine."""
-    return population.sleep_by_last_caffeine_hour(features(spark, data_dir))
+    return population.sleep_by_last_caffeine_hour(features(spark, source))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How the daily features move together on plausible days."""
-    return population.feature_correlations(features(spark, data_dir))
+    return population.feature_correlations(features(spark, source))
 
 
-def sleep_by_note_word(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_by_note_word(spark: SparkSession, source: Source) -> DataFrame:
     """Which words in sleep notes go with short nights."""
-    return population.sleep_by_note_word(Dataset(spark, data_dir).read(SILVER["sleep"]))
+    return population.sleep_by_note_word(stored(spark, source, SILVER["sleep"]))
 
 
-def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_people(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily, weekly and four-weekly active people."""
-    return population.active_people(silver_events(spark, data_dir))
+    return population.active_people(silver_events(spark, source))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated monthly percentiles of daily sleep, caffeine and workout minutes."""
-    return population.feature_quantiles(features(spark, data_dir))
+    return population.feature_quantiles(features(spark, source))
 
 
-def caffeine_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def caffeine_source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's three main sources of caffeine."""
-    return caffeine.source_mix(Dataset(spark, data_dir).read(SILVER["caffeine"]))
+    return caffeine.source_mix(stored(spark, source, SILVER["caffeine"]))
 
 
-def caffeine_before_workout(spark: SparkSession, data_dir: str) -> DataFrame:
+def caffeine_before_workout(spark: SparkSession, source: Source) -> DataFrame:
     """Each workout with the latest caffeine and the amount taken in the three hours before."""
-    data = Dataset(spark, data_dir)
-    return caffeine.before_workouts(data.read(SILVER["workout"]), data.read(SILVER["caffeine"]))
+    silver = silver_tables(spark, source, "workout", "caffeine")
+    return caffeine.before_workouts(silver["workout"], silver["caffeine"])
 
 
-def residual_caffeine(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_caffeine(spark: SparkSession, source: Source) -> DataFrame:
     """The caffeine still active at each midnight."""
-    return caffeine.residual_at_midnight(Dataset(spark, data_dir).read(SILVER["caffeine"]))
+    return caffeine.residual_at_midnight(stored(spark, source, SILVER["caffeine"]))
 
 
-def workout_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def workout_type_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Volume and intensity for each kind of workout, month by month."""
-    return workouts.type_summary(Dataset(spark, data_dir).read(SILVER["workout"]))
+    return workouts.type_summary(stored(spark, source, SILVER["workout"]))
 
 
-def workout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def workout_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Overlapping workout entries merged into sessions."""
-    return workouts.sessions(Dataset(spark, data_dir).read(SILVER["workout"]))
+    return workouts.sessions(stored(spark, source, SILVER["workout"]))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 -- Each event once after all deliveries have been loaded.
--- uses: records=all_records, unseen, stored_bronze
-SELECT * FROM stored_bronze UNION ALL BY NAME SELECT * FROM unseen
+-- uses: records=all_records, grown_bronze
+SELECT * FROM grown_bronze

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayledger.analytics.feed import loads_per_person
 from dayledger.functions.text import event_text
 from dayledger.operators.silver import stack
-from dayledger.queries.inputs import trial_warehouse
+from dayledger.queries.inputs import ALL_STORED, trial_warehouse
 from dayledger.schemas import BRONZE, EVENT_KEY, EXPORT_FILES, LOGS, SILVER
 from dayledger.sources.dataset import Dataset
 from dayledger.sources.layouts import UNIFIED
@@ -45,6 +45,15 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after one stream has loaded the CSV exports and another has followed that Bronze."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data, *ALL_STORED)
+    wait_for(layers.start_csv_ingest(warehouse, data.stream(EXPORT_FILES)), warehouse)
+    wait_for(layers.start_following_bronze(warehouse), warehouse)
+    return warehouse.gold.read()
+
+
 def stream_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as maintained straight from a stream of the unified log."""
     data = Dataset(spark, data_dir)
