@@ -36,6 +36,7 @@ NUMBERS = [
     *("95", "150.5", "300", "301", "359", "360", "420.5", "421.5", "0", "-40", "+7", ".5") * 2,
     *("5.", "2.4e2", " 45 ", "1e9", "3e9", "1e999", "1,850", "120g", "5d", "0x10", "Infinity", "."),
 ]
+FREE_FORM = [None, "Sun, March 9th 2025 at 6pm", "13.3.25", "20250309t18:00 UTC", "Feb 30 2025"]
 TEXTS = ["tea", " Tea", "TEA", "a|b", "|", "x,y", 'say "hi"', "two\nlines", "眠い", "café ok", "\\"]
 HOLES = [None, "", " ", "NA", "NA ", "n/a", "#N/A N/A", "\u3000\t"]
 AMOUNTS = [None, 0.0, -30.0, 0.5, 30.0, 45.5, 60.0, 60.0, 150.0, 150.0, 300.0, 600.0, 601.0, 1201.0]
@@ -128,7 +129,7 @@ class _Maker(Random):
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve dataset tables, by table name."""
+    """The rows of all dataset tables, by table name."""
     maker = _Maker(seed)
     files = [maker.export(file_id) for file_id in range(150)]
     files += [file | maker.file(200 + n, file["source_file"]) for n, file in enumerate(files[:8])]
@@ -143,4 +144,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rejects = [row | {"reason": "Missing type or date"} for row in maker.choices(unified, k=150)]
     rejects += [file | {"reason": "Unreadable file"} for file in maker.choices(files, k=20)]
     silver = {f"silver_{domain}": maker.silver(bronze) for domain in list(LOGS)[1:]}
+    logs["freeform_caffeine_log"] = [
+        row | {"timestamp_raw": FREE_FORM[row["line_no"] % len(FREE_FORM)] or row["timestamp_raw"]}
+        for row in maker.log("caffeine", 9000)
+    ]
     return {"export_files": files, "raw_events": bronze, "dead_rows": rejects} | logs | silver

@@ -9,9 +9,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from dayledger.schemas import BRONZE, CELLS, EXPORT_FILES, GOLD, LOGS, QUARANTINE, SILVER, TableSpec
-
-DATASET_TABLES = (EXPORT_FILES, *LOGS.values(), BRONZE, QUARANTINE, *SILVER.values())
+from dayledger.schemas import (
+    BRONZE,
+    CELLS,
+    EXPORT_FILES,
+    FREEFORM_CAFFEINE_LOG,
+    GOLD,
+    LOGS,
+    QUARANTINE,
+    SILVER,
+    TableSpec,
+)
+
+DELIVERY_TABLES = (EXPORT_FILES, *LOGS.values(), FREEFORM_CAFFEINE_LOG)
+DATASET_TABLES = (*DELIVERY_TABLES, BRONZE, QUARANTINE, *SILVER.values())
 RECEIVED = datetime(2026, 1, 10, 12)
 
 _ARROW_TYPES = {

@@ -1,12 +1,15 @@
 """Comparing results without regard to row order, and running the DuckDB statements."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.builders import DATASET_TABLES
 
@@ -59,3 +62,31 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_writes() -> Iterator[dict[str, list[str]]]:
+    """Gather the plan of everything that is written, by the job property ``test.case``."""
+    plans, start_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        case = rows.sparkSession.sparkContext.getLocalProperty("test.case")
+        plans[case].append(physical_plan(rows))
+        start_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans deliver in order to compute ``rows``, before any filter."""
+    spark = rows.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = rows.select("*")
+        rows.toArrow()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)

@@ -30,10 +30,11 @@ def test_failed_gate_names_the_check_and_sets_the_exit_status(warehouse, awkward
     assert "failed at sleep_range" in capsys.readouterr().err
 
 
-def test_stream_and_catch_up(warehouse, awkward_dir):
+def test_stream_and_catch_up_publish_before_the_gate_judges(warehouse, awkward_dir, capsys):
     assert main(["stream", warehouse.location, "domain-ingest", awkward_dir]) == 0
-    assert main(["catch-up", warehouse.location]) == 0
-    assert not warehouse.gold.read().isEmpty()
+    assert main(["catch-up", warehouse.location]) == 1
+    assert "failed at sleep_range" in capsys.readouterr().err
+    assert warehouse.export.read().count() == warehouse.gold.read().count() > 0
 
 
 def test_run_without_input_fails(warehouse, capsys):
@@ -46,3 +47,38 @@ def test_named_queries(spark, awkward_dir, capsys):
     assert "layer_counts: How many rows" in capsys.readouterr().out
     assert main(["query", "layer_counts", awkward_dir]) == 0
     assert "silver_workout" in capsys.readouterr().out
+
+
+def test_reports_run_on_the_warehouse_that_a_run_built(warehouse, tmp_path, capsys):
+    files = NIGHT | {"caffeine.csv": "timestamp,caffeine_mg\nJan 1 2026 at 4pm,95\n"}
+    exports = str(write_files(tmp_path / "in", files))
+    assert main(["report", warehouse.location, "late_caffeine_days"]) == 1
+    assert "has no table silver_sleep" in capsys.readouterr().err
+    assert main(["run", warehouse.location, "--csv", exports, "--read-free-form"]) == 0
+    assert main(["report", warehouse.location, "late_cofee"]) == 1
+    assert "no report 'late_cofee'" in capsys.readouterr().err
+    assert main(["report", warehouse.location, "late_caffeine_days"]) == 0
+    assert "95.0" in capsys.readouterr().out
+    assert main(["seen", warehouse.location, "--csv", exports]) == 1
+    assert main(["key-filter", warehouse.location]) == 0
+    assert main(["seen", warehouse.location, "--csv", exports, "--read-free-form"]) == 0
+    assert capsys.readouterr().out.count("true") == 2
+    assert main(["erase", warehouse.location, "0"]) == 0
+    assert warehouse.export.read().isEmpty()
+
+
+def test_a_stored_model_scores_the_days_that_the_silver_stream_adds(
+    spark, warehouse, awkward_dir, tmp_path, capsys
+):
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    score = ["score", warehouse.location, model, "--since", "2026-01-01", "--output", scores]
+    assert main(["adopt", warehouse.location, awkward_dir]) == 0
+    assert main(score) == 1
+    assert "no model at" in capsys.readouterr().err
+    assert main(["train", warehouse.location, model]) == 0
+    exports = str(write_files(tmp_path / "in", NIGHT))
+    assert main(["ingest", warehouse.location, "--csv", exports, "--person-id", "77"]) == 0
+    assert main(["stream", warehouse.location, "silver"]) == 0
+    assert main(score) == 0
+    (newcomer,) = spark.read.parquet(scores).where("person_id = 77").collect()
+    assert newcomer.low_sleep is False and 0 < newcomer.probability < 1

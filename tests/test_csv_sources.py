@@ -2,7 +2,9 @@
 
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from dayledger.errors import NoInputError
@@ -10,6 +12,7 @@ from dayledger.execution import summary_table
 from dayledger.functions import csv_text
 from dayledger.operators.screening import screen
 from dayledger.schemas import CELLS, EXPORT_FILES
+from dayledger.sources import file_access
 from dayledger.sources.csv_files import RECORDS_PER_SLICE, route_files
 from dayledger.sources.csv_folders import CsvFolder
 from dayledger.sources.deliveries import read_deliveries
@@ -157,3 +160,16 @@ def test_folder_misses_no_export(spark, tmp_path, range_bytes):
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(NoInputError, match="not a folder"):
         read_deliveries(spark, tmp_path / "nowhere")
+
+
+def test_thousands_of_accounts_and_one_very_large_one(spark, tmp_path):
+    files = {f"person_id={person}/sleep.csv": SLEEP for person in range(1, 2500)}
+    write_files(tmp_path, files | {f"person_id=0/{n}.csv": UNIFIED_HEADER for n in range(4500)})
+    listed = read_deliveries(spark, tmp_path).where("NOT is_record")
+    assert listed.selectExpr("count(*)", "count(DISTINCT person_id)").first() == (6999, 2500)
+    for step, folder, sizes in (
+        (file_access.list_person_folders, tmp_path, [2000, 500]),
+        (file_access.list_files, tmp_path / "person_id=0", [2000, 2000, 500]),
+    ):
+        start = pa.record_batch({"person_id": [0], "folder": [str(folder)]})
+        assert [len(batch) for batch in step(fs.LocalFileSystem(), [start])] == sizes

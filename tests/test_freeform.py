@@ -4,8 +4,13 @@ from datetime import date, datetime, timedelta
 
 from dayledger.analytics.freeform import recover_timestamps
 from dayledger.execution import summary_table
+from dayledger.operators.free_form import with_free_form_timestamp
+from dayledger.operators.silver import stage
 from dayledger.queries import sql
 from dayledger.queries.quality import freeform_timestamp_recovery
+from dayledger.rules import Spellings
+from dayledger.schemas import BRONZE
+from tests.builders import frame, stored_event
 from tests.compare import assert_rows, run_sql
 
 DATE_FORMATS = (
@@ -80,3 +85,31 @@ def test_every_unread_entry_is_listed_once(spark, awkward_dir):
     )
     found = freeform_timestamp_recovery(spark, awkward_dir)
     assert_rows(found.select("origin", "person_id", "record_key"), unread)
+
+
+def test_the_optional_rule_reads_whole_timestamps_or_nothing(spark):
+    september_4th = {
+        "Thursday, SEPT. 4th,\u00a0 2025 at 6 p.m.": 18 * 60,
+        "mon 4-sep-2025, 6:5PM gmt": 18 * 60 + 5,
+        "20250904T23:59:59.9+0200": 23 * 60 + 59,
+        "9.4.25 12am": 0,
+        " 2025/9/4 ": None,
+    }
+    unreadable = ["2025-9/4", "Sep 4 25", "September. 4 2025", "9/4/25 18", "9/4/25 13pm"]
+    unreadable += ["9/4/25 24:00", "9/4/25 6:60", "9/31/25 6pm", "13/13/25", "4 Sepp 2025"]
+    unreadable += ["today", "", None]
+    expected = [(text, date(2025, 9, 4), minute) for text, minute in september_4th.items()]
+    expected += [("13-4-69", date(1969, 4, 13), None), ("1st August 2025", date(2025, 8, 1), None)]
+    expected += [(text, None, None) for text in unreadable]
+    texts = summary_table(spark, [row[:1] for row in expected], "text string")
+    found = with_free_form_timestamp(texts, texts["text"])
+    assert_rows(found.select("text", "free_day", "free_minute"), expected)
+
+
+def test_stored_events_are_read_in_free_form_only_on_request(spark):
+    cells = [("1/2/26", "6pm"), ("2 Jan 2026 7:00", ""), ("2 Jan 2026 7:00", "8:00")]
+    cells.append(("20260102", ""))
+    bronze = frame(spark, BRONZE, (stored_event("caffeine", day, time_raw=at) for day, at in cells))
+    found = stage(bronze, Spellings.FREE_FORM).selectExpr("day", "hour(ts)")
+    assert_rows(found, [(date(2026, 1, 2), hour) for hour in (18, 7, 8, None)])
+    assert stage(bronze).selectExpr("count(day)", "count(ts)").first() == (1, 0)

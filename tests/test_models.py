@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dayledger.analytics.population import feature_correlations
 from dayledger.models import day_types, exertion, fixed_effects, forecast, low_sleep, regression
 from dayledger.queries import models, sql
 from dayledger.queries.inputs import features
@@ -61,18 +62,15 @@ def test_degenerate_regressions(spark, late_mg, sleep, coefficients):
     assert {(row.days, row.r_squared) for row in found} == {(20, None)}
 
 
-@pytest.mark.parametrize(
-    ("dataset", "max_dense_dates"),
-    [("sample_dir", 2000), ("awkward_dir", 2000), ("awkward_dir", 0)],
-)
-def test_adjusted_effect_equals_a_fit_with_dummies(spark, request, dataset, max_dense_dates):
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_adjusted_effect_equals_a_fit_with_dummies(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     rows = sql_rows(NIGHTS, data_dir)
     late, sleep = matrix(rows, "late_caffeine_flag", "sleep_minutes").T
     people, days = dummies([r.person_id for r in rows]), dummies([r.day.toordinal() for r in rows])
     effect = np.linalg.lstsq(np.column_stack([late, people, days]), sleep)[0][0]
     raw = sleep[late == 1].mean() - sleep[late == 0].mean()
-    found = fixed_effects.late_caffeine_effect(features(spark, data_dir), max_dense_dates)
+    found = fixed_effects.late_caffeine_effect(features(spark, data_dir))
     assert_rows(found, [(len(rows), people.shape[1], float(raw), float(effect))])
 
 
@@ -158,7 +156,8 @@ def test_outlook_continues_each_persons_level_and_the_weekly_rhythm(spark):
         for person in (1, 2)
         for day in days[:-7]
     )
-    found = forecast.outlook(nights(spark, *rows)).collect()
+    mistyped = {"person_id": 1, "day": date(2068, 1, 1), "sleep_minutes": 900}
+    found = forecast.outlook(nights(spark, *rows, mistyped), as_of=date(2026, 1, 1)).collect()
     assert sorted(row[:2] for row in found) == [(p, day) for p in (1, 2) for day in days[-7:]]
     for row in found:
         assert row.forecast_minutes == pytest.approx(minutes(row.person_id, row.day), abs=1)
@@ -208,3 +207,17 @@ def test_few_different_days_each_get_a_cluster(spark, levels):
     days = nights(spark, *({"sleep_minutes": level} for level in levels * 3))
     described = day_types.describe_clusters(day_types.cluster_days(days))
     assert_rows(described.select("days", "sleep_minutes"), [(3, float(level)) for level in levels])
+
+
+@pytest.mark.parametrize("days", [1, 10])
+def test_correlations_are_null_for_constant_and_unused_features(spark, days):
+    sleep = [400.0 + 7 * (n % 4) for n in range(days)]
+    calories = [2000.0 + n * n for n in range(days)]
+    rows = [{"sleep_minutes": s, "calories": c, "protein_g": 0.1} for s, c in zip(sleep, calories)]
+    found = {row[:2]: row[2:] for row in feature_correlations(nights(spark, *rows)).collect()}
+    expected = pytest.approx(np.corrcoef(sleep, calories)[0, 1]) if days > 1 else None
+    assert found.pop(("calories", "sleep_minutes")) == (days, expected)
+    assert found["protein_g", "sleep_minutes"] == (days, None)
+    assert found["sleep_minutes", "workout_minutes"] == (days, None)
+    assert found["avg_rpe", "sleep_minutes"] == (0, None)
+    assert [correlation for _, correlation in found.values()] == [None] * 27

@@ -1,4 +1,7 @@
-"""The batch jobs, from CSV files to a verdict. All logs here are made up."""
+"""The batch jobs, from CSV files to a verdict.
+
+``FIVE_DAYS`` is a sample log whose Gold was worked out by hand. The other logs are made up.
+"""
 
 from datetime import date, datetime
 
@@ -6,14 +9,13 @@ import pytest
 
 from dayledger.analytics import bronze_audit, dashboard
 from dayledger.errors import NoInputError, RunStopped
-from dayledger.functions.times import parse_either_clock
 from dayledger.operators.gold import daily_features
 from dayledger.operators.silver import stack, typed_events
 from dayledger.plans import publish
 from dayledger.plans.ingest import ingest, replay_renamed_files
 from dayledger.plans.pipeline import catch_up, run_all
 from dayledger.plans.transform import transform
-from dayledger.rules import Thresholds
+from dayledger.rules import Spellings, Thresholds
 from dayledger.schemas import BRONZE, CELLS, EXPORT_FILES, SILVER
 from dayledger.storage.warehouse import Warehouse
 from tests.builders import frame, silver_row, stored_event, upload, write_files
@@ -178,6 +180,19 @@ def test_stopped_run_publishes_no_gold_and_can_be_restarted(spark, warehouse, ru
     assert sorted(warehouse.gold.read().collect()) == FIVE_DAYS_OF_GOLD
 
 
+def test_restart_under_the_same_run_id_loads_what_arrived_meanwhile(spark, warehouse, tmp_path):
+    first = upload("sleep.csv", "date,sleep_minutes\n1/1/26,480\n,1\n,1\n")
+    second = upload("sleep.csv", "date,sleep_minutes\n1/2/26,400\n1/3/26,410\n,1\n")
+    with pytest.raises(RunStopped):
+        run_all(warehouse, uploads(spark, first), run_id="n1", should_stop=lambda t: "silver" in t)
+    report = run_all(warehouse, uploads(spark, first, second), run_id="n1")
+    assert report.ingest == (2, 6, 2, 3, 1, 3)
+    unbroken = Warehouse(spark, tmp_path / "unbroken")
+    run_all(unbroken, uploads(spark, first, second))
+    for name, table in unbroken.layers.items():
+        assert_rows(warehouse.layers[name].read(), table.read().collect())
+
+
 def test_failing_data_is_still_published(spark, warehouse):
     report = run_all(warehouse, uploads(spark, upload("x.csv", UNIFIED + "sleep,1/1/26,,60\n")))
     assert report.verdict.first_failure == "sleep_range"
@@ -214,7 +229,7 @@ def test_upsert_overwrites_with_nulls_and_keeps_archived_history(spark, warehous
     caffeine = warehouse.silver["caffeine"]
     expected = [("archived", day, None, 50.0), ("stale", date(2026, 1, 2), None, None)]
     assert_rows(caffeine.read().select("event_id", "day", "ts", "mg"), expected)
-    transform(warehouse, clock=parse_either_clock)
+    transform(warehouse, Spellings.WITH_24_HOUR_TIMES)
     assert_rows(caffeine.read().select("ts"), [(None,), (datetime(2026, 1, 2, 18, 30),)])
 
 
@@ -264,6 +279,16 @@ class TestIncrementalRefresh:
         assert_rows(warehouse.gold.read(), once)
         assert_gold_matches_silver(warehouse)
 
+    def test_aggregates_only_touched_days(self, warehouse, corrections, either_join, monkeypatch):
+        def watched(events, thresholds):
+            aggregated.extend(events.selectExpr("day(day)").collect())
+            return daily_features(events, thresholds)
+
+        aggregated = []
+        monkeypatch.setattr(publish, "daily_features", watched)
+        publish.refresh_gold(warehouse, corrections)
+        assert_rows(aggregated, [(2,), (3,), (3,)])
+
     def test_survives_a_crash_between_gold_and_silver(self, warehouse, corrections, monkeypatch):
         def crash(*_):
             raise OSError("storage went away")
@@ -283,6 +308,7 @@ def test_catching_up_carries_each_load_once(spark, warehouse):
         ingest(warehouse, uploads(spark, file))
     catch_up(warehouse)
     version = warehouse.gold.version()
-    catch_up(warehouse)
+    assert catch_up(warehouse).row_counts["daily_features"] == 5
     assert warehouse.gold.version() == version
+    assert sorted(warehouse.export.read().collect()) == FIVE_DAYS_OF_GOLD
     assert sorted(warehouse.gold.read().collect()) == FIVE_DAYS_OF_GOLD

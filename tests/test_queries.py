@@ -1,4 +1,4 @@
-"""Every query on ordinary, awkward and empty tables: its rows, and the shape of its plan."""
+"""Every query on ordinary, awkward, one-domain and empty tables: its rows and its plans."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -9,12 +9,29 @@ import pytest
 from dayledger.errors import NoInputError
 from dayledger.queries import sql
 from dayledger.queries.catalog import QUERIES
-from tests.builders import write_dataset
-from tests.compare import assert_rows, physical_plan, run_sql
+from tests.awkward import awkward_tables
+from tests.builders import upload, write_dataset
+from tests.compare import assert_rows, physical_plan, run_sql, watching_writes
 
-NEED_A_CSV_FILE = {"run_all_from_files", "ingest_csv_files", "ingest_rerun_metrics"}
+NEED_A_CSV_FILE = {
+    "run_all_from_files",
+    "run_warehouse_reports",
+    "ingest_csv_files",
+    "ingest_rerun_metrics",
+}
 ROWS_WITHOUT_DATA = {"sleep_regression": 4, "late_caffeine_adjusted_effect": 1}
 
+INPUT_SCAN = re.compile(r"FileScan.*\.parquet\]")
+MOST_SCANS_OF_THE_INPUT = {
+    "caffeine_before_workout": 3,
+    "feature_correlations": 4,
+    "gold_daily_features": 4,
+    "population_daily_trends": 6,
+    "range_violations": 6,
+    "silver_transform": 8,
+    "workout_type_summary": 1,
+}
+
 # Pairing all rows, calling Python per row, and sorting or windowing in a single task.
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
@@ -24,7 +41,13 @@ UNSCALABLE = re.compile(
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, tmp_path_factory):
     empty = write_dataset(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty}
+    tables = awkward_tables(seed=2)
+    nights = {name: tables[name] for name in ("silver_sleep", "sleep_log")}
+    for name in ("raw_events", "unified_log"):
+        nights[name] = [row for row in tables[name] if row["type"] == "sleep"]
+    nights["export_files"] = [upload("sleep.csv", "date,sleep_minutes\n1/1/26,400\n")]
+    sleep_only = write_dataset(tmp_path_factory.mktemp("sleep_only"), nights)
+    return {"sample": sample_dir, "awkward": awkward_dir, "sleep_only": sleep_only, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -32,18 +55,20 @@ def runs(request, spark, folders):
     """The selected cases, run a few at a time: alone, a small query leaves most cores idle."""
 
     def run(name, dataset):
+        spark.sparkContext.setLocalProperty("test.case", f"{name} on {dataset}")
         result = QUERIES[name](spark, folders[dataset])
-        plan = physical_plan(result)
+        plan = "".join([*written[f"{name} on {dataset}"], physical_plan(result)])
         return SimpleNamespace(plan=plan, columns=result.columns, rows=result.collect())
 
     selected = request.session.items
     cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes() as written:
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "sleep_only", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(runs, folders, name, dataset):
     if dataset == "empty" and name in NEED_A_CSV_FILE:
@@ -51,6 +76,8 @@ def test_query(runs, folders, name, dataset):
         return
     found = runs[name, dataset].result()
     assert not UNSCALABLE.search(found.plan)
+    if name in MOST_SCANS_OF_THE_INPUT:
+        assert len(INPUT_SCAN.findall(found.plan)) in range(1, MOST_SCANS_OF_THE_INPUT[name] + 1)
     if name in sql.names():
         columns, rows = run_sql(sql.statement(name), folders[dataset])
         assert found.columns == columns

@@ -1,4 +1,4 @@
-"""Stored tables change in whole steps, and never destroy anything."""
+"""Stored tables change in whole steps, and remove nothing but their own replaced copies."""
 
 from datetime import date
 from pathlib import Path
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from dayledger.errors import DayledgerError, ExportError, QualityError
 from dayledger.schemas import GOLD, TableSpec
 from dayledger.session import scratch_folder
+from dayledger.storage import folder as folders
 from dayledger.storage.export import GoldExport
 from dayledger.storage.tables import KeyedTable, LogTable
+from dayledger.storage.versions import Journal
 from tests.builders import frame, gold_row
 from tests.compare import assert_rows
 
@@ -29,7 +31,7 @@ def log(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, compact_after=4)
+    return KeyedTable(spark, str(tmp_path / "keyed"), PAIRS)
 
 
 def test_absent_table_reads_as_empty_with_its_schema(keyed):
@@ -41,14 +43,58 @@ def test_absent_table_reads_as_empty_with_its_schema(keyed):
 def test_tagged_append_happens_once(spark, log):
     log.append(pairs(spark, (1, "a")))
     log.append(pairs(spark, (1, "a")))
-    log.append(pairs(spark, (2, "b")), tag="batch-7")
-    assert_rows(log.append(pairs(spark, (3, "c")), tag="batch-7"), [(2, "b")])
+    log.append_once(pairs(spark, (2, "b")), tag="../batch 7")
+    log.compact()
+    log.append_once(pairs(spark, (3, "c")), tag="../batch 7")
     assert_rows(log.read(), [(1, "a"), (1, "a"), (2, "b")])
 
 
-def test_tag_must_fit_a_file_name(spark, log):
-    with pytest.raises(DayledgerError, match="tag"):
-        log.append(pairs(spark), tag="../x")
+def test_retry_adds_only_the_rows_that_its_tag_lacks(spark, log):
+    log.append_missing(pairs(spark, (1, "a"), (2, "b")), tag="run")
+    log.append_missing(pairs(spark, (3, "c")), tag="other")
+    log.compact()
+    added = log.append_missing(pairs(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c")), tag="run")
+    assert_rows(added.rows, [(1, "a"), (3, "c")])
+    assert (added.row_count, log.row_count()) == (2, 5)
+
+
+def test_a_journal_of_thousands_of_entries_is_opened_in_a_few_steps(spark, tmp_path, monkeypatch):
+    for number in range(1, 8641):
+        (tmp_path / f"{number}.json").write_text(f'{{"entry": {number}}}')
+    probes, holds = [], folders.Folder.holds
+    monkeypatch.setattr(folders.Folder, "holds", lambda *args: probes.append(1) or holds(*args))
+    monkeypatch.delattr(folders.Folder, "names")
+    journal = Journal(folders.Folder(spark, str(tmp_path)))
+    assert journal.last() == {"entry": 8640} and len(probes) < 30
+    probes.clear()
+    journal.add({"entry": "new"})
+    assert journal.last() == {"entry": "new"} and len(probes) < 5
+
+
+def test_folding_leaves_large_versions_alone_and_keeps_pending_deletions(spark, keyed):
+    keyed.replace(pairs(spark, *((k, "old") for k in range(50))))
+    (base,) = keyed.versions.current()
+    for k in range(8):
+        keyed.merge(pairs(spark, (k, "new")), delete_where=F.col("k") % 2 == 0)
+        keyed.merge(pairs(spark))
+        keyed.fold(most_versions=3)
+        assert keyed.versions.current()[0] == base and len(keyed.versions.current()) <= 3
+    assert keyed.version() == 9
+    assert_rows(keyed.read().where("k < 9"), [*((k, "new") for k in (1, 3, 5, 7)), (8, "old")])
+
+
+def test_rows_appended_during_a_compaction_survive_it(spark, log, monkeypatch):
+    def append_first(old, new):
+        log.append(pairs(spark, (3, "c")))
+        substitute(old, new)
+
+    log.append(pairs(spark, (1, "a")))
+    log.append(pairs(spark, (2, "b")))
+    substitute = log.versions.substitute
+    monkeypatch.setattr(log.versions, "substitute", append_first)
+    log.compact()
+    assert len(log.versions.current()) == 2
+    assert_rows(log.appended(after=1), [(2, "b"), (3, "c")])
 
 
 def test_failed_write_is_invisible_and_does_not_block_the_next(spark, log):
@@ -77,6 +123,7 @@ def test_merges_apply_in_order_before_and_after_compaction(spark, keyed):
     steps = [{1: None, 4: "d"}, {2: "gone", 4: "gone"}, {2: "back"}, {5: "gone"}, {3: "new"}]
     for step in steps:
         keyed.merge(pairs(spark, *step.items()), delete_where=F.col("v") == "gone")
+        keyed.fold(most_versions=4)
         model = {k: v for k, v in (model | step).items() if v != "gone"}
         assert_rows(keyed.read(), model.items())
     assert len(keyed.versions.current()) == 2
@@ -89,11 +136,12 @@ def test_adopted_data_is_read_in_place_and_never_offered_for_removal(spark, log,
     files = sorted(outside.iterdir())
     log.adopt(str(outside))
     log.append(pairs(spark, (2, "b")))
+    part = log.versions.path(log.versions.current()[1])
     log.compact()
     assert_rows(log.read(), [(1, "a"), (2, "b")])
     assert_rows(log.appended(), [(2, "b")])
     assert sorted(outside.iterdir()) == files
-    assert log.versions.superseded() == [log.versions.path(1), log.versions.path(2)]
+    assert log.versions.superseded() == [part]
     with pytest.raises(DayledgerError, match="already holds data"):
         log.adopt(str(outside))
 
@@ -113,6 +161,24 @@ def test_export_is_ordered_replaces_the_last_one_and_loses_nothing(spark, wareho
     assert [line.split(",")[1] for line in lines] == ["0001-01-01", "1582-10-10", "2026-01-02"]
 
 
+def test_export_stays_in_one_place_across_processes(spark, warehouse, monkeypatch):
+    first = warehouse.export.write(frame(spark, GOLD, [gold_row(date(2020, 1, 1))]))
+    monkeypatch.setattr(folders, "_MADE_HERE", set())
+    for day in (2, 3):
+        assert warehouse.export.write(frame(spark, GOLD, [gold_row(date(2020, 1, day))])) == first
+    plain = spark.read.csv(first, header=True, recursiveFileLookup=True)
+    assert_rows(plain.select("day"), [("2020-01-03",)])
+    (kept,) = warehouse.free_superseded()
+    assert warehouse.superseded() == [kept]
+    assert_rows(GoldExport(spark, kept).read().select("day"), [(date(2020, 1, 1),)])
+
+
+def test_export_does_not_displace_files_that_are_not_its_own(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ExportError, match="other than a Gold export"):
+        GoldExport(spark, str(tmp_path)).write(frame(spark, GOLD, []))
+
+
 def test_export_reader_drops_rows_whose_day_does_not_parse(spark, tmp_path):
     # A hand-edited export, made up for this test.
     rows = (f"1,{day}" + "," * 15 for day in ("2026-01-01", "soon", "", "2026-02-30"))

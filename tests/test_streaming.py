@@ -24,6 +24,7 @@ JOBS = {
     "stream_csv_ingest": ([EXPORT_FILES], QUARANTINE),
     "stream_bronze_dedup": ([LOGS["unified"]], BRONZE),
     "stream_silver_upsert": ([BRONZE], SILVER["caffeine"]),
+    "stream_warehouse": ([EXPORT_FILES], GOLD),
     "stream_daily_features": ([LOGS["unified"]], GOLD),
     "stream_high_caffeine_alerts": ([LOGS["caffeine"]], alerts.CAFFEINE_BY_MINUTE),
     "stream_late_caffeine_low_sleep": (
