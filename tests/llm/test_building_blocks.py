@@ -61,7 +61,8 @@ def test_shingle_fingerprints_overlap_like_the_shingles(texts, width):
 
 def test_batches_are_regrouped_by_size_and_no_text_is_cut():
     texts = ["a" * size for size in (10, 5000, 0, 400, 400, 400, 10)] + [None]
-    batches = [pa.record_batch({"text": pa.array(some, pa.string())}) for some in (texts, [], texts)]
+    whole = pa.record_batch({"text": texts})
+    batches = [whole, whole[:0], whole]
     regrouped = [batch["text"].to_pylist() for batch in by_text_size(batches, 1000)]
     assert sum(regrouped, []) == texts * 2
     assert all(sum(len(text or "") for text in batch[:-1]) < 1000 for batch in regrouped)
@@ -86,5 +87,6 @@ def test_group_values_reach_every_row_of_a_hot_key(spark, either_join, monkeypat
 def test_lanes_split_only_the_hot_key(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lanes = frames.Lanes(rows.groupBy("key").count(), "key", rows_per_lane=100)
-    assert lanes.deal(rows, "id").groupBy("key", "lane").count().agg(F.max("count")).first()[0] < 150
+    sizes = lanes.deal(rows, "id").groupBy("key", "lane").count()
+    assert sizes.agg(F.max("count")).first()[0] < 150
     assert lanes.copy(rows.select("key").distinct()).count() == 2000 + 10

@@ -19,7 +19,8 @@ COPY, NEAR_COPY, LEAK, PRIVATE, LONG = range(110, 115)
 
 
 def write_tables(spark, folder, docs, labels=(), items=()):
-    with_clashing_columns(table(spark, DOCUMENTS, docs)).write.parquet(f"{folder}/documents.parquet")
+    documents = with_clashing_columns(table(spark, DOCUMENTS, docs))
+    documents.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
     table(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

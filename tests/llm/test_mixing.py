@@ -80,7 +80,8 @@ def test_named_weights_a_smaller_budget_and_another_seed(spark):
     docs = table(spark, DOCS, ((at, ("a", None, "c")[at % 3], "w") for at in range(300)))
     plans = [plan_mix(docs, Mix({"a": 1, None: 4}, 0.5, seed=seed)).collect() for seed in (1, 2)]
     for plan in plans:
-        assert Counter(row.source for row in plan for _ in range(row.copies)) == {"a": 30, None: 120}
+        taken = Counter(row.source for row in plan for _ in range(row.copies))
+        assert taken == {"a": 30, None: 120}
     assert set(plans[0]) != set(plans[1])
 
 

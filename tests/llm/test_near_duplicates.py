@@ -106,7 +106,8 @@ def test_tiles_are_small_and_cover_every_pair_of_components(spark, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_WEIGHT", 3000)
     component = {at: at if at < 25 else 25 for at in range(400)}
     members = table(spark, MEMBERS, ((0, at, 100, own) for at, own in component.items()))
-    tiles = set_links.covering_tiles(members).groupBy("tile").agg(F.collect_list("doc_id")).collect()
+    placements = set_links.covering_tiles(members)
+    tiles = placements.groupBy("tile").agg(F.collect_list("doc_id")).collect()
     met = {pair for _, ids in tiles for pair in combinations(sorted(ids), 2)}
     assert met >= {(a, b) for a, b in combinations(range(400), 2) if component[a] != component[b]}
     assert max(len(ids) for _, ids in tiles) < 45 and len(tiles) < 130

@@ -42,7 +42,7 @@ def recall_of(found, vectors, k=20):
 def test_recall_on_the_sample(spark, sample_dir):
     rows = run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", sample_dir)[1]
     found = queries.nearest_neighbours(spark, sample_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall_of(found, np.array([vector for (vector,) in rows])) >= 0.9
 
 

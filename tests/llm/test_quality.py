@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayledger.llm import nbsvm, quality, queries
-from tests.llm.corpus import WORDLESS, by_id, documents, prose, run_sql, table, with_clashing_columns
+from tests.llm.corpus import (
+    WORDLESS,
+    by_id,
+    documents,
+    prose,
+    run_sql,
+    table,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -76,7 +84,8 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
 
 
 def test_shapes_carry_over_to_unseen_words_and_odd_rows_get_scores(spark):
-    labels = [(at, 1 - at % 2) for at in range(60)] + [(0, 1), (1, 1), (2, None), (None, 0), (99, 0)]
+    labels = [(at, 1 - at % 2) for at in range(60)]
+    labels += [(0, 1), (1, 1), (2, None), (None, 0), (99, 0)]
     known = documents(spark, made_up_corpus(1, 60))
     model = quality.train_classifier(known.union(known), table(spark, LABELS, labels))
     clean, noisy = made_up_corpus(2, 2)

@@ -92,7 +92,8 @@ def test_random_tokens_fail_the_battery_about_as_often_as_they_should(alphabet,
 
 def test_each_test_sees_its_own_kind_of_structure():
     ramp, few = np.arange(64), np.array(Random(0).choices([3, 60], k=64))
-    assert randomness.uniformity_test(ramp, ramp) > 0.5 > 1e-9 > randomness.uniformity_test(few, ramp)
+    assert randomness.uniformity_test(ramp, ramp) > 0.5
+    assert randomness.uniformity_test(few, ramp) < 1e-9
     assert randomness.runs_test(few, 64) > 0.05 > 1e-9 > randomness.runs_test(ramp, 64)
     assert randomness.serial_correlation_test(ramp, 64) < 1e-9
 
