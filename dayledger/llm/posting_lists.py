@@ -34,6 +34,7 @@ COMPONENTS_PER_TASK = 2_000_000
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _ADDRESSED = "shard long, id long, vector array<double>, lists array<long>"
 _SAMPLE_ROWS_PER_LIST = 8
+_LEAST_ROWS_PER_ANSWER = 200
 _QUERIES_PER_BATCH = 256
 _FIRST_BEAM = 16
 
@@ -200,7 +201,9 @@ def _scan_lists(postings: DataFrame, queries: DataFrame, routing: Routing, k: in
     """Each query's ``k`` best pairs from each shard that holds any of its lists."""
     dimensions, sizes = routing.dimensions, routing.list_sizes
     rows_per_task = max(COMPONENTS_PER_TASK // dimensions, 1)
-    shard_size = min(rows_per_task, math.ceil(sizes.sum() / task_count(postings.sparkSession)))
+    # Each shard answers a query with k pairs, so slivers would multiply the pairs to be merged.
+    fair_share = math.ceil(sizes.sum() / task_count(postings.sparkSession))
+    shard_size = min(max(fair_share, _LEAST_ROWS_PER_ANSWER * k), rows_per_task)
     starts = np.cumsum(sizes) - sizes
     firsts = starts // shard_size
     spans = np.where(sizes > 0, (starts + sizes - 1) // shard_size - firsts + 1, 0)
