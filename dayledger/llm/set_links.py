@@ -102,8 +102,13 @@ def _weight() -> Column:
 
 
 def crowded_cohorts(members: DataFrame) -> Stored:
-    """The cohorts that do not fit one block, with the number of ``blocks`` that they need."""
-    sizes = members.groupBy("cohort").agg(F.ceil(_weight() / BLOCK_WEIGHT).alias("blocks"))
+    """The cohorts that do not fit one block, with the number of ``blocks`` that they need.
+
+    With few candidates, blocks shrink towards half a task's share, which keeps the tasks even.
+    """
+    half_share = (members.agg(_weight()).first()[0] or 0) / task_count(members.sparkSession) / 2
+    block_weight = min(max(half_share, BLOCK_WEIGHT / 20), BLOCK_WEIGHT)
+    sizes = members.groupBy("cohort").agg(F.ceil(_weight() / block_weight).alias("blocks"))
     return store(sizes.where("blocks > 1"), "crowded-cohorts")
 
 
