@@ -98,13 +98,20 @@ def _possible_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _active(asked: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: per ``rule`` and ``day``, the open intervals and the one that decides."""
-    listings = shuffled(intervals.select(_LISTING).distinct())
-    questions = asked.join(listings, "rule").withColumn("asked", F.lit(True))
-    starts = intervals.selectExpr(
-        *_LISTING, "valid_from AS day", "false AS asked", "struct(valid_from, valid_to) AS span"
+    """The as-of join: per ``rule`` and ``day``, the open intervals and the one that decides.
+
+    Each month is sorted on its own, together with the intervals that reach into it.
+    """
+    asked = asked.withColumn("month", F.trunc("day", "month"))
+    starts = (
+        intervals.join(shuffled(asked.select("rule", "month").distinct()), "rule")
+        .where("valid_from <= last_day(month) AND (month < valid_to) IS NOT FALSE")
+        .selectExpr(*_LISTING, "month", "valid_from AS day", "struct(valid_from, valid_to) AS span")
+        .withColumn("asked", F.lit(False))
     )
-    timeline = Window.partitionBy(_LISTING).orderBy("day", "asked")
+    listings = shuffled(starts.select(*_LISTING, "month").distinct())
+    questions = asked.join(listings, ["rule", "month"]).withColumn("asked", F.lit(True))
+    timeline = Window.partitionBy(*_LISTING, "month").orderBy("day", "asked")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.last("span", ignorenulls=True).over(so_far)
     answers = questions.unionByName(starts, allowMissingColumns=True).withColumn("span", latest)
@@ -130,7 +137,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     intervals = store(validity_intervals(entries), "intervals").rows
     rules = _possible_rules(captures, intervals)
-    asked = rules.select("rule", "day").where("day IS NOT NULL").distinct()
+    asked = store(rules.select("rule", "day").where("day IS NOT NULL").distinct(), "asked").rows
     matches = lookup(rules, store(_active(asked, intervals), "active"), ["rule", "day"], "page_id")
     deciding = F.max(F.when(F.col("entry").isNotNull(), F.struct("n_labels", "depth", "entry")))
     judged = matches.groupBy(_CAPTURE).agg(
