@@ -80,9 +80,12 @@ class Folder:
         """Rename the folder. Fails rather than replace anything."""
         self._rename(self._path, target._path)
 
+    def was_made_here(self) -> bool:
+        return self.location in _MADE_HERE
+
     def remove_if_made_here(self) -> bool:
         """Remove the folder if this process made it, and tell whether it is gone."""
-        if self.location not in _MADE_HERE:
+        if not self.was_made_here():
             return False
         _MADE_HERE.remove(self.location)
         return self._system.delete(self._path, True)

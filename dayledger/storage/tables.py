@@ -108,7 +108,7 @@ class Table:
         if current := self.versions.current():
             self._rewrite(current, choose(self._contents(current)), Kind.FULL)
 
-    def fold(self, most_versions: int = 20) -> None:
+    def fold(self, most_versions: int) -> None:
         """If there are too many versions, merge the small recent ones. A stream may keep writing.
 
         A version is merged once the later ones together are as large, so a row is rewritten a

@@ -7,6 +7,7 @@ process at a time.
 """
 
 import json
+import re
 from collections.abc import Sequence
 from enum import StrEnum
 from threading import Lock
@@ -18,7 +19,7 @@ from dayledger.storage.folder import Folder
 
 TAGS_REMEMBERED = 200
 
-_PREFIX = "version="
+_DATA_FOLDER = re.compile(r"version=\d+-[0-9a-f]{32}")
 _PUBLISHING = Lock()
 
 
@@ -78,7 +79,7 @@ class Versions:
         self._about = about or {}
 
     def new_folder(self, load: int) -> str:
-        return self.folder.new_name(f"{_PREFIX}{load}")
+        return self.folder.new_name(f"version={load}")
 
     def path(self, version: Version) -> str:
         return version.folder if version.kind == Kind.LINK else f"{self.location}/{version.folder}"
@@ -87,6 +88,10 @@ class Versions:
         """The latest whole version, if there is one, and the parts published after it."""
         return [Version(*fields) for fields in self.journal.last().get("versions", ())]
 
+    def written_here(self) -> bool:
+        """Whether this process is the table's writer, having made its latest version."""
+        return any((self.folder / last.folder).was_made_here() for last in self.current()[-1:])
+
     def loads_tagged(self, tag: str | None) -> list[int]:
         """The loads published under ``tag``, among the last ``TAGS_REMEMBERED`` that had one."""
         return [load for name, load in self.journal.last().get("tags", ()) if name == tag]
@@ -111,5 +116,5 @@ class Versions:
     def superseded(self) -> list[str]:
         """Data folders that no new reader will open. Ask only while nothing is being written."""
         needed = {version.folder for version in self.current()}
-        written = (name for name in self.folder.names() if name.startswith(_PREFIX))
+        written = filter(_DATA_FOLDER.fullmatch, self.folder.names())
         return [f"{self.location}/{name}" for name in written if name not in needed]

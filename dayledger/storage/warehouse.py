@@ -14,6 +14,7 @@ from dayledger.sources.dataset import Dataset
 from dayledger.storage.export import GoldExport
 from dayledger.storage.folder import Folder
 from dayledger.storage.tables import KeyedTable, LogTable, Table, open_table
+from dayledger.storage.versions import Versions
 
 CHECKPOINTS_FOLDER = "checkpoints"
 REPORTS_FOLDER = "reports"
@@ -82,15 +83,19 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _table_locations(self) -> list[str]:
+        folders = Folder(self.spark, self.location), Folder(self.spark, self.path(REPORTS_FOLDER))
+        return [(folder / name).location for folder in folders for name in folder.names()]
+
     def all_tables(self) -> list[Table]:
         """Every stored table: the layers, and whatever streams, models and reports have added."""
-        folders = Folder(self.spark, self.location), Folder(self.spark, self.path(REPORTS_FOLDER))
-        places = ((folder / name).location for folder in folders for name in folder.names())
-        return [table for place in places if (table := open_table(self.spark, place))]
+        opened = (open_table(self.spark, location) for location in self._table_locations())
+        return list(filter(None, opened))
 
     def superseded(self) -> list[str]:
         """Folders of replaced and abandoned versions, which no job will read again."""
-        tables = [old for table in self.all_tables() for old in table.versions.superseded()]
+        each = (Versions(self.spark, location) for location in self._table_locations())
+        tables = [old for versions in each for old in versions.superseded()]
         return tables + self.export.superseded()
 
     def free_superseded(self) -> list[str]:

@@ -13,6 +13,7 @@ from dayledger.storage.warehouse import CHECKPOINTS_FOLDER, Warehouse
 BatchWriter = Callable[[DataFrame, str], object]
 
 FOLD_EVERY_SECONDS = 30
+MOST_VERSIONS = 20
 
 # State is never evicted, so it belongs on disk and must be checkpointed by its changes only.
 _STATE_STORE = {
@@ -59,6 +60,13 @@ def start(
         )
 
 
+def _fold_own_tables(warehouse: Warehouse) -> None:
+    """Other tables are left to the processes that write them."""
+    for table in warehouse.all_tables():
+        if table.versions.written_here():
+            table.fold(MOST_VERSIONS)
+
+
 def wait_for(queries: Sequence[StreamingQuery], warehouse: Warehouse | None = None) -> None:
     """Wait until a job's streams have ended. If one fails, stop the others and raise its error.
 
@@ -70,8 +78,7 @@ def wait_for(queries: Sequence[StreamingQuery], warehouse: Warehouse | None = No
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
             if warehouse and (not running or time.monotonic() > folded_at + FOLD_EVERY_SECONDS):
-                for table in warehouse.all_tables():
-                    table.fold()
+                _fold_own_tables(warehouse)
                 folded_at = time.monotonic()
     finally:
         for query in queries:

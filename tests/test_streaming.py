@@ -10,8 +10,9 @@ from dayledger.errors import DayledgerError
 from dayledger.queries import sql, streams
 from dayledger.schemas import BRONZE, EXPORT_FILES, GOLD, LOGS, QUARANTINE, SILVER
 from dayledger.sources.dataset import Dataset
+from dayledger.storage import folder as folders
 from dayledger.storage.versions import Versions
-from dayledger.streaming import alerts, layers, monitoring
+from dayledger.streaming import alerts, layers, monitoring, runner
 from dayledger.streaming.events import thin_copies
 from dayledger.streaming.jobs import STREAMS
 from dayledger.streaming.runner import wait_for
@@ -135,3 +136,18 @@ def test_feature_stream_refuses_a_gold_table_that_it_did_not_build(spark, wareho
     log = Dataset(spark, awkward_dir).stream(LOGS["unified"])
     with pytest.raises(DayledgerError, match="another job"):
         layers.start_daily_features(warehouse, {"unified": log})
+
+
+def test_a_long_stream_folds_its_own_tables_and_no_others(spark, warehouse, tmp_path, monkeypatch):
+    for _ in range(3):
+        warehouse.quarantine.append(frame(spark, QUARANTINE, [{"person_id": 1}]))
+    monkeypatch.setattr(folders, "_MADE_HERE", set())
+    monkeypatch.setattr(runner, "MOST_VERSIONS", 2)
+    monkeypatch.setattr(runner, "FOLD_EVERY_SECONDS", 0)
+    for day in (1, 2, 3, 1, 4, 5):
+        add_file(tmp_path, LOGS["sleep"], [record(date_raw=f"1/{day}/26", sleep_minutes="400")])
+    log = Dataset(spark, str(tmp_path)).stream(LOGS["sleep"], files_per_batch=1)
+    wait_for(layers.start_log_ingest(warehouse, {"sleep": log}), warehouse)
+    assert warehouse.bronze.version() == warehouse.bronze.read().count() == 5
+    assert len(warehouse.bronze.versions.current()) <= 2
+    assert len(warehouse.quarantine.versions.current()) == 3
