@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.execution import union_all
+from dayledger.functions.numbers import total
 from dayledger.llm.arrays import Ragged, pack, unpack
 from dayledger.llm.frames import ids_and_texts, store
 from dayledger.llm.words import by_text_size, ending_grams, fingerprints, split_words
@@ -32,6 +33,8 @@ BLOCK_BYTES = 6_000_000
 SHARD_ENTRIES = 1_000_000
 
 _BLOCK = "doc_ids array<long>, lengths array<long>, vocabulary binary, codes binary, n_words long"
+_RUN = "shard long, block long, grams binary, counts binary"
+_ANSWER = "block long, shard long, totals binary"
 _SCORE = "doc_id long, n_words long, log10_score double, longest_matches array<long>"
 
 
@@ -57,35 +60,62 @@ def _words_of(block: pa.RecordBatch | pa.Table) -> Ragged:
     return Ragged(vocabulary[unpack(block["codes"]).values], block["lengths"][0].values.to_numpy())
 
 
-def _explode(blocks: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams with their counts, in one row per shard of the hash range."""
-    for block in (batch[at : at + 1] for batch in blocks for at in range(len(batch))):
-        words = _words_of(block)
-        grams = ending_grams(words, width).values[words.positions() >= width - 1]
-        grams, counts = np.unique(grams, return_counts=True)
-        shard_ids, lengths = np.unique((grams >> 32) * shards >> 32, return_counts=True)
-        gaps = Ragged(np.diff(grams, prepend=np.uint64(0)), lengths)
-        gaps.values[gaps.starts()] = grams[gaps.starts()]
-        yield pa.record_batch(
-            {
-                "shard": shard_ids.astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(gaps)),
-                "scored": pa.repeat(block["scored"][0], len(gaps)),
-                "grams": pack(gaps),
-                "counts": pack(gaps.like(counts * block["counted"][0].as_py())),
-            }
-        )
+def _runs(grams: np.ndarray, counts: np.ndarray, block: int | None, shards: int) -> pa.RecordBatch:
+    """Sorted n-grams and what they add to the counts, in one row per shard of the hash range."""
+    shard_ids, lengths = np.unique((grams >> 32) * shards >> 32, return_counts=True)
+    gaps = Ragged(np.diff(grams, prepend=np.uint64(0)), lengths)
+    gaps.values[gaps.starts()] = grams[gaps.starts()]
+    return pa.record_batch(
+        {
+            "shard": shard_ids.astype(np.int64),
+            "block": pa.repeat(pa.scalar(block, pa.int64()), len(gaps)),
+            "grams": pack(gaps),
+            "counts": pack(gaps.like(counts)),
+        }
+    )
+
+
+def _exploded(blocks: DataFrame, width: int, shards: int, counted: bool) -> DataFrame:
+    """Each block's distinct n-grams as runs. They add to the counts only if ``counted``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            words = _words_of(block)
+            grams = ending_grams(words, width).values[words.positions() >= width - 1]
+            grams, counts = np.unique(grams, return_counts=True)
+            yield _runs(grams, counts * counted, block["block"][0].as_py(), shards)
+
+    return blocks.mapInArrow(explode, _RUN)
 
 
-def _count_and_join(shard: pa.Table) -> pa.Table:
-    """Sum one shard of the count table, and give every n-gram in the shard its total."""
-    gaps = unpack(shard["grams"])
+def _table_runs(table: DataFrame, shards: int) -> DataFrame:
+    """Rows of a count table as runs that belong to no block."""
+
+    def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch["gram"].to_numpy().view(np.uint64)
+            order = grams.argsort()
+            yield _runs(grams[order], batch["count"].to_numpy()[order], None, shards)
+
+    return table.select("gram", "count").mapInArrow(to_runs, _RUN)
+
+
+def _sum_shard(runs: pa.Table) -> tuple[pa.Table, Ragged]:
+    """One shard of the count table, and for each entry of each run its row in that table."""
+    gaps = unpack(runs["grams"])
     grams, starts = np.cumsum(gaps.values), gaps.starts()
     grams -= np.repeat(grams[starts] - gaps.values[starts], gaps.lengths)
-    _, table_rows = np.unique(grams, return_inverse=True)
-    count_table = np.bincount(table_rows, weights=unpack(shard["counts"]).values)
-    totals = pack(gaps.like(count_table[table_rows]))
-    return shard.select(["block", "shard"]).append_column("totals", totals).filter(shard["scored"])
+    distinct, table_rows = np.unique(grams, return_inverse=True)
+    counts = np.bincount(table_rows, weights=unpack(runs["counts"]).values)
+    table = pa.table({"gram": distinct.view(np.int64), "count": counts.astype(np.int64)})
+    return table, gaps.like(table_rows)
+
+
+def _join_shard(runs: pa.Table) -> pa.Table:
+    """Join a shard of the count table to the n-grams that the blocks have sent there."""
+    table, table_rows = _sum_shard(runs)
+    totals = pack(table_rows.like(table["count"].to_numpy()[table_rows.values]))
+    return runs.select(["block", "shard"]).append_column("totals", totals).drop_null()
 
 
 def _counts_per_word(words: Ragged, width: int, answers: pa.Table, leave_out: bool) -> np.ndarray:
@@ -105,11 +135,12 @@ def _counts_per_word(words: Ragged, width: int, answers: pa.Table, leave_out: bo
 
 
 def _sum_per_document(
-    block: pa.Table, answers: pa.Table, order: int, backoff: float, corpus_words: int
+    block: pa.Table, answers: pa.Table, order: int, backoff: float, known: int, leave_out: bool
 ) -> pa.Table:
-    words, leave_out = _words_of(block), block["counted"][0].as_py()
+    """Score a block from the ``answers`` to its n-grams, in a corpus of ``known`` words."""
+    words = _words_of(block)
     counts = _counts_per_word(words, 1, answers, leave_out)
-    other_words = np.maximum(corpus_words - words.lengths * leave_out, 1)
+    other_words = np.maximum(known - words.lengths * leave_out, 1)
     scores = np.maximum(counts, backoff) / np.repeat(other_words, words.lengths)
     longest = (counts > 0).astype(np.int8)
     for width in range(2, order + 1):
@@ -129,30 +160,40 @@ def _sum_per_document(
     )
 
 
-def _blocks(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
+def _stored_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents in numbered blocks, and the number of their words."""
     encoded = ids_and_texts(docs).mapInArrow(partial(_encode_blocks, size=BLOCK_BYTES), _BLOCK)
-    return encoded.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
+    blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()), "word-blocks").rows
+    return blocks, blocks.agg(total("n_words")).first()[0]
 
 
-def _corpus_counts(blocks: DataFrame, width: int, shards: int) -> DataFrame:
-    """The total count of every n-gram of every scored block, stored to free the larger shuffle."""
-    exploded = blocks.mapInArrow(
-        partial(_explode, width=width, shards=shards),
-        "shard long, block long, scored boolean, grams binary, counts binary",
-    )
-    joined = exploded.groupBy("shard").applyInArrow(
-        _count_and_join, "block long, shard long, totals binary"
+def _shard_count(rows: DataFrame, words: int) -> int:
+    return max(task_count(rows.sparkSession), math.ceil(words / SHARD_ENTRIES))
+
+
+def count_ngrams(corpus: DataFrame, order: int = 3) -> DataFrame:
+    """The count tables of a corpus: each n-gram's ``width``, fingerprint ``gram`` and ``count``.
+
+    Store them to score many batches against one corpus. The tables of several corpora may simply
+    be united. Every row of ``corpus`` (``doc_id``, ``text``) counts, and a null text adds nothing.
+    """
+    blocks, words = _stored_blocks(corpus)
+    return union_all(
+        _exploded(blocks, width, _shard_count(corpus, words), counted=True)
+        .groupBy("shard")
+        .applyInArrow(lambda runs: _sum_shard(runs)[0], "gram long, count long")
+        .select(F.lit(width).alias("width"), "gram", "count")
+        for width in range(1, order + 1)
     )
-    return store(joined, "ngram-counts").rows.withColumn("width", F.lit(width))
 
 
 def score_documents(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+    docs: DataFrame, counts: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
-    """Score each row of ``docs`` (``doc_id``, ``text``) against the n-gram counts of ``corpus``.
+    """Score each row of ``docs`` (``doc_id``, ``text``) against the ``counts`` of a corpus.
 
-    Without a ``corpus``, each row is scored against all the other rows: its own n-grams are taken
-    off the counts, or every n-gram would be known. Words are split at ASCII white space, with A-Z
+    Without ``counts``, each row is scored against all the other rows: its own n-grams are taken
+    off their counts, or every n-gram would be known. Words are split at ASCII white space, with A-Z
     in lower case. A word scores the relative frequency of the longest known n-gram that ends in
     it, times ``backoff`` for each word of context given up. An unknown word counts ``backoff``.
 
@@ -161,24 +202,28 @@ def score_documents(
 
     A null or empty text scores 0 with a null perplexity. Long texts are scored whole. Ids are only
     passed through, so null ids stay, and repeated rows each count and each get a result. Other
-    columns are ignored. No rows give no rows; against an empty corpus every word is unknown.
+    columns are ignored. No rows give no rows; against empty counts every word is unknown.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor in (0, 1]")
-    blocks = _blocks(docs, counted=corpus is None, scored=True)
-    if corpus is not None:
-        blocks = blocks.unionByName(_blocks(corpus, counted=True, scored=False))
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks").rows
-    all_words, corpus_words = blocks.selectExpr(
-        "coalesce(sum(n_words), 0)", "coalesce(sum(n_words) FILTER (WHERE counted), 0)"
-    ).first()
-    shards = max(task_count(docs.sparkSession), math.ceil(all_words / SHARD_ENTRIES))
-    answers = union_all(_corpus_counts(blocks, width, shards) for width in range(1, order + 1))
-
-    def sum_block(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _sum_per_document(block, its_answers, order, backoff, corpus_words)
-
-    together = blocks.where("scored").groupBy("block").cogroup(answers.groupBy("block"))
+    leave_out = counts is None
+    blocks, words = _stored_blocks(docs)
+    known = words if leave_out else counts.where("width = 1").agg(total("count")).first()[0]
+    shards = _shard_count(docs, max(words, known))
+
+    def joined(width: int) -> DataFrame:
+        """Stored one order at a time, which frees the far larger shuffle behind it."""
+        runs = _exploded(blocks, width, shards, counted=leave_out)
+        if not leave_out:
+            runs = runs.union(_table_runs(counts.where(F.col("width") == width), shards))
+        totals = runs.groupBy("shard").applyInArrow(_join_shard, _ANSWER)
+        return store(totals, "ngram-counts").rows.withColumn("width", F.lit(width))
+
+    def sum_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _sum_per_document(block, answers, order, backoff, known, leave_out)
+
+    answers = union_all(map(joined, range(1, order + 1)))
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(sum_block, _SCORE).selectExpr(
         "doc_id",
         "n_words",

@@ -48,9 +48,12 @@ def test_sample_equals_the_plain_statement(spark, sample_dir):
     assert_matches_sql(scores, sql.statement("backoff_scores"), sample_dir)
 
 
-def test_scores_worked_out_by_hand(spark):
-    corpus = documents(spark, ["a b c", "a b d", "b c"])
-    (found,) = backoff.score_documents(documents(spark, ["A b c a z"]), corpus).collect()
+def test_scores_against_stored_tables_worked_out_by_hand(spark, tmp_path):
+    for texts in (["a b c", "a b d", None], ["b c"]):
+        backoff.count_ngrams(documents(spark, texts)).write.parquet(str(tmp_path), mode="append")
+    counts = spark.read.parquet(str(tmp_path))
+    assert_rows(counts.groupBy("width").sum("count"), [(1, 8), (2, 5), (3, 2)])
+    (found,) = backoff.score_documents(documents(spark, ["A b c a z"]), counts).collect()
     expected = 2 / 8 * 2 / 2 * 1 / 2 * (0.4**2 * 2 / 8) * (0.4**3 / 8)
     assert found.log10_score == pytest.approx(math.log10(expected))
     assert found.perplexity == pytest.approx(expected ** (-1 / 5))
@@ -78,5 +81,6 @@ def test_wordless_texts_and_empty_tables(spark):
     assert backoff.score_documents(nothing, order=2).isEmpty()
     wordless = backoff.score_documents(documents(spark, WORDLESS), order=2)
     assert_rows(wordless, [(at, 0, 0.0, None, [0, 0, 0]) for at in range(3)])
-    unknown = by_id(backoff.score_documents(documents(spark, ["a b"]), nothing, order=2))
+    no_counts = backoff.count_ngrams(nothing, order=2)
+    unknown = by_id(backoff.score_documents(documents(spark, ["a b"]), no_counts, order=2))
     assert unknown[0].longest_matches == [2, 0, 0]
