@@ -7,15 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.execution import counting, materialize
+from dayledger.execution import materialize_counted
 from dayledger.operators import joins
 
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _NARROW_ROWS_PER_LANE = 100_000
 
 
 class Stored(NamedTuple):
-    """Rows in the shared scratch folder, which outlive any executor, and their number."""
+    """Rows in shared storage, which outlive any executor. There are ``size`` at most."""
 
     rows: DataFrame
     size: int
@@ -36,14 +37,24 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, purpose: str) -> Stored:
     """Cut the lineage of ``rows`` with a written table, counting them on the way."""
-    observed, count = counting(rows)
     with freeing_shuffles(rows.sparkSession):
-        return Stored(materialize(observed, purpose), count())
+        return Stored(*materialize_counted(rows, purpose))
+
+
+def text_for_python(docs: DataFrame) -> Column:
+    """The ``text`` column, for a step that hands it to Python.
+
+    Unless the session has chosen a size for Arrow batches, this lowers it for good: Spark's 64 MB
+    lie in several copies outside the heap of every running task.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SIZE, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SIZE, "4m")
+    return docs["text"].cast("string").alias("text")
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working column."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), text_for_python(docs))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

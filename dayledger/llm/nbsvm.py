@@ -103,7 +103,7 @@ def _fit_margins(rows: list[np.ndarray], positive: np.ndarray, size: int, cost:
     return Model(ratios.astype(np.float32), weights.astype(np.float32), bias)
 
 
-def fit(features: Ragged, positive: np.ndarray, size: int, cost: float = 1.0) -> Model:
+def fit(rows: list[np.ndarray], positive: np.ndarray, size: int, cost: float = 1.0) -> Model:
     """Fit on rows of distinct feature numbers below ``size``.
 
     Without examples of both classes, every row gets the smoothed share of positive examples.
@@ -112,14 +112,13 @@ def fit(features: Ragged, positive: np.ndarray, size: int, cost: float = 1.0) ->
     if not (hits and misses):
         nothing = np.zeros(size, dtype=np.float32)
         return Model(nothing, nothing, float(np.log((hits + 1) / (misses + 1))))
-    rows = features.rows()
     folds = np.argsort(np.argsort(positive, kind="stable")) % _FOLDS
     margins = np.zeros(len(rows))
     for held_out in (folds == fold for fold in range(_FOLDS)):
         others = [row for row, out in zip(rows, held_out) if not out]
-        unseen = features.values[np.repeat(held_out, features.lengths)]
         model = _fit_margins(others, positive[~held_out], size, cost)
-        margins[held_out] = model.margins(Ragged(unseen, features.lengths[held_out]))
+        for at in np.flatnonzero(held_out):
+            (margins[at],) = model.margins(Ragged(rows[at], np.array([len(rows[at])])))
     slope, shift = fit_sigmoid(margins, positive)
     model = _fit_margins(rows, positive, size, cost)
     # With a handful of examples the folds can disagree; the bare margins are then the better guide.

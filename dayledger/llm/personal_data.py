@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dayledger.llm import checksums
-from dayledger.llm.frames import ids_and_texts, with_text
+from dayledger.llm.frames import ids_and_texts
 from dayledger.llm.spans import SPANS_DDL, SPANS_TYPE, Span, masked, outside, scan_texts
 
 THRESHOLD = 0.5
@@ -159,4 +159,4 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def redact_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """All rows and columns of ``docs``, with each span in ``text`` replaced by ``<KIND>``."""
-    return with_text(docs, masked(docs["text"], _HINT, partial(scan, threshold=threshold)))
+    return masked(docs, _HINT, partial(scan, threshold=threshold))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dayledger.execution import summary_table
 from dayledger.llm import nbsvm
 from dayledger.llm.arrays import Ragged, scramble
-from dayledger.llm.frames import ids_and_texts
+from dayledger.llm.frames import ids_and_texts, text_for_python
 from dayledger.llm.words import by_text_size, ending_grams, fingerprints, split_words
 from dayledger.operators.joins import shuffled
 
@@ -108,9 +108,10 @@ def train_classifier(
     """
     examples = _examples(ids_and_texts(docs), labels, max_examples, max_bytes)
     table = examples.mapInArrow(_with_features, "lot long, good boolean, features array<int>")
-    table = table.toArrow().sort_by("lot")
-    features = Ragged.from_arrow(table["features"].combine_chunks())
-    return nbsvm.fit(features, table["good"].to_numpy().astype(bool), 1 << FEATURE_BITS)
+    table = table.toArrow()
+    order = table["lot"].to_numpy().argsort()
+    rows = [table["features"][at].values.to_numpy() for at in order]
+    return nbsvm.fit(rows, table["good"].to_numpy().astype(bool)[order], 1 << FEATURE_BITS)
 
 
 def _score(docs: DataFrame, model: nbsvm.Model) -> Column:
@@ -122,7 +123,7 @@ def _score(docs: DataFrame, model: nbsvm.Model) -> Column:
         scores = [model.probabilities(features_of(piece["text"])) for piece in pieces]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
-    return quality_score(docs["text"].cast("string"))
+    return quality_score(text_for_python(docs))
 
 
 def score_quality(docs: DataFrame, model: nbsvm.Model) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.llm import randomness
-from dayledger.llm.frames import ids_and_texts, store, with_text
+from dayledger.llm.frames import ids_and_texts, store
 from dayledger.llm.spans import SPANS_DDL, SPANS_TYPE, Span, masked, outside, scan_texts
 
 # Each kind's pattern, and the least length of its group "value".
@@ -167,4 +167,4 @@ def redact_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataF
         passed = (token for token in candidates if token.level < levels[token.stratum])
         return matches + [Span(RANDOM_KIND, one.start, one.end, one.p_value) for one in passed]
 
-    return with_text(docs, masked(docs["text"], _HINT, secrets))
+    return masked(docs, _HINT, secrets)

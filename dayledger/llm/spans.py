@@ -8,9 +8,11 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.llm.frames import text_for_python, with_text
+
 T = TypeVar("T")
 
 
@@ -57,15 +59,15 @@ def mask(text: str, spans: Iterable[Span]) -> str:
     return "".join(pieces) + text[done:]
 
 
-def masked(text: Column, hint: str, scan: Callable[[str], list[Span]]) -> Column:
-    """``text`` with everything masked that ``scan`` finds. Null stays null."""
+def masked(docs: DataFrame, hint: str, scan: Callable[[str], list[Span]]) -> DataFrame:
+    """``docs`` with everything masked that ``scan`` finds in their ``text``. Null stays null."""
 
     @F.arrow_udf("string")
     def mask_texts(texts: pa.Array) -> pa.Array:
         edited = scan_texts(texts, hint, lambda one: mask(one, scan(one)), None)
         return pc.coalesce(pa.array(edited, texts.type), texts)
 
-    return mask_texts(text.cast("string"))
+    return with_text(docs, mask_texts(text_for_python(docs)))
 
 
 def listing(spans: Column) -> Column:
