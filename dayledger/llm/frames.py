@@ -86,7 +86,7 @@ def lookup(rows: DataFrame, table: Stored, key: list[str], spread_by: str) -> Da
 
 
 class Lanes:
-    """Splits the keys that have too many rows for one task; all other keys keep a single lane.
+    """Splits the keys that have too many rows for one task into lanes from 1; others get lane 0.
 
     Deal one side of a join, copy the other, and join them on the key and ``lane``.
     """
@@ -101,16 +101,27 @@ class Lanes:
     def _with_lane(self, rows: DataFrame, spread_by: str, lane: str) -> DataFrame:
         if not self._hot.size:
             return rows.withColumn("lane", F.lit(0).cast("long"))
-        known = lookup(rows, self._hot, [self._key], spread_by).fillna({"lanes": 1})
+        known = lookup(rows, self._hot, [self._key], spread_by).fillna({"lanes": 0})
         return known.withColumn("lane", F.expr(lane)).drop("lanes")
 
     def deal(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Put each row in one of its key's lanes."""
-        return self._with_lane(rows, spread_by, f"pmod(xxhash64({spread_by}), lanes)")
+        lane = f"if(lanes = 0, 0, pmod(xxhash64({spread_by}), lanes) + 1)"
+        return self._with_lane(rows, spread_by, lane)
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in all of its key's lanes."""
-        return self._with_lane(rows, self._key, "explode(sequence(0L, lanes - 1))")
+        return self._with_lane(rows, self._key, "explode(sequence(least(lanes, 1), lanes))")
+
+
+def join_groups(rows: DataFrame, groups: Stored, key: str, spread_by: str) -> DataFrame:
+    """Inner-join a narrow table that has each ``key`` once, with the ``count`` of its rows."""
+    values = groups.rows.drop("count")
+    if groups.size <= joins.BROADCAST_KEY_LIMIT:
+        return rows.join(F.broadcast(values), key)
+    lanes = Lanes(groups.rows, key, _NARROW_ROWS_PER_LANE)
+    copies = joins.shuffled(lanes.copy(values))
+    return lanes.deal(rows, spread_by).join(copies, [key, "lane"]).drop("lane")
 
 
 def with_group_values(
@@ -122,9 +133,4 @@ def with_group_values(
     """
     named = (value.alias(name) for name, value in aggregates.items())
     groups = rows.groupBy(key).agg(F.count("*").alias("count"), *named).where(having)
-    groups, group_count = store(groups, "groups")
-    if group_count <= joins.BROADCAST_KEY_LIMIT:
-        return rows.join(F.broadcast(groups.drop("count")), key)
-    lanes = Lanes(groups, key, _NARROW_ROWS_PER_LANE)
-    copies = joins.shuffled(lanes.copy(groups.drop("count")))
-    return lanes.deal(rows, spread_by).join(copies, [key, "lane"]).drop("lane")
+    return join_groups(rows, store(groups, "groups"), key, spread_by)

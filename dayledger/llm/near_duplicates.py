@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from dayledger.llm import set_links
 from dayledger.llm.arrays import Ragged
 from dayledger.llm.frames import (
+    Lanes,
+    Stored,
     ids_and_texts,
+    join_groups,
     lookup,
     only_listed,
     store,
@@ -34,6 +37,9 @@ from dayledger.llm.words import by_text_size, shingle_sets
 from dayledger.operators.components import connected_components
 from dayledger.operators.joins import shuffled
 
+SAMPLE_ONE_IN = 1000
+MEMBERS_PER_LANE = 100_000
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -63,16 +69,28 @@ def _sketch(
         )
 
 
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The members of every bucket that has several, with a small member as ``first``.
+
+    This is the largest shuffle, so it happens only once: a sample tells which buckets must be split
+    into lanes. The sample affects only the balance, as members of split buckets are all kept.
+    """
+    keyed = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    sampled = keyed.where(F.pmod(F.hash("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
+    sizes = sampled.groupBy("bucket").agg((F.count("*") * SAMPLE_ONE_IN).alias("count"))
+    lane = Window.partitionBy("bucket", "lane")
+    dealt = Lanes(sizes, "bucket", MEMBERS_PER_LANE).deal(keyed, "doc_id")
+    ends = {"first": F.min("doc_id").over(lane), "last": F.max("doc_id").over(lane)}
+    return dealt.withColumns(ends).where("first < last OR lane > 0")
+
+
 def _cohorts(sketches: DataFrame) -> DataFrame:
     """Each ``cohort`` with its documents. Two documents that share a bucket share a cohort.
 
-    A bucket goes to the smallest document that shares any bucket with one of its members. Merging
+    A bucket goes to the smallest document that leads any bucket of one of its members. Merging
     stops there, so chance matches cannot chain unrelated documents into one giant cohort.
     """
-    keyed = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = with_group_values(
-        keyed, "bucket", "doc_id", "first < last", first=F.min("doc_id"), last=F.max("doc_id")
-    )
+    shared = _shared_buckets(sketches)
     leader = F.min("first").over(Window.partitionBy("doc_id")).alias("leader")
     led = store(shared.select("bucket", "doc_id", "n_shingles", leader), "buckets").rows
     merged = with_group_values(led, "bucket", "doc_id", cohort=F.min("leader"))
@@ -85,16 +103,17 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(docs: DataFrame, sketches: Stored, similarity: Similarity) -> DataFrame:
     """Each linked document (``node``) but the smallest of its group, with that ``component``."""
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = with_group_values(
-        linkable.selectExpr("digest", "doc_id AS a"), "digest", "a", "count > 1", b=F.min("a")
-    )
-    distinct_sets = linkable.groupBy("digest", "n_shingles", "buckets").agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    members = store(_cohorts(store(distinct_sets.drop("digest"), "sets").rows), "cohorts")
+    linkable = sketches.rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    alike = linkable.groupBy("digest", "n_shingles", "buckets")
+    sets = alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+    sets = store(sets, "sets")
+    originals = sets.rows.where("count > 1").selectExpr("digest", "count", "doc_id AS b")
+    copies = linkable.selectExpr("digest", "doc_id AS a")
+    copies = join_groups(copies, Stored(originals, sketches.size - sets.size), "digest", "a")
+
+    members = store(_cohorts(sets.rows), "cohorts")
     candidates = members._replace(rows=members.rows.select("doc_id"))
     texts = store(only_listed(docs, docs["doc_id"], candidates).distinct(), "candidates").rows
 
@@ -131,8 +150,8 @@ def find_groups(
         partial(_sketch, width=similarity.shingle_words, banding=banding),
         "doc_id long, n_shingles long, digest binary, buckets array<long>",
     )
-    sketches = store(sketches, "sketches").rows
-    documents = sketches.groupBy("doc_id").agg(
+    sketches = store(sketches, "sketches")
+    documents = sketches.rows.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
     )
     return _with_component(documents, _components(docs, sketches, similarity)).selectExpr(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.functions.numbers import clamp
 from dayledger.llm.arrays import Ragged, union_find
 from dayledger.llm.frames import Stored, lookup, store, with_group_values
 from dayledger.llm.words import by_text_size, shingle_sets
@@ -26,6 +27,7 @@ from dayledger.session import task_count
 # shingles and a fixed amount more, so that a block holds at most about a thousand documents.
 BLOCK_WEIGHT = 200_000
 _DOCUMENT_WEIGHT = 200
+_SMALLEST_BLOCK = 0.05
 
 TEXT_BATCH_BYTES = 1_000_000
 _SHINGLES_PER_PRODUCT = 2048
@@ -107,7 +109,7 @@ def crowded_cohorts(members: DataFrame) -> Stored:
     With few candidates, blocks shrink towards half a task's share, which keeps the tasks even.
     """
     half_share = (members.agg(_weight()).first()[0] or 0) / task_count(members.sparkSession) / 2
-    block_weight = min(max(half_share, BLOCK_WEIGHT / 20), BLOCK_WEIGHT)
+    block_weight = min(max(half_share, BLOCK_WEIGHT * _SMALLEST_BLOCK), BLOCK_WEIGHT)
     sizes = members.groupBy("cohort").agg(F.ceil(_weight() / block_weight).alias("blocks"))
     return store(sizes.where("blocks > 1"), "crowded-cohorts")
 
@@ -115,12 +117,18 @@ def crowded_cohorts(members: DataFrame) -> Stored:
 def first_tiles(members: DataFrame, crowded: Stored) -> DataFrame:
     """One tile for a cohort that fits a block; a crowded one is cut into blocks in two ways.
 
-    The two cuts cross, which joins a large group of near copies for work linear in its size.
+    The two cuts cross, which joins a large group of near copies for work linear in its size. The
+    document that a cohort is named after joins every block, so most links lead straight to it.
     """
-    known = lookup(members, crowded, ["cohort"], "doc_id")
-    cuts = known.selectExpr("*", "explode(if(blocks IS NULL, array(0), array(0, 1))) AS cut")
-    block = F.pmod(F.xxhash64("cut", "doc_id"), F.col("blocks"))
-    return cuts.select("doc_id", F.xxhash64("cohort", "cut", block).alias("tile"))
+    placed = lookup(members, crowded, ["cohort"], "doc_id").selectExpr(
+        "cohort",
+        "doc_id",
+        """explode(if(blocks IS NULL, array(0L), array(
+            pmod(xxhash64(doc_id, 1), blocks),
+            pmod(xxhash64(doc_id, 2), blocks) + blocks))) AS block""",
+    )
+    leaders = crowded.rows.selectExpr("cohort", "cohort", "explode(sequence(0L, 2 * blocks - 1))")
+    return placed.union(leaders).select("doc_id", F.xxhash64("cohort", "block").alias("tile"))
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -151,29 +159,32 @@ def contenders(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     held = store(sets, "crowd-sets").rows.withColumn("shingle", F.explode("shingles"))
     held = held.select("cohort", *document, F.xxhash64("cohort", "shingle").alias("token"))
 
-    contested = with_group_values(
-        held, "token", "doc_id", "lowest < highest", holders=F.count("*"), **spread
-    )
+    figures = {"holders": F.count("*"), "smallest": F.min("n_shingles"), **spread}
+    contested = with_group_values(held, "token", "doc_id", "lowest < highest", **figures)
     common_first = Window.partitionBy("cohort", "doc_id").orderBy(F.desc("holders"), "token")
-    ranked = contested.select("token", *document, F.row_number().over(common_first).alias("reach"))
-    prefixes = store(ranked.where(f"100L * reach >= {percent} * n_shingles"), "prefixes").rows
-
-    sized = with_group_values(prefixes, "token", "doc_id", smallest=F.min("n_shingles"))
-    able = sized.where(f"{100 + percent}L * reach >= {percent} * (n_shingles + smallest)")
-    meeting = with_group_values(able, "token", "doc_id", "lowest < highest", **spread)
+    ranked = contested.withColumn("reach", F.row_number().over(common_first).cast("long"))
+    prefixes = ranked.where(
+        f"""100 * reach >= {percent} * n_shingles
+        AND {100 + percent} * reach >= {percent} * (n_shingles + smallest)"""
+    )
+    prefixes = store(prefixes.select("token", *document), "prefixes").rows
+    meeting = with_group_values(prefixes, "token", "doc_id", "lowest < highest", **spread)
     return meeting.select(F.col("lowest").alias("cohort"), *document).distinct()
 
 
 def covering_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which any two documents of one cohort and of different components meet.
 
-    The blocks of a cohort's largest component meet all other blocks, but not one another.
+    The blocks of a cohort's largest component meet all other blocks, but not one another. They are
+    as small as those others, down to a floor, since that at most doubles the rows that are moved.
     """
     components = members.groupBy("cohort", "component").agg(_weight().alias("weight"))
+    outside = F.sum("weight") - F.max("weight")
+    inner_block = clamp(outside, BLOCK_WEIGHT * _SMALLEST_BLOCK, BLOCK_WEIGHT)
     layouts = components.groupBy("cohort").agg(
         F.max_by("component", "weight").alias("largest"),
-        F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("inside"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("outside"),
+        F.ceil(F.max("weight") / inner_block).alias("inside"),
+        F.ceil(outside / BLOCK_WEIGHT).alias("outside"),
     )
     placed = lookup(members, store(layouts, "layouts"), ["cohort"], "doc_id").selectExpr(
         "cohort",

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dayledger.llm import queries, set_links, sql, superminhash
+from dayledger.llm import near_duplicates, queries, set_links, sql, superminhash
 from dayledger.llm.arrays import Ragged
 from dayledger.llm.near_duplicates import drop_near_duplicates, find_groups
 from dayledger.llm.set_links import Similarity
@@ -82,6 +82,8 @@ def test_threshold_chains_short_texts_and_long_ones(spark):
 
 def test_crowded_cohorts_lose_no_link(spark, either_join, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_WEIGHT", 3000)
+    monkeypatch.setattr(near_duplicates, "SAMPLE_ONE_IN", 3)
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_LANE", 2)
     random = Random(1)
     base, passage = prose(random, 100), prose(random, 80)
     texts = [base] * 30 + [edited(random, base, random.randint(1, 9)) for _ in range(120)]
