@@ -23,12 +23,15 @@ WINDOW_WORDS = 10
 BROADCAST_BYTES = 64_000_000
 
 _BYTES_PER_ENTRY = 80
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+
+# Naming what belongs to a word, not what separates words, is many times faster in Java.
+_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]++"
+_GAP = r"[\p{Punct}\p{Cntrl} ]*+"
 
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text.cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
 
 
 def _phrase() -> Column:
@@ -144,10 +147,9 @@ def cut_contaminated_spans(
     found = _findings(docs, benchmark, window_words).where("n_hit > 0").select("key", "spans")
     keyed = docs.select(_document_key(docs).alias("key"), F.struct("*").alias("row"))
     # Piece 1 is whatever precedes the first word. Each further piece starts with a word.
-    piece = F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*")
     pieces = F.concat(
-        F.array(F.regexp_extract("row.text", f"^[{_SEPARATORS}]*", 0)),
-        F.regexp_extract_all("row.text", piece, 0),
+        F.array(F.regexp_extract("row.text", f"^{_GAP}", 0)),
+        F.regexp_extract_all("row.text", F.lit(_WORD + _GAP), 0),
     )
     cut = with_columns_once(
         keyed.join(shuffled(found), "key", "left"),
