@@ -5,7 +5,8 @@
 3. Documents that share a band key are candidates. Overlapping buckets are merged into cohorts, so
    that a text is moved about once and not once per band.
 4. Cohorts are verified on full sets (``set_links``), and the links are joined into components.
-5. A cohort too large for one task is verified in blocks first, and exactly for the rest.
+5. A cohort too large for one task is verified in blocks first, and exactly for the rest
+   (``prefix_filter``).
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from dayledger.llm.frames import (
     with_group_values,
     without_listed,
 )
+from dayledger.llm.prefix_filter import contenders
 from dayledger.llm.set_links import TEXT_BATCH_BYTES, Similarity
 from dayledger.llm.superminhash import band_keys, signatures
 from dayledger.llm.words import by_text_size, shingle_sets
@@ -124,12 +126,15 @@ def _components(docs: DataFrame, sketches: Stored, similarity: Similarity) -> Da
         return components
 
     crowd = lookup(members.rows, crowded, ["cohort"], "doc_id").where("blocks IS NOT NULL")
-    rest = set_links.contenders(_with_component(crowd, components), texts, similarity)
-    rest = store(rest, "contenders")
+    texts = only_listed(texts, texts["doc_id"], Stored(crowd.select("doc_id"), members.size))
+    rest = store(contenders(_with_component(crowd, components), texts, similarity), "contenders")
     if not rest.size:
         return components
-    more_links = set_links.verify(set_links.covering_tiles(rest.rows), texts, similarity)
-    return connected_components(more_links.union(components))
+    bridges = set_links.verify(set_links.covering_tiles(rest.rows), texts, similarity)
+    merged = connected_components(bridges)
+    renaming = Stored(merged.toDF("component", "joined"), rest.size)
+    renamed = lookup(components, renaming, ["component"], "node")
+    return renamed.selectExpr("node", "coalesce(joined, component) AS component").union(merged)
 
 
 def find_groups(

@@ -13,12 +13,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.functions.numbers import clamp
 from dayledger.llm.arrays import Ragged, union_find
-from dayledger.llm.frames import Stored, lookup, store, with_group_values
+from dayledger.llm.frames import Stored, lookup, store
 from dayledger.llm.words import by_text_size, shingle_sets
 from dayledger.operators.joins import shuffled
 from dayledger.session import task_count
@@ -78,7 +78,7 @@ def _link_tiles(
     def documents() -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in by_text_size(batches, TEXT_BATCH_BYTES):
             sets = shingle_sets(batch["text"], similarity.shingle_words).rows()
-            yield from zip(batch["tile"].to_pylist(), batch["doc_id"].to_pylist(), sets)
+            yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), sets)
 
     def links() -> Iterator[dict[str, int]]:
         for _, tile in groupby(documents(), key=itemgetter(0)):
@@ -92,10 +92,13 @@ def _link_tiles(
 
 
 def verify(placements: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that connect whatever is linked within each ``tile`` of ``doc_id``s."""
-    placed = placements.join(shuffled(texts), "doc_id").select("tile", "doc_id", "text")
+    """Links ``(a, b)`` that connect whatever is linked within each ``tile``.
+
+    A placement puts the text of ``doc_id`` in a tile, and names the ``node`` that stands for it.
+    """
+    placed = placements.join(shuffled(texts), "doc_id").select("tile", "node", "text")
     tiles = placed.repartition(task_count(texts.sparkSession), "tile")
-    in_order = tiles.sortWithinPartitions("tile", "doc_id")
+    in_order = tiles.sortWithinPartitions("tile", "node")
     return in_order.mapInArrow(partial(_link_tiles, similarity=similarity), "a long, b long")
 
 
@@ -128,71 +131,34 @@ def first_tiles(members: DataFrame, crowded: Stored) -> DataFrame:
             pmod(xxhash64(doc_id, 2), blocks) + blocks))) AS block""",
     )
     leaders = crowded.rows.selectExpr("cohort", "cohort", "explode(sequence(0L, 2 * blocks - 1))")
-    return placed.union(leaders).select("doc_id", F.xxhash64("cohort", "block").alias("tile"))
-
-
-def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, TEXT_BATCH_BYTES):
-        sets = shingle_sets(batch["text"], width)
-        shingles = sets.like(sets.values.view(np.int64)).to_arrow()
-        yield batch.drop_columns("text").append_column("shingles", shingles)
-
-
-def contenders(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Narrow crowded cohorts down to the documents that could still join two ``component``s.
-
-    This is prefix filtering with positions (Xiao et al., 2008), which loses no link. Only shingles
-    that occur in several components matter. Put them in order from rare to common: the overlap of
-    two documents is at most the ``reach`` of their first common shingle, the number of shingles
-    from there to the end. Documents that merely share a passage have no shingle of enough reach.
-    """
-    percent = similarity.percent
-    spread = {"lowest": F.min("component"), "highest": F.max("component")}
-    document = ["doc_id", "n_shingles", "component"]
-
-    unsettled = with_group_values(crowd, "cohort", "doc_id", "lowest < highest", **spread)
-    with_texts = unsettled.join(shuffled(texts), "doc_id").select("cohort", *document, "text")
-    sets = with_texts.mapInArrow(
-        partial(_with_shingles, width=similarity.shingle_words),
-        "cohort long, doc_id long, n_shingles long, component long, shingles array<long>",
-    )
-    held = store(sets, "crowd-sets").rows.withColumn("shingle", F.explode("shingles"))
-    held = held.select("cohort", *document, F.xxhash64("cohort", "shingle").alias("token"))
-
-    figures = {"holders": F.count("*"), "smallest": F.min("n_shingles"), **spread}
-    contested = with_group_values(held, "token", "doc_id", "lowest < highest", **figures)
-    common_first = Window.partitionBy("cohort", "doc_id").orderBy(F.desc("holders"), "token")
-    ranked = contested.withColumn("reach", F.row_number().over(common_first).cast("long"))
-    prefixes = ranked.where(
-        f"""100 * reach >= {percent} * n_shingles
-        AND {100 + percent} * reach >= {percent} * (n_shingles + smallest)"""
-    )
-    prefixes = store(prefixes.select("token", *document), "prefixes").rows
-    meeting = with_group_values(prefixes, "token", "doc_id", "lowest < highest", **spread)
-    return meeting.select(F.col("lowest").alias("cohort"), *document).distinct()
+    tiled = placed.union(leaders).withColumn("tile", F.xxhash64("cohort", "block"))
+    return tiled.selectExpr("doc_id", "doc_id AS node", "tile")
 
 
 def covering_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which any two documents of one cohort and of different components meet.
 
-    The blocks of a cohort's largest component meet all other blocks, but not one another. They are
-    as small as those others, down to a floor, since that at most doubles the rows that are moved.
+    The blocks of a cohort's largest component meet all other blocks, but not one another.
+    Blocks are sized to give a busy cohort a tile per task. The links will be between components.
     """
     components = members.groupBy("cohort", "component").agg(_weight().alias("weight"))
     outside = F.sum("weight") - F.max("weight")
-    inner_block = clamp(outside, BLOCK_WEIGHT * _SMALLEST_BLOCK, BLOCK_WEIGHT)
+    pairs = outside * (outside / 2 + F.max("weight"))
+    share = F.sqrt(pairs / task_count(members.sparkSession))
+    block_weight = clamp(share, BLOCK_WEIGHT * _SMALLEST_BLOCK, BLOCK_WEIGHT)
     layouts = components.groupBy("cohort").agg(
         F.max_by("component", "weight").alias("largest"),
-        F.ceil(F.max("weight") / inner_block).alias("inside"),
-        F.ceil(outside / BLOCK_WEIGHT).alias("outside"),
+        F.ceil(F.max("weight") / block_weight).alias("inside"),
+        F.ceil(outside / block_weight).alias("outside"),
     )
     placed = lookup(members, store(layouts, "layouts"), ["cohort"], "doc_id").selectExpr(
         "cohort",
         "doc_id",
+        "component AS node",
         """if(component = largest,
               outside + pmod(xxhash64(doc_id), inside),
               pmod(xxhash64(doc_id), outside)) AS block""",
         "explode(sequence(0L, if(component = largest, outside, outside + inside) - 1)) AS other",
     )
     tile = F.xxhash64("cohort", F.least("block", "other"), F.greatest("block", "other"))
-    return placed.select("doc_id", tile.alias("tile"))
+    return placed.select("doc_id", "node", tile.alias("tile"))

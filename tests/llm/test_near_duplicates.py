@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dayledger.llm import near_duplicates, queries, set_links, sql, superminhash
 from dayledger.llm.arrays import Ragged
 from dayledger.llm.near_duplicates import drop_near_duplicates, find_groups
+from dayledger.llm.prefix_filter import contenders
 from dayledger.llm.set_links import Similarity
 from tests.compare import assert_rows
 from tests.llm.corpus import (
@@ -100,7 +101,7 @@ def test_sharing_a_passage_makes_no_contender(spark):
     texts = [passage + [f"own{at}x{word}" for word in range(12)] for at in range(50)]
     texts.append(texts[7][:-1] + prose(random, 1))
     crowd = table(spark, MEMBERS, ((0, at, 91, at) for at in range(51)))
-    found = set_links.contenders(crowd, documents(spark, map(" ".join, texts)), WORD_PAIRS)
+    found = contenders(crowd, documents(spark, map(" ".join, texts)), WORD_PAIRS)
     assert_rows(found.select("doc_id"), [(7,), (50,)])
 
 
