@@ -63,11 +63,12 @@ def page_records(
         _target_uri().alias("uri"),
         F.lit(date).alias("date"),
         payload.alias("payload"),
+        F.length(payload).alias("size"),
         F.sha1(payload).alias("sha1"),
         F.unhex(F.sha2(payload, 256)).alias("sha256"),
     )
     responses = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        rows.where(F.col("size") >= min_revisit_bytes)
         .groupBy("sha256")
         .agg(F.min("page_id").alias("first"), F.max("page_id").alias("response"))
         .where("first < response")
@@ -75,7 +76,7 @@ def page_records(
     rows = lookup(rows, store(responses.drop("first"), "responses"), ["sha256"], "page_id")
     http_fields = {
         "Content-Type": "text/html; charset=utf-8",
-        "Content-Length": F.length("payload").cast("string"),
+        "Content-Length": F.col("size").cast("string"),
     }
     rows = rows.withColumns(
         {
@@ -93,7 +94,7 @@ def page_records(
         "WARC-Profile": F.when(revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.when(revisit, _record_id("response")),
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": F.expr("string(length(http) + if(revisit, 0, length(payload)))"),
+        "Content-Length": F.expr("string(length(http) + if(revisit, 0, size))"),
     }
     head = F.concat(_header("WARC/1.1", warc_fields), "http")
     return rows.select(head.alias("head"), "payload", "revisit")
