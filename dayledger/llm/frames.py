@@ -41,6 +41,16 @@ def store(rows: DataFrame, purpose: str) -> Stored:
         return Stored(*materialize_counted(rows, purpose))
 
 
+def draw_lots(table: Stored, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen and ordered by a hash of their unique ``key``.
+
+    Rows are thinned first, or every partition would hand in ``size`` rows of its own.
+    """
+    lot = F.pmod(F.xxhash64(key), F.lit(1 << 62))
+    share = min((2 * size + 100) / max(table.size, 1), 1)
+    return table.rows.where(lot < share * (1 << 62)).orderBy(lot, key).limit(size)
+
+
 def text_for_python(docs: DataFrame) -> Column:
     """The ``text`` column, for a step that hands it to Python.
 

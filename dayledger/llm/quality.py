@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dayledger.execution import summary_table
 from dayledger.llm import nbsvm
 from dayledger.llm.arrays import Ragged, scramble
-from dayledger.llm.frames import ids_and_texts, text_for_python
+from dayledger.llm.frames import draw_lots, ids_and_texts, store, text_for_python
 from dayledger.llm.words import by_text_size, ending_grams, fingerprints, split_words
 from dayledger.operators.joins import shuffled
 
@@ -74,9 +74,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = verdicts.agg((F.min("quality") == 1).alias("good"))
     sizes = docs.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    labelled = sizes.join(shuffled(verdicts), "doc_id").select("doc_id", "good", "size")
+    labelled = store(sizes.join(shuffled(verdicts), "doc_id"), "labelled")
     drawn, room = [], max_bytes
-    for doc_id, good, size in labelled.orderBy(F.xxhash64("doc_id"), "doc_id").take(max_examples):
+    for doc_id, size, good in draw_lots(labelled, "doc_id", max_examples).collect():
         if (size or 0) <= room:
             drawn.append((doc_id, len(drawn), good))
             room -= size or 0

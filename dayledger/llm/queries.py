@@ -69,15 +69,16 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> nbsvm.Model:
-    """A classifier for ``docs``, learnt from four fifths of the labels. The rest can test it."""
-    return quality.train_classifier(docs, read_table(spark, folder, "labels").where(~_held_out()))
+def quality_model(spark: SparkSession, folder: str) -> nbsvm.Model:
+    """A classifier learnt from four fifths of the labelled documents. The rest can test it."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return quality.train_classifier(read_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from training."""
     docs = read_table(spark, folder, "documents")
-    scores = quality.score_quality(docs, quality_model(spark, docs, folder))
+    scores = quality.score_quality(docs, quality_model(spark, folder))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
