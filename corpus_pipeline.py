@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Its result is written as Parquet to the shared scratch folder and read back for the next one.
 
+Every stage takes long texts whole, passes further columns through whatever their names, and gives
+no rows for no rows. A null text counts as one without words, a null source is a source of its own,
+and rows without an id are never taken for copies. Of repeated rows, one survives the second stage.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -18,7 +22,7 @@ from dayledger.session import build_session
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from ``labels`` rejects; with no labels, none."""
-    return quality.drop_low_quality(docs, quality_model(spark, docs, sf_dir))
+    return quality.drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
