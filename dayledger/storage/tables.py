@@ -139,6 +139,14 @@ class Table:
         load = self.version() + 1
         return Version(self.versions.new_folder(load), kind, load, 0)
 
+    def _publish_part(self, part: Version, tag: str | None = None) -> list[Version]:
+        """Publish and return the part, or discard it if it is empty and the table exists."""
+        if not part.rows and self.exists():
+            (self.versions.folder / part.folder).remove_if_made_here()
+            return []
+        self.versions.publish(part, tag)
+        return [part]
+
     def _rewrite(self, old: list[Version], rows: DataFrame, kind: Kind) -> None:
         new = Version(self.versions.new_folder(old[-1].load), kind, old[-1].load, 0)
         by_month = rows.withColumn("_month", stored_month(self.spec)).hint("rebalance", "_month")
@@ -184,9 +192,8 @@ class LogTable(Table):
     def append(self, rows: DataFrame, tag: str | None = None) -> Appended:
         """Add ``rows``. A ``tag`` lets a retry find out what its earlier attempts have stored."""
         version = self._write_load(rows, self._next(Kind.PART))
-        if version.rows or not self.exists():
-            self.versions.publish(version, tag)
-        return Appended(self._scan([version]).selectExpr(*self.spec.columns), version.rows)
+        added = self._scan(self._publish_part(version, tag))
+        return Appended(added.selectExpr(*self.spec.columns), version.rows)
 
     def append_once(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows`` unless ``tag`` is known. For retries that bring the very same rows."""
@@ -249,9 +256,7 @@ class KeyedTable(Table):
         """
         deleted = F.lit(False) if delete_where is None else delete_where
         marked = changes.withColumn("_deleted", deleted)
-        version = self._write_load(marked, self._next(Kind.PART), "_deleted")
-        if version.rows or not self.exists():
-            self.versions.publish(version)
+        self._publish_part(self._write_load(marked, self._next(Kind.PART), "_deleted"))
 
     def _contents(self, versions: list[Version]) -> DataFrame:
         parts = [version for version in versions if version.kind == Kind.PART]
