@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dayledger.llm.arrays import Ragged, changes
 
@@ -27,6 +28,8 @@ class Block(NamedTuple):
 def block_of(rows: pa.RecordBatch | pa.Table, dimensions: int) -> Block:
     """Read ``id`` and ``vector``. Missing components are 0, and surplus ones are left out."""
     vectors = Ragged.from_arrow(pa.chunked_array(rows["vector"]).combine_chunks())
+    if (vectors.lengths == dimensions).all():
+        return Block(rows["id"].to_numpy(), vectors.values.reshape(-1, dimensions))
     vectors = vectors.where(vectors.positions() < dimensions)
     matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < vectors.lengths[:, None]] = vectors.values
@@ -45,18 +48,27 @@ def best_of(found: Iterable[pa.Table], k: int) -> pa.Table:
     return pairs.filter(new_pair & (numbers - np.maximum.accumulate(numbers * new_query) < k))
 
 
-def _shortlist(queries: Block, rows: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scores_to_beat(best: pa.Table, query_ids: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k``-th score in a result of ``best_of``; minus infinity if it has fewer."""
+    lasts = best.group_by("query_id").aggregate([("score", "count"), ("score", "min")])
+    full = lasts.filter(pc.equal(lasts["score_count"], k))
+    places = pc.index_in(query_ids, full["query_id"])
+    return full["score_min"].take(places).fill_null(-np.inf).to_numpy()
+
+
+def _shortlist(queries: Block, rows: Block, k: int, floors: np.ndarray) -> tuple[np.ndarray, ...]:
     """The positions of all pairs that are among a query's best, give or take rounding."""
     products = queries.vectors @ rows.vectors.T
     others = queries.ids[:, None] != rows.ids
     place = max(len(rows.ids) - k, 0)
     kth = np.partition(np.where(others, products, -np.inf), place, axis=1)[:, place]
     scale = np.linalg.norm(queries.vectors, axis=1) * np.linalg.norm(rows.vectors, axis=1).max()
-    return np.nonzero(others & (products >= (kth - _ROUNDING_SLACK * scale)[:, None]))
+    lowest = np.maximum(kth, floors) - _ROUNDING_SLACK * scale
+    return np.nonzero(others & (products >= lowest[:, None]))
 
 
-def best_pairs(queries: Block, rows: Block, k: int) -> pa.Table:
-    """Each query's ``k`` best among ``rows`` of other ids.
+def best_pairs(queries: Block, rows: Block, k: int, floors: np.ndarray) -> pa.Table:
+    """Each query's ``k`` best among ``rows`` of other ids, as far as they reach its floor.
 
     How a matrix product rounds depends on where a vector stands in it. So it only shortlists, and
     scores are summed again component by component: a pair then scores the same in every task.
@@ -65,8 +77,9 @@ def best_pairs(queries: Block, rows: Block, k: int) -> pa.Table:
     query_step = max(_NUMBERS_PER_STEP // len(rows.ids), 1)
     pair_step = max(_NUMBERS_PER_STEP // rows.vectors.shape[1], 1)
     for first in range(0, len(queries.ids), query_step):
-        some = queries.take(slice(first, first + query_step))
-        asking, answering = _shortlist(some, rows, k)
+        step = slice(first, first + query_step)
+        some = queries.take(step)
+        asking, answering = _shortlist(some, rows, k, floors[step])
         scores = np.empty(len(asking))
         for part in (slice(at, at + pair_step) for at in range(0, len(asking), pair_step)):
             terms = some.vectors[asking[part]] * rows.vectors[answering[part]]

@@ -24,8 +24,15 @@ from pyspark.sql import functions as F
 from dayledger.execution import summary_table
 from dayledger.llm.arrays import Ragged, changes, scramble
 from dayledger.llm.centroids import CentroidGraph, balanced_centroids, lift_queries, lift_rows
-from dayledger.llm.frames import Lanes, store
-from dayledger.llm.inner_products import PAIRS_DDL, Block, best_of, best_pairs, block_of
+from dayledger.llm.frames import Lanes, Stored, draw_lots, store
+from dayledger.llm.inner_products import (
+    PAIRS_DDL,
+    Block,
+    best_of,
+    best_pairs,
+    block_of,
+    scores_to_beat,
+)
 from dayledger.session import task_count
 
 # A task holds about this many components of vectors at most, and as many of queries.
@@ -35,6 +42,7 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _ADDRESSED = "shard long, id long, vector array<double>, lists array<long>"
 _SAMPLE_ROWS_PER_LIST = 8
 _LEAST_ROWS_PER_ANSWER = 200
+_LISTS_PER_MERGE = 4
 _QUERIES_PER_BATCH = 256
 _FIRST_BEAM = 16
 
@@ -97,11 +105,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, row_count: int, size: int, dimensions: int) -> Block:
-    """At most ``size`` rows, by a hash of their ids. Thinning first bounds the sort."""
-    lot = F.pmod(F.xxhash64("id"), F.lit(1 << 62))
-    thinned = rows.where(lot < min((2 * size + 100) / row_count, 1) * (1 << 62))
-    return block_of(thinned.orderBy(lot, "id").limit(size).toArrow(), dimensions)
+def _sample(vectors: Stored, size: int, dimensions: int) -> Block:
+    return block_of(draw_lots(vectors, "id", size).toArrow(), dimensions)
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Index:
@@ -111,13 +116,13 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     non-finite component. Of rows that repeat an id, the smallest vector counts. Shorter vectors are
     padded with zeros. Other columns are ignored, and no usable rows give an empty index.
     """
-    rows, row_count = store(_usable(embeddings), "vectors")
+    rows, row_count = usable = store(_usable(embeddings), "vectors")
     if not row_count:
         return Index(rows, None)
     dimensions, largest_norm = rows.selectExpr(
         "max(size(vector))", "sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + x * x)))"
     ).first()
-    sample = _sample(rows, row_count, max(settings.sample_components // dimensions, 1), dimensions)
+    sample = _sample(usable, max(settings.sample_components // dimensions, 1), dimensions)
     count = math.ceil(min(row_count / settings.list_size, len(sample.ids) / _SAMPLE_ROWS_PER_LIST))
     graph = CentroidGraph.over(balanced_centroids(lift_rows(sample.vectors, largest_norm), count))
 
@@ -149,7 +154,8 @@ def _true_neighbour_lists(index: Index, queries: Block, k: int) -> list[Ragged]:
     def best_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = best_of([], k)
         for batch in filter(len, batches):
-            best = best_of([best, best_pairs(queries, block_of(batch, dimensions), k)], k)
+            floors = scores_to_beat(best, queries.ids, k)
+            best = best_of([best, best_pairs(queries, block_of(batch, dimensions), k, floors)], k)
         yield from best.to_batches()
 
     exact = _ranked(index.postings.select("id", "vector").mapInArrow(best_in_task, PAIRS_DDL), k)
@@ -227,12 +233,14 @@ def _scan_lists(postings: DataFrame, queries: DataFrame, routing: Routing, k: in
     def scan_shard(asking: pa.Table, stored: pa.Table) -> pa.Table:
         asked, members = _rows_by_list(asking), _rows_by_list(stored)
         questions, vectors = block_of(asking, dimensions), block_of(stored, dimensions)
-        found = []
-        for name in asked.keys() & members.keys():
-            found.append(best_pairs(questions.take(asked[name]), vectors.take(members[name]), k))
-            if sum(map(len, found)) > 2 * k * rows_per_task:
-                found = [best_of(found, k)]
-        return best_of(found, k)
+        best, names = best_of([], k), sorted(asked.keys() & members.keys())
+        for start in range(0, len(names), _LISTS_PER_MERGE):
+            floors, found = scores_to_beat(best, questions.ids, k), [best]
+            for name in names[start : start + _LISTS_PER_MERGE]:
+                some, listed = asked[name], vectors.take(members[name])
+                found.append(best_pairs(questions.take(some), listed, k, floors[some]))
+            best = best_of(found, k)
+        return best
 
     probes = store(queries.mapInArrow(send_queries, _ADDRESSED), "probes").rows
     lanes = Lanes(probes.groupBy("shard").count(), "shard", rows_per_task)
@@ -253,9 +261,9 @@ def search(
     fewer than ``k`` other rows, all of them are returned. Queries are usable or not like the rows
     in ``build_index``, and without usable queries or rows the result is empty.
     """
-    asked, query_count = store(_usable(queries), "queries")
-    if index.routing is None or not query_count:
+    asked = store(_usable(queries), "queries")
+    if index.routing is None or not asked.size:
         return summary_table(queries.sparkSession, [], _NEIGHBOURS)
-    sample = _sample(asked, query_count, sample_queries, index.routing.dimensions)
+    sample = _sample(asked, sample_queries, index.routing.dimensions)
     routing, _ = calibrate(index, sample, k, recall)
-    return _ranked(_scan_lists(index.postings, asked, routing, k), k)
+    return _ranked(_scan_lists(index.postings, asked.rows, routing, k), k)
