@@ -29,7 +29,7 @@ from dayledger.llm.words import by_text_size, ending_grams, fingerprints, split_
 from dayledger.session import task_count
 
 # These bound the memory of a task. They do not affect any score.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
 SHARD_ENTRIES = 1_000_000
 
 _BLOCK = "doc_ids array<long>, lengths array<long>, vocabulary binary, codes binary, n_words long"
