@@ -217,14 +217,17 @@ def score_documents(
         if not leave_out:
             runs = runs.union(_table_runs(counts.where(F.col("width") == width), shards))
         totals = runs.groupBy("shard").applyInArrow(_join_shard, _ANSWER)
-        return store(totals, "ngram-counts").rows.withColumn("width", F.lit(width))
+        stored = store(totals.hint("rebalance"), "ngram-counts").rows
+        return stored.withColumn("width", F.lit(width))
 
     def sum_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _sum_per_document(block, answers, order, backoff, known, leave_out)
 
     answers = union_all(map(joined, range(1, order + 1)))
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(sum_block, _SCORE).selectExpr(
+    # Like the totals, the scores are a sliver of what their tasks read, and would make tiny files.
+    scores = together.applyInArrow(sum_block, _SCORE).hint("rebalance")
+    return scores.selectExpr(
         "doc_id",
         "n_words",
         "log10_score",
