@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from dayledger.errors import DayledgerError
 from dayledger.execution import summary_table
-from dayledger.llm.frames import Lanes, freeing_shuffles
+from dayledger.llm import warc
+from dayledger.llm.frames import Lanes, freeing_shuffles, lookup, store
 from dayledger.operators.joins import shuffled
+from dayledger.session import task_count
 from dayledger.storage.folder import Folder
 
-# A payload is copied to one more task for every so many records that share it.
+# A payload is copied to one more task for every so many records that share it, up to all tasks.
 RECORDS_PER_LANE = 200
 
 _TABLES = {
@@ -46,12 +48,8 @@ class Archive:
         with freeing_shuffles(self.spark):
             rows.write.parquet(f"{self.location}/{name}", mode="append", compression="zstd")
 
-    def add(self, records: DataFrame) -> None:
-        """Store the records, and those of their payloads that the archive lacks.
-
-        Payloads are told apart by their bytes, and an address that two of them claim stops the
-        load. They are written first, so a load that dies leaves no head without its payload.
-        """
+    def _add_payloads(self, records: DataFrame) -> DataFrame:
+        """Store the payloads that the archive lacks, and return the records' rows for ``heads``."""
         payload = F.coalesce("payload", F.lit(b""))
         address = F.unhex(F.sha2(payload, 256)).alias("address")
         addressed = records.select(address, "head", payload.alias("payload"), "revisit")
@@ -60,12 +58,41 @@ class Archive:
         self._append("payloads", distinct.join(known, "address", "left_anti"))
         if self.table("payloads").groupBy("address").count().where("count > 1").count():
             raise DayledgerError(f"Two payloads share an address in {self.location}")
-        self._append("heads", addressed.drop("payload"))
+        return addressed.drop("payload")
+
+    def add(self, records: DataFrame) -> None:
+        """Store the records, and those of their payloads that the archive lacks.
+
+        Payloads are told apart by their bytes, and an address that two of them claim stops the
+        load. They are written first, so a load that dies leaves no head without its payload.
+        """
+        self._append("heads", self._add_payloads(records))
+
+    def add_files(self, path: str) -> None:
+        """Store the records of WARC files, and give their revisits the payloads that they omit.
+
+        A revisit gets the payload of the records, in these files or stored earlier, that declare
+        the same digest. If there are none, or their payloads differ, its own stays empty.
+        """
+        heads = self._add_payloads(store(warc.read_files(self.spark, path), "warc-records").rows)
+        heads = store(heads, "warc-heads").rows
+        originals = (
+            heads.unionByName(self.table("heads"))
+            .where("NOT revisit")
+            .groupBy(warc.declared_digest().alias("digest"))
+            .agg(F.min("address").alias("original"), F.max("address").alias("rival"))
+            .where("original = rival")
+        )
+        revisits = heads.where("revisit").withColumn("digest", warc.declared_digest())
+        linked = lookup(revisits, store(originals.drop("rival"), "originals"), ["digest"], "head")
+        linked = linked.selectExpr("coalesce(original, address) AS address", "head", "revisit")
+        self._append("heads", heads.where("NOT revisit").unionByName(linked))
 
     def records(self) -> DataFrame:
         """All records. Reading a payload fails if it is missing or does not match its address."""
         heads = self.table("heads")
-        lanes = Lanes(heads.groupBy("address").count(), "address", RECORDS_PER_LANE)
+        sharing = heads.groupBy("address").count()
+        lanes = Lanes(sharing, "address", RECORDS_PER_LANE, most=task_count(self.spark))
         verified = self.table("payloads").where("unhex(sha2(payload, 256)) = address")
         joined = lanes.deal(heads, "head").join(
             shuffled(lanes.copy(verified)), ["address", "lane"], "left"

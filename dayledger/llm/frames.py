@@ -101,10 +101,13 @@ class Lanes:
     Deal one side of a join, copy the other, and join them on the key and ``lane``.
     """
 
-    def __init__(self, counts: DataFrame, key: str, rows_per_lane: int):
-        """``counts`` has each ``key`` with the ``count`` of its rows on the side to be dealt."""
+    def __init__(self, counts: DataFrame, key: str, rows_per_lane: int, most: int | None = None):
+        """``counts`` has each ``key`` with the ``count`` of its rows on the side to be dealt.
+
+        With ``most``, a key gets no more lanes than that, and they grow longer instead.
+        """
         hot = counts.where(F.col("count") > rows_per_lane)
-        lanes = F.ceil(F.col("count") / rows_per_lane).alias("lanes")
+        lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most)).alias("lanes")
         self._key = key
         self._hot = store(hot.select(key, lanes), "lanes")
 

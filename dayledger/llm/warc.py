@@ -105,6 +105,12 @@ def record_bytes() -> Column:
     return F.expr("if(revisit, head, concat(head, payload))")
 
 
+def declared_digest() -> Column:
+    """The payload digest that a record's WARC header states, in lower case; otherwise null."""
+    header = F.lower(F.substring_index(F.col("head").cast("string"), _BLANK_LINE, 1))
+    return F.nullif(F.regexp_extract(header, r"\r\nwarc-payload-digest:[ \t]*(\S+)", 1), F.lit(""))
+
+
 def describe(records: DataFrame) -> DataFrame:
     """What each record of ``page_records`` says about itself, read from its rebuilt bytes.
 
@@ -181,7 +187,8 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzip-compressed WARC files; each file must fit a task's memory.
 
-    A revisit comes with an empty payload. A malformed record fails the read and names its file.
+    A revisit comes with an empty payload, which ``Archive.add_files`` fills. A malformed record
+    fails the read and names its file.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_parse_files, "head binary, payload binary, revisit boolean")

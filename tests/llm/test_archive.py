@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dayledger.errors import DayledgerError
 from dayledger.llm import archive, queries, sql, warc
 from dayledger.llm.archive import Archive
+from dayledger.llm.frames import Lanes
+from dayledger.session import task_count
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_matches_sql, table, with_clashing_columns
 
@@ -17,8 +19,10 @@ PAGES = "page_id long, url string, html string"
 TRICKY = "é\0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n" * 40
 
 
-def foreign_record(kind, content_type, block):
+def foreign_record(kind, content_type, block, digest=None):
     header = f"WARC/1.0\r\nwarc-type: {kind}\r\nX-Odd:  spacing \r\nContent-Type: {content_type}"
+    if digest:
+        header += f"\r\nwarc-payload-digest:  {digest}"
     return f"{header}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -89,6 +93,38 @@ def test_a_foreign_file_survives_the_archive_byte_for_byte(spark, store, tmp_pat
     assert sorted(filter(None, written)) == sorted(records)
 
 
+def test_revisits_read_from_files_get_their_payloads_back(store, pages, tmp_path, either_join):
+    records = warc.page_records(pages)
+    warc.write_files(records, str(tmp_path / "out"), records_per_file=5)
+    store.add_files(str(tmp_path / "out"))
+    assert_rows(store.records(), records.collect())
+
+
+def test_a_revisit_finds_an_earlier_crawl_unless_its_digest_is_unknown_or_ambiguous(store, tmp_path):
+    def crawl(kind, payloads):
+        blocks = ((b"HTTP/1.0 200\r\n\r\n" + payload, digest) for digest, payload in payloads)
+        records = (foreign_record(kind, "application/http", *block) for block in blocks)
+        (tmp_path / kind).write_bytes(b"".join(records))
+        store.add_files(str(tmp_path / kind))
+
+    crawl("response", [("sha1:A", b"first"), ("sha1:B", b"one"), ("sha1:B", b"two"), (None, b"x")])
+    crawl("revisit", [(digest, b"") for digest in ("sha1:a", "sha1:B", "sha1:C", None)])
+    assert_rows(
+        store.records().where("revisit").select(warc.declared_digest(), "payload"),
+        [("sha1:a", b"first"), ("sha1:b", b""), ("sha1:c", b""), (None, b"")],
+    )
+
+
+def test_a_common_payload_is_copied_once_per_task_at_most(spark, store, monkeypatch):
+    copies, copy = [], Lanes.copy
+    monkeypatch.setattr(Lanes, "copy", lambda *call: copies.append(copy(*call)) or copies[-1])
+    monkeypatch.setattr(archive, "RECORDS_PER_LANE", 1)
+    many = 10 * task_count(spark)
+    store.add(warc.page_records(table(spark, PAGES, [(at, "u", "same") for at in range(many)])))
+    assert store.records().where("payload = binary('same')").count() == many
+    assert copies[0].count() == task_count(spark)
+
+
 def test_a_truncated_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(foreign_record("resource", "text/plain", b"abcdef")[:-6])
     with pytest.raises(PySparkException, match="cut.warc holds a malformed"):
