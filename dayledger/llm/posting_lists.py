@@ -9,7 +9,8 @@ queries is answered by brute force, and the ratio and the graph's beam are set t
 asked for. On clustered embeddings that opens few lists; on structureless ones it must open many.
 
 For the join, the lists are laid end to end and cut into shards of equal size. Short lists share a
-shard, a list swollen by copies spans several, and a shard with too many queries is repeated.
+shard, a long one spans several, and a shard with too many queries is repeated. Of equal vectors only
+those that can be in an answer are joined, so the copies of a common vector never all meet.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from dayledger.execution import summary_table
 from dayledger.llm.arrays import Ragged, changes, scramble
 from dayledger.llm.centroids import CentroidGraph, balanced_centroids, lift_queries, lift_rows
-from dayledger.llm.frames import Lanes, Stored, draw_lots, store
+from dayledger.llm.frames import Lanes, Stored, draw_lots, lookup, store
 from dayledger.llm.inner_products import (
     PAIRS_DDL,
     Block,
@@ -109,6 +110,15 @@ def _sample(vectors: Stored, size: int, dimensions: int) -> Block:
     return block_of(draw_lots(vectors, "id", size).toArrow(), dimensions)
 
 
+def _with_routing(postings: DataFrame, graph: CentroidGraph) -> Index:
+    postings = store(postings, "postings").rows
+    entries = postings.select(F.posexplode("lists").alias("choice", "list")).groupBy("list")
+    sizes = np.array(entries.agg(F.count("*"), F.count_if(F.col("choice") == 0)).collect())
+    list_sizes, own_rows = np.zeros((2, len(graph.centroids)), dtype=np.int64)
+    list_sizes[sizes[:, 0]], own_rows[sizes[:, 0]] = sizes[:, 1], sizes[:, 2]
+    return Index(postings, Routing(graph, list_sizes, own_rows))
+
+
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Index:
     """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``).
 
@@ -133,12 +143,25 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
             yield batch.append_column("lists", lists.to_arrow())
 
     postings = rows.mapInArrow(with_lists, "id long, vector array<double>, lists array<long>")
-    postings = store(postings, "postings").rows
-    entries = postings.select(F.posexplode("lists").alias("choice", "list")).groupBy("list")
-    sizes = np.array(entries.agg(F.count("*"), F.count_if(F.col("choice") == 0)).collect())
-    list_sizes, own_rows = np.zeros((2, count), dtype=np.int64)
-    list_sizes[sizes[:, 0]], own_rows[sizes[:, 0]] = sizes[:, 1], sizes[:, 2]
-    return Index(postings, Routing(graph, list_sizes, own_rows))
+    return _with_routing(postings, graph)
+
+
+def possible_answers(index: Index, k: int) -> Index:
+    """The part of an index that holds the ``k`` best rows of every conceivable query.
+
+    Equal vectors score alike and ties go to the smaller id. So a copy can never be among the best
+    if ``k + 1`` others come before it, of which one may be the query's own row.
+    """
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    rows = index.postings.withColumn("digest", digest)
+    # Spark applies a bound on row numbers in every task before the shuffle, too.
+    nth = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    numbered = rows.select("digest", F.col("id").alias("outranked_from"), nth.alias("nth"))
+    common = store(numbered.where(F.col("nth") == k + 2).drop("nth"), "common-vectors")
+    if not common.size:
+        return index
+    possible = lookup(rows, common, ["digest"], "id").where("(id < outranked_from) IS NOT FALSE")
+    return _with_routing(possible.select(index.postings.columns), index.routing.graph)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -264,6 +287,7 @@ def search(
     asked = store(_usable(queries), "queries")
     if index.routing is None or not asked.size:
         return summary_table(queries.sparkSession, [], _NEIGHBOURS)
+    index = possible_answers(index, k)
     sample = _sample(asked, sample_queries, index.routing.dimensions)
     routing, _ = calibrate(index, sample, k, recall)
     return _ranked(_scan_lists(index.postings, asked.rows, routing, k), k)

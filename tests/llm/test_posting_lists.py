@@ -8,7 +8,7 @@ import pytest
 from dayledger.llm import posting_lists, queries
 from dayledger.llm.centroids import CentroidGraph, balanced_centroids
 from dayledger.llm.inner_products import Block
-from dayledger.llm.posting_lists import build_index, calibrate, search
+from dayledger.llm.posting_lists import build_index, calibrate, possible_answers, search
 from tests.compare import assert_rows
 from tests.llm.corpus import run_sql, table, with_clashing_columns
 
@@ -60,6 +60,20 @@ def test_recall_with_lists_and_queries_split_over_tasks(spark, monkeypatch, kind
     assert recall_of(found, vectors) >= 0.9
 
 
+def test_copies_that_no_answer_can_hold_are_indexed_but_never_scored(spark, either_join):
+    rows = [(at, [2.0, 1.0]) for at in range(500)] + [(500, [1.0, 2.0]), (501, [1.0, 2.0])]
+    embeddings = table(spark, EMBEDDINGS, rows)
+    index = build_index(embeddings)
+    assert index.postings.count() == 502
+    scored = possible_answers(index, k=2).postings.collect()
+    assert sorted(row.id for row in scored) == [0, 1, 2, 500, 501]
+    found = search(index, embeddings.where("vec_id IN (0, 499, 500)"), k=2)
+    assert_rows(
+        found.select("query_id", "rank", "vec_id"),
+        [(0, 1, 1), (0, 2, 2), (499, 1, 0), (499, 2, 1), (500, 1, 501), (500, 2, 0)],
+    )
+
+
 def test_clustered_vectors_are_replicated_sparingly_and_few_lists_are_opened(spark):
     vectors = clustered(np.random.default_rng(1), 10_000)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
