@@ -22,10 +22,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of very few splits out to all cores, ahead of costly work on each row."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan of very few splits out to all cores, ahead of costly work on each row.
+
+    Rows go by the hash of a nearly unique ``key``; to deal them in turn, Spark would sort them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
 
 
 @contextmanager

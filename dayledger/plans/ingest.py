@@ -95,7 +95,7 @@ def ingest(
     unless there are logs or ``allow_empty`` is set. Loading the same input again adds no event. It
     does log the rejects again, except those already logged under the same ``run_id``.
     """
-    logs = {layout: spread(rows) for layout, rows in (logs or {}).items()}
+    logs = {layout: spread(rows, "file_id", "line_no") for layout, rows in (logs or {}).items()}
     with cached(screen(read_deliveries(warehouse.spark, exports, logs), spellings)) as batch:
         extent, events_before, rejects_before = run_together(
             warehouse.spark,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.errors import DayledgerError
-from dayledger.execution import counting, union_all
+from dayledger.execution import counting, run_together, union_all
 from dayledger.operators.joins import sized, upsert
 from dayledger.schemas import TableSpec
 from dayledger.storage.folder import Folder
@@ -234,8 +234,10 @@ class KeyedTable(Table):
         The updates are written first and the stored rows are then compared with those files, so the
         updates are computed once, need no cache, and have a known size when the join is planned.
         """
-        version = self._write_load(updates, self._next(Kind.FULL))
-        before, updated = self.row_count(), version.rows
+        version, before = run_together(
+            self.spark, [lambda: self._write_load(updates, self._next(Kind.FULL)), self.row_count]
+        )
+        updated = version.rows
         if before:
             keys = self._scan([version]).select(*self.spec.key)
             kept = self.read().join(sized(keys, updated), list(self.spec.key), "left_anti")

@@ -44,7 +44,7 @@ def start_csv_ingest(
 
 
 def _load(warehouse: Warehouse, deliveries: DataFrame, tag: str) -> None:
-    with cached(screen(spread(deliveries))) as batch:
+    with cached(screen(spread(deliveries, "file_id", "record_no"))) as batch:
         store_batch(warehouse, batch, extent_of(batch), tag)
 
 
