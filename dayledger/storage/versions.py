@@ -88,6 +88,10 @@ class Versions:
         """The latest whole version, if there is one, and the parts published after it."""
         return [Version(*fields) for fields in self.journal.last().get("versions", ())]
 
+    def predates_journals(self) -> bool:
+        """Whether the table has the plainly numbered folders of the first release."""
+        return self.folder.holds("version=1")
+
     def written_here(self) -> bool:
         """Whether this process is the table's writer, having made its latest version."""
         return any((self.folder / last.folder).was_made_here() for last in self.current()[-1:])

@@ -31,6 +31,11 @@ class Warehouse:
         self.silver = {domain: self.keyed_table(spec) for domain, spec in SILVER.items()}
         self.gold = self.keyed_table(GOLD)
         self.export = GoldExport(spark, self.path(f"{GOLD.name}_csv"))
+        if self.bronze.versions.predates_journals():
+            raise DayledgerError(
+                f"The warehouse at {self.location} has the first release's layout, which would "
+                "read as empty. Load its deliveries into a new one, or adopt copies of its tables."
+            )
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:

@@ -14,6 +14,7 @@ from dayledger.storage import folder as folders
 from dayledger.storage.export import GoldExport
 from dayledger.storage.tables import KeyedTable, LogTable
 from dayledger.storage.versions import Journal
+from dayledger.storage.warehouse import Warehouse
 from tests.builders import frame, gold_row
 from tests.compare import assert_rows
 
@@ -40,6 +41,12 @@ def test_absent_table_reads_as_empty_with_its_schema(keyed):
     assert keyed.read().isEmpty()
 
 
+def test_a_warehouse_without_journals_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    (tmp_path / "raw_events" / "version=1").mkdir(parents=True)
+    with pytest.raises(DayledgerError, match="first release's layout"):
+        Warehouse(spark, tmp_path)
+
+
 def test_tagged_append_happens_once(spark, log):
     log.append(pairs(spark, (1, "a")))
     log.append(pairs(spark, (1, "a")))
