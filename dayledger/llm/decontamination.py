@@ -2,27 +2,28 @@
 
 The benchmark's windows of words are broadcast as a table keyed by hash. Every window of every
 document probes it during the scan, and a hit counts only if the words themselves are equal. Only
-hits, and one row per document, are shuffled. A benchmark too large for one broadcast is cut into
-parts that each get a scan of their own.
+hits, and one row per document, are shuffled. Of a benchmark too large for that, a Bloom filter is
+broadcast instead and what passes it is verified by a join. Either way the corpus is scanned once.
 
 A-Z count as a-z, and words are separated by any ASCII character that is no letter or digit.
 """
 
-import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.execution import union_all
+from dayledger.functions.numbers import total
 from dayledger.llm.frames import store, with_text, without_listed
 from dayledger.operators.columns import with_columns_once
-from dayledger.operators.joins import shuffled
+from dayledger.operators.joins import salted_lookup, shuffled
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64_000_000
 
 _BYTES_PER_ENTRY = 80
+_SLOTS_PER_PAGE = 16
+_BITS_SET = 6
 
 # Naming what belongs to a word, not what separates words, is many times faster in Java.
 _WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]++"
@@ -58,11 +59,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return windows.select("item_id", "width", _phrase().alias("phrase")).distinct()
 
 
-def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each occurrence of a window, and rows with a null ``hit`` to list each document."""
-    listed = windows.selectExpr("phrase AS listed", "width AS length", "item_id")
-    listed = listed.withColumn("hash", _hash("listed"))
-    probes = (
+def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """Every window ``seen`` in the documents. Even a wordless one has a row with ``start`` 1."""
+    return (
         docs.select(
             _document_key(docs).alias("key"),
             F.col("doc_id").cast("long"),
@@ -73,8 +72,40 @@ def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
         .select("key", "doc_id", F.size("words").alias("n_words"), "start", _phrase().alias("seen"))
         .withColumn("hash", _hash("seen"))
     )
-    probed = probes.join(F.broadcast(listed), "hash", "left").where("seen = listed OR start = 1")
-    return probed.selectExpr(
+
+
+def _suspects(probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """The probes whose ``hash`` passes a Bloom filter of the listed ones, and each text's first.
+
+    The filter is a table of pages that fits ``BROADCAST_BYTES``. A hash sets bits in one of the
+    64-bit slots of one page.
+    """
+    pages = max(BROADCAST_BYTES // (8 * _SLOTS_PER_PAGE + _BYTES_PER_ENTRY), 1)
+    page = F.pmod(F.xxhash64("hash"), F.lit(pages))
+    slot = F.pmod("hash", F.lit(_SLOTS_PER_PAGE)).cast("int")
+    bits = (f"shiftleft(1L, int(shiftright(hash, {58 - 6 * n}) & 63))" for n in range(_BITS_SET))
+    mask = F.expr(" | ".join(bits))
+    slots = (F.bit_or(F.when(slot == n, mask).otherwise(0)) for n in range(_SLOTS_PER_PAGE))
+    bloom = listed.groupBy(page.alias("page")).agg(F.array(*slots).alias("slots"))
+    probed = probes.withColumn("page", page).join(F.broadcast(bloom), "page", "left")
+    passes = F.col("slots")[slot].bitwiseAND(mask) == mask
+    return probed.where(passes | (F.col("start") == 1)).select(probes.columns)
+
+
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """A row for each occurrence of a window, and rows with a null ``hit`` to list each document."""
+    windows = store(benchmark_windows(benchmark, window_words), "benchmark-windows").rows
+    entry_bytes = F.octet_length(F.concat_ws("", "phrase", "item_id")) + _BYTES_PER_ENTRY
+    size, widths = windows.agg(total(entry_bytes), F.collect_set("width")).first()
+    listed = windows.selectExpr("phrase AS listed", "width AS length", "item_id")
+    listed = listed.withColumn("hash", _hash("listed"))
+    probes = _probes(docs, sorted(widths) or [window_words])
+    if size <= BROADCAST_BYTES:
+        probed = probes.join(F.broadcast(listed), "hash", "left")
+    else:
+        suspects = store(_suspects(probes, listed), "suspect-windows").rows
+        probed = salted_lookup(suspects, listed, ["hash"], "key")
+    return probed.where("seen = listed OR start = 1").selectExpr(
         "key",
         "doc_id",
         "n_words",
@@ -83,19 +114,6 @@ def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    windows = store(benchmark_windows(benchmark, window_words), "benchmark-windows").rows
-    entry_bytes = F.octet_length(F.concat_ws("", "phrase", "item_id")) + _BYTES_PER_ENTRY
-    size, widths = windows.agg(F.sum(entry_bytes), F.collect_set("width")).first()
-    widths = sorted(widths) or [window_words]
-    parts = math.ceil((size or 1) / BROADCAST_BYTES)
-    if parts == 1:
-        return _scan(docs, windows, widths)
-    part = F.pmod(F.xxhash64("item_id", "phrase"), F.lit(parts))
-    scans = (_scan(docs, windows.where(part == number), widths) for number in range(parts))
-    return union_all(store(scan, "benchmark-hits").rows for scan in scans)
-
-
 def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     documents = (
         _occurrences(docs, benchmark, window_words)

@@ -53,6 +53,30 @@ def test_short_items_overlaps_and_long_texts(spark, tmp_path, monkeypatch, broad
     assert_matches_sql(report, statement, documents=docs, benchmark=benchmark)
 
 
+def test_a_large_benchmark_takes_one_scan_that_few_clean_windows_pass(spark, monkeypatch):
+    sizes, store = {}, decontamination.store
+
+    def recording(rows, purpose):
+        assert purpose not in sizes
+        assert not re.search("Python|Arrow|Pandas", physical_plan(rows))
+        stored = store(rows, purpose)
+        sizes[purpose] = stored.size
+        return stored
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 64_000)
+    random = Random(0)
+    items = [" ".join(prose(random, 59)) for _ in range(200)]
+    texts = [" ".join(prose(random, 1000)) for _ in range(100)]
+    docs = documents(spark, [*texts, f"lead {items[7]}"])
+    found = find_contamination(docs, table(spark, ITEMS, enumerate(items)))
+    expected = [(at, 0, []) for at in range(100)] + [(100, 59, ["7"])]
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+    assert sizes["benchmark-windows"] == 10_000
+    hits_and_firsts, one_in_500 = 50 + 101, 200
+    assert hits_and_firsts <= sizes["suspect-windows"] < hits_and_firsts + one_in_500
+
+
 def test_spans_are_reported_cut_out_or_cost_the_document(spark):
     benchmark = table(spark, ITEMS, [(10, "one two three four"), (9, "Tiny"), (None, "no id")])
     leaky = "- Keep É, ONE two; three four. Then\nthis: tiny"
