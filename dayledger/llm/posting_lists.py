@@ -9,8 +9,8 @@ queries is answered by brute force, and the ratio and the graph's beam are set t
 asked for. On clustered embeddings that opens few lists; on structureless ones it must open many.
 
 For the join, the lists are laid end to end and cut into shards of equal size. Short lists share a
-shard, a long one spans several, and a shard with too many queries is repeated. Of equal vectors only
-those that can be in an answer are joined, so the copies of a common vector never all meet.
+shard, a long one spans several, and a shard with too many queries is repeated. Of equal vectors
+only those that can be in an answer are joined, so the copies of a common vector never all meet.
 """
 
 import math

@@ -100,7 +100,7 @@ def test_revisits_read_from_files_get_their_payloads_back(store, pages, tmp_path
     assert_rows(store.records(), records.collect())
 
 
-def test_a_revisit_finds_an_earlier_crawl_unless_its_digest_is_unknown_or_ambiguous(store, tmp_path):
+def test_a_revisit_finds_an_earlier_crawl_if_its_digest_names_just_one_payload(store, tmp_path):
     def crawl(kind, payloads):
         blocks = ((b"HTTP/1.0 200\r\n\r\n" + payload, digest) for digest, payload in payloads)
         records = (foreign_record(kind, "application/http", *block) for block in blocks)
