@@ -41,7 +41,7 @@ def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, without sending any key to a single task.
+    """Left-join ``lookup``, which has few rows per key, without sending any key to a single task.
 
     Rows are salted by the column ``spread_by``. A lookup row is copied only to the salts that its
     key really has, so a rare key costs one copy and a hot key one per task. ``rows`` is read twice.
