@@ -16,6 +16,9 @@ from dayledger.session import scratch_folder, session_defaults
 
 T = TypeVar("T")
 
+# Hexadecimal event ids fill most of a file. This codec halves them; Snappy leaves them as they are.
+PARQUET_CODEC = "zstd"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -52,7 +55,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,12 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.execution import materialize
+from dayledger.operators import sieve
 from dayledger.session import task_count
 
 # The widest key here, a person with an event id, takes about 130 bytes in a hash table.
 BROADCAST_KEY_LIMIT = 250_000
 
 
+def is_large(row_count: int) -> bool:
+    """Whether so many rows are too many to broadcast, and worth keeping out of a shuffle."""
+    return row_count > BROADCAST_KEY_LIMIT
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """A join side of unbounded size: sorted and merged, never broadcast."""
     return side.hint("merge")
@@ -25,17 +32,36 @@ def sized(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= BROADCAST_KEY_LIMIT else shuffled(keys)
 
 
+def _worth_sifting(rows: DataFrame, keys: DataFrame, key_count: int) -> bool:
+    """Equal keys of different types have different fingerprints, so those are joined directly."""
+    return is_large(key_count) and set(keys.dtypes) <= set(rows.dtypes)
+
+
+def without(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match none of at most ``key_count`` keys. Only likely matches are shuffled."""
+    key = keys.columns
+    if not _worth_sifting(rows, keys, key_count):
+        return rows.join(sized(keys, key_count), key, "left_anti")
+    shared = sieve.of_shared_keys(rows, keys, key)
+    caught, passed = sieve.split(rows, shared, key)
+    caught_keys, _ = sieve.split(keys, shared, key)
+    return caught.join(shuffled(caught_keys), key, "left_anti").unionByName(passed)
+
+
 def upsert(
     stored: DataFrame, updates: DataFrame, key: Sequence[str], update_count: int
 ) -> DataFrame:
     """``updates``, which hold one row per key, and the stored rows whose key is not among them."""
-    keys = sized(updates.select(*key), update_count)
-    return stored.join(keys, list(key), "left_anti").unionByName(updates)
+    return without(stored, updates.select(*key), update_count).unionByName(updates)
 
 
 def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows that match one of at most ``key_count`` keys."""
-    return rows.join(sized(keys, key_count), keys.columns, "left_semi")
+    """The rows that match one of at most ``key_count`` keys. Only likely matches are shuffled."""
+    key = keys.columns
+    if _worth_sifting(rows, keys, key_count):
+        shared = materialize(sieve.of_shared_keys(rows, keys, key), "sieve")
+        rows, keys = (sieve.split(side, shared, key)[0] for side in (rows, keys))
+    return rows.join(sized(keys, key_count), key, "left_semi")
 
 
 def salted_lookup(

@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.errors import DayledgerError
-from dayledger.execution import counting, run_together, union_all
-from dayledger.operators.joins import sized, upsert
+from dayledger.execution import PARQUET_CODEC, counting, run_together, union_all
+from dayledger.operators.joins import is_large, upsert, without
 from dayledger.schemas import TableSpec
 from dayledger.storage.folder import Folder
 from dayledger.storage.months import UNDATED, stored_month
 from dayledger.storage.versions import Kind, Version, Versions
 
 Verifier = Callable[[DataFrame], None]
+Months = Collection[int] | None
+
+# Compaction joins the files of a large table until a task has about so many rows.
+ROWS_PER_WRITER = 1_000_000
 
 
 class UpsertCounts(NamedTuple):
@@ -38,6 +42,34 @@ class Appended(NamedTuple):
     row_count: int
 
 
+class Staged(NamedTuple):
+    """Changes that are written but not yet part of their table."""
+
+    rows: DataFrame
+    version: Version
+
+
+def _in_months(rows: DataFrame, months: Months) -> DataFrame:
+    if months is None:
+        return rows
+    return rows.where(f"_month IN ({', '.join(map(str, {UNDATED, *months}))})")
+
+
+def _coalesced_by_month(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Stored rows in as many partitions as the ``sizes`` of their months call for.
+
+    Files already hold one month each, so reading a few months at a time does a shuffle's work.
+    """
+    months, runs, start, size = sorted(sizes), [], 0, 0
+    for end, month in enumerate(months, start=1):
+        size += sizes[month]
+        if size >= ROWS_PER_WRITER or end == len(months):
+            run = rows.where(F.col("_month").between(months[start], month))
+            runs.append(run.coalesce(size // ROWS_PER_WRITER + 1))
+            start, size = end, 0
+    return union_all(runs or [rows])
+
+
 class Table:
     """A Parquet table that reads as empty, with its schema, until something is written."""
 
@@ -60,15 +92,12 @@ class Table:
         """The number of the latest load; 0 if there is none. Adopted rows count as load 0."""
         return max((version.load for version in self.versions.current()), default=0)
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
+    def read(self, months: Months = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame.
 
         With ``months``, only those are read, beside the undated and the adopted rows.
         """
-        rows = self._contents(self.versions.current())
-        if months is not None:
-            rows = rows.where(f"_month IN ({', '.join(map(str, {UNDATED, *months}))})")
-        return rows.selectExpr(*self.spec.columns)
+        return self._contents(self.versions.current(), months).selectExpr(*self.spec.columns)
 
     def row_count(self) -> int:
         """From the journal, as far as it can tell."""
@@ -99,7 +128,7 @@ class Table:
         return written
 
     def compact(self) -> None:
-        """Rewrite a table of several versions as one, in as few files as its size calls for."""
+        """Rewrite a table of several versions as one, whose number of files follows its size."""
         if len(current := self.versions.current()) > 1:
             self._rewrite(current, self._contents(current), Kind.FULL)
 
@@ -127,9 +156,9 @@ class Table:
     def _rows_in(self, version: Version) -> int:
         return self._scan([version]).count() if version.rows is None else version.rows
 
-    def _contents(self, versions: list[Version]) -> DataFrame:
+    def _contents(self, versions: list[Version], months: Months = None) -> DataFrame:
         """The table that these versions make."""
-        return self._scan(versions)
+        return _in_months(self._scan(versions), months)
 
     def _parts(self, parts: list[Version]) -> DataFrame:
         """One part with the effect of these."""
@@ -149,15 +178,22 @@ class Table:
 
     def _rewrite(self, old: list[Version], rows: DataFrame, kind: Kind) -> None:
         new = Version(self.versions.new_folder(old[-1].load), kind, old[-1].load, 0)
-        by_month = rows.withColumn("_month", stored_month(self.spec)).hint("rebalance", "_month")
-        self.versions.substitute(old, self._write(by_month, new))
+        month = stored_month(self.spec)
+        if is_large(sum(map(self._rows_in, old))):
+            sizes = dict(self._scan(old).groupBy("_month").count().collect())
+            filed = _coalesced_by_month(rows, sizes).withColumn("_month", month)
+        else:
+            filed = rows.withColumn("_month", month).hint("rebalance", "_month")
+        self.versions.substitute(old, self._write(filed, new))
 
-    def _write_load(self, rows: DataFrame, version: Version, *more_columns: str) -> Version:
+    def _write_load(
+        self, rows: DataFrame, version: Version, *more_columns: str, size_hint: int = 0
+    ) -> Version:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items())
         loaded = rows.selectExpr(*typed, *more_columns, f"{version.load}L AS _load")
         filed = loaded.withColumn("_month", stored_month(self.spec))
-        # A part is small beside its table, and would otherwise make a tiny file per task and month.
-        if version.kind == Kind.PART:
+        # A small part would otherwise make a tiny file per task and month.
+        if version.kind == Kind.PART and not is_large(size_hint):
             filed = filed.hint("rebalance", "_month")
         return self._write(filed, version)
 
@@ -165,9 +201,11 @@ class Table:
         """Add rows to an unpublished version, and return it with their number added."""
         # Sorted by type, a file yields one domain's events without the others' pages being read.
         order = ["_month", "type"] if "type" in self.spec.types else ["_month"]
+        # A person's days resemble one another, so they compress better side by side.
+        order += self.spec.key if "day" in self.spec.key else ()
         counted, count = counting(rows)
         writer = counted.sortWithinPartitions(*order).write.partitionBy("_month")
-        writer.parquet(self.versions.path(version), mode="append")
+        writer.parquet(self.versions.path(version), mode="append", compression=PARQUET_CODEC)
         return version._replace(rows=version.rows + count())
 
     def _scan(self, versions: list[Version]) -> DataFrame:
@@ -189,9 +227,12 @@ class Table:
 class LogTable(Table):
     """A table whose stored rows never change."""
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Appended:
-        """Add ``rows``. A ``tag`` lets a retry find out what its earlier attempts have stored."""
-        version = self._write_load(rows, self._next(Kind.PART))
+    def append(self, rows: DataFrame, tag: str | None = None, size_hint: int = 0) -> Appended:
+        """Add ``rows``. A ``tag`` lets a retry find out what its earlier attempts have stored.
+
+        If ``size_hint`` says that the rows are many, they are written without a shuffle.
+        """
+        version = self._write_load(rows, self._next(Kind.PART), size_hint=size_hint)
         added = self._scan(self._publish_part(version, tag))
         return Appended(added.selectExpr(*self.spec.columns), version.rows)
 
@@ -240,8 +281,7 @@ class KeyedTable(Table):
         updated = version.rows
         if before:
             keys = self._scan([version]).select(*self.spec.key)
-            kept = self.read().join(sized(keys, updated), list(self.spec.key), "left_anti")
-            version = self._write_load(kept, version)
+            version = self._write_load(without(self.read(), keys, updated), version)
         self.versions.publish(version)
         return UpsertCounts(
             self.spec.name,
@@ -251,24 +291,41 @@ class KeyedTable(Table):
             row_count=version.rows,
         )
 
-    def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, delete_where: Column | None = None, size_hint: int = 0
+    ) -> None:
         """Upsert ``changes``, one row per key; those matching ``delete_where`` delete their key.
 
         Merging the same changes again alters nothing, and merging none adds no version.
         """
+        self.commit(self.stage(changes, delete_where, size_hint))
+
+    def stage(
+        self, changes: DataFrame, delete_where: Column | None = None, size_hint: int = 0
+    ) -> Staged:
+        """Write the changes of a merge, which readers see only after :meth:`commit`.
+
+        If ``size_hint`` says that the changes are many, they are written without a shuffle.
+        """
         deleted = F.lit(False) if delete_where is None else delete_where
         marked = changes.withColumn("_deleted", deleted)
-        self._publish_part(self._write_load(marked, self._next(Kind.PART), "_deleted"))
+        part = self._write_load(marked, self._next(Kind.PART), "_deleted", size_hint=size_hint)
+        return Staged(self._scan([part] if part.rows else []).select(*self.spec.columns), part)
+
+    def commit(self, staged: Staged) -> None:
+        """Make the changes that were staged last a part of the table."""
+        self._publish_part(staged.version)
 
-    def _contents(self, versions: list[Version]) -> DataFrame:
+    def _contents(self, versions: list[Version], months: Months = None) -> DataFrame:
         parts = [version for version in versions if version.kind == Kind.PART]
         if not parts:
-            return self._scan(versions)
+            return super()._contents(versions, months)
         rows = self._parts(parts)
         if len(versions) > len(parts):
             change_count = sum(part.rows for part in parts)
-            rows = upsert(self._scan(versions[:1]), rows, self.spec.key, change_count)
-        return rows.where("_deleted IS NOT TRUE")
+            base = super()._contents(versions[:1], months)
+            rows = upsert(base, rows, self.spec.key, change_count)
+        return _in_months(rows.where("_deleted IS NOT TRUE"), months)
 
     def _parts(self, parts: list[Version]) -> DataFrame:
         changes = self._scan(parts)

@@ -78,6 +78,34 @@ def watching_writes() -> Iterator[dict[str, list[str]]]:
         yield plans
 
 
+def ids_shuffled(rows: DataFrame) -> int:
+    """How many rows with an event id are shuffled to compute ``rows``, without adaptive plans."""
+
+    def below(node) -> int:
+        children = node.children()
+        count = sum(below(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and "event_id" in node.schema().catalogString():
+            count += node.longMetric("shuffleRecordsWritten").value()
+        return count
+
+    rows = rows.select("*")
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def watching_shuffled_ids() -> Iterator[list[int]]:
+    """Gather :func:`ids_shuffled` for everything that is written."""
+    counts, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        counts.append(ids_shuffled(rows))
+        start_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield counts
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans deliver in order to compute ``rows``, before any filter."""
     spark = rows.sparkSession

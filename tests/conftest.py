@@ -55,3 +55,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
     """Run a test twice: with the joins for small tables, and with those for large ones."""
     monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", request.param)
+
+
+@pytest.fixture
+def large_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as for large tables, and keep the plans fixed so that their shuffles can be counted."""
+    monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", 0)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
