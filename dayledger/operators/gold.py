@@ -100,9 +100,14 @@ def plausible_nights(features: DataFrame) -> DataFrame:
     return plausible_days(features).where("sleep_minutes IS NOT NULL")
 
 
-def touched_days(stored: DataFrame, updates: DataFrame, update_count: int) -> DataFrame:
+def overwritten_events(stored: DataFrame, updates: DataFrame, update_count: int) -> DataFrame:
+    """The type, key and day of the stored events that the updates replace."""
+    key = ["type", *EVENT_KEY]
+    return matching(stored.select(*key, "day"), updates.select(*key), update_count)
+
+
+def touched_days(overwritten: DataFrame, updates: DataFrame) -> DataFrame:
     """The days that updated events belong to, and the days that their stored versions had."""
-    overwritten = matching(stored, updates.select("type", *EVENT_KEY), update_count)
     return updates.select(*DAY_KEY).unionByName(overwritten.select(*DAY_KEY)).distinct()
 
 

@@ -14,8 +14,10 @@ from dayledger.execution import union_all
 from dayledger.functions.numbers import parse_number, to_whole_number
 from dayledger.functions.text import folded, trimmed
 from dayledger.functions.times import at_minute, parse_12_hour_clock, parse_day, parse_either_clock
+from dayledger.operators import sieve
 from dayledger.operators.columns import with_columns_once
 from dayledger.operators.free_form import with_free_form_time, with_free_form_timestamp
+from dayledger.operators.joins import is_large
 from dayledger.rules import Spellings
 from dayledger.schemas import DOMAINS, EVENT_SORT_KEY, SILVER
 
@@ -78,6 +80,12 @@ def with_values(staged: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFram
     return staged.withColumns(numbers).withColumns(values).drop(*numbers)
 
 
+def _without_other_domains(bronze: DataFrame, domains: Sequence[str]) -> DataFrame:
+    # Unlike a test of the folded type, these reach the Parquet scan and let it skip pages.
+    not_others = [f"type != '{other}'" for other in DOMAINS if other not in domains]
+    return bronze.where(" AND ".join(not_others)) if not_others else bronze
+
+
 def typed_rows(
     bronze: DataFrame, spellings: Spellings = Spellings.FIXED, domains: Sequence[str] = DOMAINS
 ) -> DataFrame:
@@ -85,9 +93,7 @@ def typed_rows(
 
     An unreadable amount or time is null and excludes nothing.
     """
-    # Unlike a test of the folded type, these reach the Parquet scan and let it skip pages.
-    if not_others := [f"type != '{other}'" for other in DOMAINS if other not in domains]:
-        bronze = bronze.where(" AND ".join(not_others))
+    bronze = _without_other_domains(bronze, domains)
     is_typed = F.col("type").isin(*domains) & F.col("day").isNotNull()
     return with_values(stage(bronze, spellings).where(is_typed), domains)
 
@@ -98,11 +104,25 @@ def once_each(rows: DataFrame) -> DataFrame:
 
 
 def typed_events(
-    bronze: DataFrame, spellings: Spellings = Spellings.FIXED, domains: Sequence[str] = DOMAINS
+    bronze: DataFrame,
+    spellings: Spellings = Spellings.FIXED,
+    domains: Sequence[str] = DOMAINS,
+    size_hint: int = 0,
 ) -> DataFrame:
-    """The events in Bronze rows, each once however often it is stored."""
+    """The events in Bronze rows, each once however often it is stored.
+
+    If ``size_hint`` says that the rows are many, only the likely repeats are shuffled.
+    """
     columns = dict.fromkeys(column for domain in domains for column in SILVER[domain].columns)
-    return once_each(typed_rows(bronze, spellings, domains).selectExpr("type", *columns))
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return typed_rows(rows, spellings, domains).selectExpr("type", *columns)
+
+    if not is_large(size_hint):
+        return once_each(typed(bronze))
+    rows = _without_other_domains(bronze, domains)
+    caught, single = sieve.split(rows, sieve.of_repeated_keys(rows, EVENT_SORT_KEY), EVENT_SORT_KEY)
+    return once_each(typed(caught)).unionByName(typed(single))
 
 
 def domain_rows(events: DataFrame, domain: str) -> DataFrame:

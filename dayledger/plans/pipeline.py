@@ -10,7 +10,7 @@ from dayledger.plans.ingest import IngestCounts, ingest
 from dayledger.plans.publish import Publication, export_gold, publish, rebuild_gold, refresh_gold
 from dayledger.plans.transform import transform
 from dayledger.rules import THRESHOLDS, Spellings, Thresholds
-from dayledger.schemas import BRONZE, GOLD
+from dayledger.schemas import BRONZE, DOMAINS, GOLD
 from dayledger.sources.deliveries import Exports, Logs
 from dayledger.storage.folder import Folder
 from dayledger.storage.tables import UpsertCounts
@@ -89,8 +89,10 @@ def carry_new_events(
         transform(warehouse, spellings)
         rebuild_gold(warehouse, thresholds)
     else:
-        events = typed_events(warehouse.bronze.appended(after=carried), spellings)
-        refresh_gold(warehouse, events, thresholds, days_can_move)
+        loaded = warehouse.bronze.appended(after=carried)
+        size = loaded.count()
+        events = {domain: typed_events(loaded, spellings, [domain], size) for domain in DOMAINS}
+        refresh_gold(warehouse, events, thresholds, days_can_move, size)
     progress.add({"load": latest})
 
 

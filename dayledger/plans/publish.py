@@ -1,16 +1,17 @@
 """Stage 3: build Gold from Silver and export it."""
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayledger.execution import materialize, materialize_counted
-from dayledger.operators.gold import daily_features, gold_changes, touched_days
-from dayledger.operators.joins import matching, upsert
+from dayledger.operators.gold import daily_features, gold_changes, overwritten_events, touched_days
+from dayledger.operators.joins import matching, without
 from dayledger.operators.silver import stack
-from dayledger.plans.transform import merge_into_silver
+from dayledger.plans.transform import by_domain, merge_into_silver, stage_for_silver
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import DAY_KEY, EVENT_KEY
 from dayledger.storage.months import month_of
@@ -45,9 +46,10 @@ def publish(warehouse: Warehouse, thresholds: Thresholds = THRESHOLDS) -> Public
 
 def refresh_gold(
     warehouse: Warehouse,
-    updates: DataFrame,
+    updates: DataFrame | Mapping[str, DataFrame],
     thresholds: Thresholds = THRESHOLDS,
     days_can_move: bool = True,
+    size_hint: int = 0,
 ) -> DataFrame:
     """Carry new, late or corrected typed events into Silver and Gold; return Gold's changes.
 
@@ -57,21 +59,32 @@ def refresh_gold(
 
     Finding the days that corrected events leave takes one pass over all of Silver's keys. A caller
     who knows that no stored row changes its day can spare it with ``days_can_move``.
+
+    Updates that are given by domain, about ``size_hint`` in all, are written only once.
     """
-    updates, update_count = materialize_counted(updates, "updates")
+    if isinstance(updates, DataFrame):
+        events, size_hint = materialize_counted(updates, "updates")
+        updates = by_domain(events)
+    staged = stage_for_silver(warehouse, updates, size_hint)
+    updates = stack({domain: part.rows for domain, part in staged.items()})
+    update_count = sum(part.version.rows for part in staged.values())
     if days_can_move:
-        touched = touched_days(stack(warehouse.read_silver()), updates, update_count)
+        outdated = overwritten_events(stack(warehouse.read_silver()), updates, update_count)
+        outdated, outdated_count = materialize_counted(outdated, "overwritten")
+        touched = touched_days(outdated, updates)
     else:
+        outdated, outdated_count = updates, update_count
         touched = updates.select(*DAY_KEY).distinct()
     calendar = Observation()
     touched = touched.observe(calendar, F.collect_set(month_of()).alias("months"))
     touched, day_count = materialize_counted(touched, "touched-days")
     months = calendar.get["months"]
-    nearby = matching(stack(warehouse.read_silver(months)), touched, day_count)
-    new = daily_features(upsert(nearby, updates, ["type", *EVENT_KEY], update_count), thresholds)
+    nearby = stack(warehouse.read_silver(months))
+    kept = without(nearby, outdated.select("type", *EVENT_KEY), outdated_count)
+    new = daily_features(matching(kept, touched, day_count).unionByName(updates), thresholds)
     old = matching(warehouse.gold.read(months), touched, day_count)
     changes = materialize(gold_changes(touched, old, new), "gold-changes")
     # Gold goes first: once Silver is updated, a rerun could not tell which days events have left.
-    warehouse.gold.merge(changes, delete_where=F.col("action") == "delete")
-    merge_into_silver(warehouse, updates)
+    warehouse.gold.merge(changes, delete_where=F.col("action") == "delete", size_hint=day_count)
+    merge_into_silver(warehouse, staged)
     return changes

@@ -1,7 +1,7 @@
 """Stage 2: type Bronze and upsert it into Silver."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from dayledger.execution import run_together
 from dayledger.operators.silver import domain_rows, typed_events
 from dayledger.rules import Spellings
 from dayledger.schemas import DOMAINS, SILVER
-from dayledger.storage.tables import UpsertCounts
+from dayledger.storage.tables import Staged, UpsertCounts
 from dayledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ def transform_domain(
     Bronze wins on a shared key, so a changed parsing rule reaches old events. Silver rows whose
     Bronze rows were archived stay.
     """
-    events = typed_events(warehouse.bronze.read(), spellings, [domain])
+    bronze = warehouse.bronze
+    events = typed_events(bronze.read(), spellings, [domain], bronze.row_count())
     counts = warehouse.silver[domain].rewrite_with(events)
     log.info("transform: %s", counts)
     return counts
@@ -45,10 +46,23 @@ def transform(
     return run_together(warehouse.spark, [partial(step, domain) for domain in DOMAINS])
 
 
-def merge_into_silver(warehouse: Warehouse, events: DataFrame) -> None:
-    """Upsert a batch of typed events without reading or rewriting the stored tables."""
-    merges = [
-        partial(table.merge, domain_rows(events, domain))
-        for domain, table in warehouse.silver.items()
+def by_domain(events: DataFrame) -> dict[str, DataFrame]:
+    """Stored or cached typed events as the rows of the four Silver tables."""
+    return {domain: domain_rows(events, domain) for domain in DOMAINS}
+
+
+def stage_for_silver(
+    warehouse: Warehouse, updates: Mapping[str, DataFrame], size_hint: int = 0
+) -> dict[str, Staged]:
+    """Write each domain's updates beside its table, which stays as it is for now."""
+    writes = [
+        partial(warehouse.silver[domain].stage, rows, size_hint=size_hint)
+        for domain, rows in updates.items()
     ]
-    run_together(warehouse.spark, merges)
+    return dict(zip(updates, run_together(warehouse.spark, writes)))
+
+
+def merge_into_silver(warehouse: Warehouse, staged: Mapping[str, Staged]) -> None:
+    """Upsert staged events without reading or rewriting the stored tables."""
+    for domain, changes in staged.items():
+        warehouse.silver[domain].commit(changes)

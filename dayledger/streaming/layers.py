@@ -11,7 +11,7 @@ from dayledger.operators.screening import screen
 from dayledger.operators.silver import typed_events
 from dayledger.plans.ingest import extent_of, store_batch
 from dayledger.plans.pipeline import carry_new_events
-from dayledger.plans.transform import merge_into_silver
+from dayledger.plans.transform import by_domain, merge_into_silver, stage_for_silver
 from dayledger.rules import THRESHOLDS, Thresholds
 from dayledger.schemas import EXPORT_FILES, FILE_COLUMNS, TableSpec
 from dayledger.sources.deliveries import Logs, read_deliveries
@@ -67,7 +67,7 @@ def start_silver_upsert(
 
     def write(rows: DataFrame, _tag: str) -> None:
         with cached(typed_events(rows)) as events:
-            merge_into_silver(warehouse, events)
+            merge_into_silver(warehouse, stage_for_silver(warehouse, by_domain(events)))
 
     return [start(warehouse, "silver_upsert", bronze_rows, write, every)]
 
