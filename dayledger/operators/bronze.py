@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.operators import joins
+from dayledger.execution import materialize
+from dayledger.functions.text import event_hash, event_text
+from dayledger.operators import joins, sieve
 from dayledger.schemas import ARRIVAL_ORDER, BRONZE, CELLS, EVENT_KEY, EVENT_SORT_KEY
 
 
@@ -17,6 +19,26 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     return events.select(BRONZE.columns)
 
 
+def _first_arrivals_by_text(records: DataFrame) -> DataFrame:
+    """:func:`first_arrivals` with a narrow shuffle, for records whose id is their text's hash.
+
+    The text stands in for the id and the cells, which are derived from it afterwards. Only cells
+    that cannot be, because one of them holds the separator, travel beside it.
+    """
+    cells, pieces = F.array(*CELLS), F.split("text", r"\|")
+    ambiguous = F.when(pieces != cells, cells).alias("cells")
+    events = (
+        records.withColumn("text", event_text())
+        .select("person_id", "text", F.struct(*ARRIVAL_ORDER, ambiguous).alias("arrival"))
+        .groupBy("person_id", "text")
+        .agg(F.min("arrival").alias("first"))
+        .select("person_id", "text", "first.*")
+        .withColumn("cells", F.coalesce("cells", pieces))
+        .withColumns({cell: F.col("cells")[at] for at, cell in enumerate(CELLS)})
+    )
+    return events.withColumn("event_id", event_hash()).select(BRONZE.columns)
+
+
 def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The events whose key is not stored yet. Only the key columns of ``stored`` are read."""
     keys = stored.select(*EVENT_SORT_KEY).distinct()
@@ -27,11 +49,16 @@ def new_events(records: DataFrame, record_count: int, stored: DataFrame) -> Data
     """A Bronze row for each event that accepted ``records`` carry and ``stored`` lacks.
 
     Spark cannot broadcast the left side of an anti join. So a small batch is broadcast in a semi
-    join first, which finds the stored keys that matter without shuffling the others.
+    join first, which finds the stored keys that matter without shuffling the others. Of a large
+    batch, only the records that are likely to be stored take part in the join.
     """
-    if record_count <= joins.BROADCAST_KEY_LIMIT:
+    if not joins.is_large(record_count):
         stored = joins.matching(stored, records.select(*EVENT_KEY), record_count)
-    return unseen(first_arrivals(records), stored)
+        return unseen(first_arrivals(records), stored)
+    shared = materialize(sieve.of_shared_keys(records, stored, EVENT_KEY), "sieve")
+    caught, fresh = sieve.split(records, shared, EVENT_KEY)
+    stored, _ = sieve.split(stored, shared, EVENT_KEY)
+    return unseen(first_arrivals(caught), stored).unionByName(_first_arrivals_by_text(fresh))
 
 
 def repeated_events(bronze: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dayledger.execution import materialize_counted, union_all
 from dayledger.functions.numbers import total
+from dayledger.operators import sieve
 from dayledger.operators.gold import is_outside
-from dayledger.operators.joins import sized
+from dayledger.operators.joins import is_large, sized
 from dayledger.rules import EXPECTED_RANGES, ExpectedRange
 from dayledger.schemas import DAY_KEY, EVENT_KEY, FLAGS
 
@@ -42,9 +43,18 @@ def gold_violations(
     )
 
 
-def bronze_violations(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``bronze_rows``, and how many events are stored more than once (keys, not surplus rows)."""
-    per_event = bronze.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))
+def bronze_violations(bronze: DataFrame, by: Sequence[str] = (), size_hint: int = 0) -> DataFrame:
+    """``bronze_rows``, and how many events are stored more than once (keys, not surplus rows).
+
+    If ``size_hint`` says that the rows are many, only the ids of likely repeats are shuffled.
+    """
+    keys, copies = bronze.select(*EVENT_KEY), F.count("*").alias("copies")
+    if is_large(size_hint):
+        caught, single = sieve.split(keys, sieve.of_repeated_keys(keys, EVENT_KEY), EVENT_KEY)
+        counted = caught.groupBy(*EVENT_KEY).agg(copies)
+        per_event = counted.unionByName(single.withColumn("copies", F.lit(1)))
+    else:
+        per_event = keys.groupBy(*EVENT_KEY).agg(copies)
     return per_event.groupBy(*by).agg(
         total("copies").alias("bronze_rows"),
         F.count_if(F.col("copies") > 1).alias(UNIQUE_EVENT_ID),

@@ -71,11 +71,12 @@ def check_quality(
 
     Every check runs, in one pass per table. Quarantined rows are counted but never fail the gate.
     """
+    event_count = warehouse.bronze.row_count()
     gold, bronze, dead_rows = run_together(
         warehouse.spark,
         [
             gold_violations(warehouse.gold.read(), ranges).first,
-            bronze_violations(warehouse.bronze.read()).first,
+            bronze_violations(warehouse.bronze.read(), size_hint=event_count).first,
             warehouse.quarantine.row_count,
         ],
     )

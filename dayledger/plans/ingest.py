@@ -61,7 +61,8 @@ def extent_of(batch: DataFrame) -> Extent:
 def append_new_events(warehouse: Warehouse, batch: DataFrame, extent: Extent) -> Appended:
     """Append the events of a screened batch that Bronze lacks. Only its months are looked up."""
     stored = warehouse.bronze.read(extent.months)
-    return warehouse.bronze.append(new_events(accepted(batch), extent.records, stored))
+    events = new_events(accepted(batch), extent.records, stored)
+    return warehouse.bronze.append(events, size_hint=extent.records)
 
 
 def store_batch(
