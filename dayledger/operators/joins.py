@@ -49,10 +49,21 @@ def without(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
 
 
 def upsert(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], update_count: int
+    stored: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    update_count: int,
+    *,
+    sift: bool = False,
 ) -> DataFrame:
-    """``updates``, which hold one row per key, and the stored rows whose key is not among them."""
-    return without(stored, updates.select(*key), update_count).unionByName(updates)
+    """``updates``, which hold one row per key, and the stored rows whose key is not among them.
+
+    ``sift`` spares many updates their shuffle, but reads both sides again and broadcasts a sieve.
+    """
+    keys = updates.select(*key)
+    if sift:
+        return without(stored, keys, update_count).unionByName(updates)
+    return stored.join(sized(keys, update_count), list(key), "left_anti").unionByName(updates)
 
 
 def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

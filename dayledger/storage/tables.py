@@ -324,7 +324,7 @@ class KeyedTable(Table):
         if len(versions) > len(parts):
             change_count = sum(part.rows for part in parts)
             base = super()._contents(versions[:1], months)
-            rows = upsert(base, rows, self.spec.key, change_count)
+            rows = upsert(base, rows, self.spec.key, change_count, sift=True)
         return _in_months(rows.where("_deleted IS NOT TRUE"), months)
 
     def _parts(self, parts: list[Version]) -> DataFrame:

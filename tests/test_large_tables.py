@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import joins, sieve
 from dayledger.storage import tables
-from tests.compare import assert_rows, watching_shuffled_ids
+from tests.compare import assert_rows, physical_plan, watching_shuffled_ids
 
 
 def nights(spark, start, end, minutes=400, first_month=1):
@@ -62,3 +62,12 @@ def test_sifted_joins_are_exact(spark, large_plans, monkeypatch, word_number_bit
     for side in (keys, keys.selectExpr("int(k) AS k")):
         assert_rows(joins.without(rows, side, 800), rows.join(side, "k", "left_anti").collect())
         assert_rows(joins.matching(rows, side, 800), rows.join(side, "k", "left_semi").collect())
+
+
+def test_a_sifted_upsert_broadcasts_only_a_bounded_sieve(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(sieve, "WORD_NUMBER_BITS", 4)
+    rows = spark.range(5000)
+    plan = physical_plan(joins.upsert(rows, rows, ["id"], 5000, sift=True))
+    broadcast_joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert broadcast_joins and all("sieve_word" in line for line in broadcast_joins)
+    assert sieve.of_shared_keys(rows, rows, ["id"]).count() == 16
